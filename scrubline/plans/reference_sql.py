@@ -6,9 +6,11 @@ from importlib import resources
 
 
 def all_reference_sql() -> dict[str, str]:
-    """Query name to SQL text, from the ``.sql`` files beside the query modules."""
-    out: dict[str, str] = {}
-    for package in ("scrubline.plans.employees", "scrubline.plans.layoffs"):
+    """Query name to SQL text: the layoff chain and the ``.sql`` files of the employee queries."""
+    from scrubline.plans.layoffs.reference import reference_sql
+
+    out: dict[str, str] = dict(reference_sql())
+    for package in ("scrubline.plans.employees",):
         for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[: -len(".sql")]] = entry.read_text()
