@@ -255,14 +255,21 @@ def apply_overrides(
     collation: str | None = FOLDED,
     only_if_null: bool = False,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    key_col: str | None = None,
+    key_map: DataFrame | None = None,
 ) -> DataFrame:
     """Apply per-entity corrections from a ``(key, column_name, new_value)`` table.
 
     Every row whose ``key`` equals an override's key (under ``collation``) gets
     that override's value in ``column_name``, replacing the old value unless
     ``only_if_null``.  Dates are read as ``yyyy-MM-dd``.  The corrections are
-    pivoted to one row per key and joined once; they are broadcast only after
-    their row count is checked.
+    pivoted to one row per key and joined once, broadcast only after their row
+    count is checked.
+
+    When ``df`` carries a folded key column ``key_col`` built from ``key_map``
+    (spelling to folded key, see :func:`scrubline.operators.keys.folded_key_map`),
+    the corrections are first translated to folded keys, so the large side is
+    joined on a plain string.
     """
     pivot_aggs = []
     for c, dtype in columns.items():
@@ -273,8 +280,14 @@ def apply_overrides(
             value = value.try_cast(dtype) if not isinstance(dtype, T.StringType) else value
         pivot_aggs.append(F.max(value).alias(f"_fix_{c}"))
     fixes = overrides.where(F.col(key).isNotNull()).groupBy(ci(key, collation).alias("_ok")).agg(*pivot_aggs)
-    fixes = small_side(fixes, max_broadcast_rows)
-    joined = df.join(fixes, ci(df[key], collation) == fixes["_ok"], "left")
+    if key_col is not None and key_map is not None:
+        keyed = key_map.join(fixes, ci(key_map["_spelling"], collation) == fixes["_ok"])
+        fixes = keyed.groupBy(key_map["_key"].alias("_ok")).agg(*[F.max(f"_fix_{c}").alias(f"_fix_{c}") for c in columns])
+        fixes = small_side(fixes, max_broadcast_rows)
+        joined = df.join(fixes, df[key_col] == fixes["_ok"], "left")
+    else:
+        fixes = small_side(fixes, max_broadcast_rows)
+        joined = df.join(fixes, ci(df[key], collation) == fixes["_ok"], "left")
     out = {}
     for c in columns:
         fix = F.col(f"_fix_{c}")

@@ -142,3 +142,42 @@ def collated_label_groups(
         out.append(F.col(c) if is_text(df, c) else F.col(f"_k{i}").alias(c))
     agg_names = [name for name in grouped.columns if not name.startswith("_k") and name not in by]
     return grouped.select(*out, *[F.col(n) for n in agg_names])
+
+
+def folded_key_map(df: DataFrame, col: str, collation: str | None = FOLDED) -> DataFrame:
+    """Map every distinct spelling of ``col`` to the key of its collation class.
+
+    The key is the least spelling (binary order) among the spellings equal to it
+    under ``collation``.  Only distinct spellings are compared with the
+    collation, so rows can then be grouped, sorted and joined on a plain
+    string: binary hashing and comparison instead of collation per row.
+    The map is persisted once (it is read by a size check and a join).
+    """
+    from scrubline.session import cut_lineage
+
+    spellings = df.select(F.col(col).alias("_spelling")).where(F.col("_spelling").isNotNull()).distinct()
+    labels = spellings.groupBy(ci("_spelling", collation).alias("_class")).agg(F.min("_spelling").alias("_key"))
+    joined = spellings.join(labels, ci(spellings["_spelling"], collation) == labels["_class"])
+    return cut_lineage(joined.select(spellings["_spelling"], labels["_key"]))
+
+
+def add_folded_key(
+    df: DataFrame,
+    col: str,
+    out: str | None = None,
+    collation: str | None = FOLDED,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    key_map: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``out`` (default ``<col>__key``): a plain key equal for equal values of ``col``.
+
+    NULL stays NULL.  With ``collation=None`` the key is the value itself.
+    ``key_map`` may pass a map already built by :func:`folded_key_map`.
+    """
+    out = out or f"{col}__key"
+    if collation is None:
+        return df.withColumn(out, F.col(col))
+    mapping = key_map if key_map is not None else folded_key_map(df, col, collation)
+    mapping = small_side(mapping, max_broadcast_rows)
+    joined = df.join(mapping, df[col] == mapping["_spelling"], "left")
+    return joined.select(*[df[c] for c in df.columns], mapping["_key"].alias(out))

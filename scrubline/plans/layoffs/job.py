@@ -106,7 +106,7 @@ def run_layoff_job(
     base: str,
     with_reports: bool = False,
     collation: str | None = FOLDED,
-    strategy: str = "join",
+    **strategies: str,
 ) -> LayoffJobResult:
     """Clean both feeds under ``base``; optionally write the ten reports."""
     run_path = f"{base.rstrip('/')}/runs/{uuid.uuid4().hex}"
@@ -136,7 +136,7 @@ def run_layoff_job(
         return out
 
     steps_so_far: dict[str, DataFrame] = {}
-    run = clean_steps(staged, collation=collation, strategy=strategy, checkpoint=persist)
+    run = clean_steps(staged, collation=collation, checkpoint=persist, **strategies)
     for side, df in (("count_errors", run.count_errors), ("quarantine", run.quarantine)):
         path = f"{run_path}/{side}"
         df.write.mode("errorifexists").parquet(path)

@@ -82,10 +82,14 @@ def local_session(app: str = "scrubline", cores: int | None = None) -> SparkSess
 
 
 def cut_lineage(df):
-    """Persist ``df`` reliably in the shared checkpoint folder and return it.
+    """Persist ``df`` in the shared checkpoint folder and return it read back.
 
     Later plans read the saved rows instead of recomputing the whole lineage,
-    and a lost executor does not force a recomputation from the sources.
+    and a lost executor does not force a recomputation from the sources.  The
+    rows are written once as Parquet (a reliable ``checkpoint()`` would compute
+    them twice and store them without columnar pruning).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_path(spark, "cuts")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
