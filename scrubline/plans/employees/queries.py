@@ -425,3 +425,13 @@ def trigger_propagate_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_run_path(spark, "salary_inserts")
     run_insert_stream(spark, data_dir, _dem(spark, data_dir), base, glob="salary_inserts.parquet")
     return added_demographics(spark, base)
+
+
+def salary_inserts_present_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed pay rows whose employee already had demographics (reported, not added)."""
+    from scrubline.session import new_run_path
+    from scrubline.streaming.salary_inserts import present_ids_report, run_insert_stream
+
+    base = new_run_path(spark, "salary_inserts")
+    run_insert_stream(spark, data_dir, _dem(spark, data_dir), base, glob="salary_inserts.parquet")
+    return present_ids_report(spark, base)

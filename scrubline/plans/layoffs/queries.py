@@ -338,3 +338,17 @@ def feed_b_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_aligned_feed(spark, data_dir, "layoff_feed_b", base)
 
 
+
+
+def layoff_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged rows whose fraction or date text could not be read, with the raw texts."""
+    return clean_steps(read_inputs(spark, data_dir), upto="layoff_parse_values").quarantine
+
+
+def clustered_company_lookup(spark: SparkSession, data_dir: str, name: str = "Brightwell Freight") -> DataFrame:
+    """Look one company up through the clustered layout of the cleaned table."""
+    from scrubline.sources.layout import lookup_clustered, write_clustered
+
+    path = new_run_path(spark, "clustered_layout")
+    write_clustered(cleaned(spark, data_dir), path, "company", "date")
+    return lookup_clustered(spark, path, "company", name)

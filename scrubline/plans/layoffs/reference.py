@@ -256,6 +256,18 @@ QUERIES["clustered_layout"] = "SELECT * FROM final"
 QUERIES["final_table_upsert"] = "SELECT * FROM final"
 QUERIES["publish_validated_version"] = "SELECT * FROM layoff_parse_values"
 QUERIES["feed_b_stream_load"] = "SELECT * FROM feed_align_schema"
+QUERIES["clustered_company_lookup"] = QUERIES["collated_company_match"]
+QUERIES["layoff_parse_quarantine"] = f"""SELECT company, replace(location, ', Non-U.S.', '') AS location, industry, total_laid_off,
+        {fraction_text('percentage_laid_off')} AS percentage_laid_off, {mdy_date('date')} AS date, stage, country,
+        funds_raised_millions, percentage_laid_off AS raw_percentage_laid_off, date AS raw_date
+    FROM feed_merge_distinct
+    WHERE (percentage_laid_off IS NOT NULL AND trim(percentage_laid_off, ' ') <> '' AND {fraction_text('percentage_laid_off')} IS NULL)
+       OR (date IS NOT NULL AND {mdy_date('date')} IS NULL)"""
+QUERIES["feed_count_retype_errors"] = f"""SELECT date_added, source, company, country, location, industry, stage,
+        {int_text('total_laid_off')} AS total_laid_off, percentage_laid_off, date, funds_raised_millions, notes,
+        total_laid_off AS raw_total_laid_off
+    FROM layoff_feed_b
+    WHERE total_laid_off IS NOT NULL AND trim(total_laid_off, ' ') <> '' AND {int_text('total_laid_off')} IS NULL"""
 
 
 def reference_sql() -> dict[str, str]:

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from scrubline.functions.text import FOLDED, ci
 from scrubline.operators.keys import small_side
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
+# Each bucket is written by at most this many tasks (rows spread by date), so
+# one very large entity does not make one huge file.
+SPREAD = 4
 
 
 def folded_key(df: DataFrame, col: str, out: str, collation: str | None = FOLDED) -> DataFrame:
@@ -42,18 +45,21 @@ def write_clustered(
     date_col: str,
     buckets: int = DEFAULT_BUCKETS,
     collation: str | None = FOLDED,
+    spread: int = SPREAD,
 ) -> DataFrame:
     """Write ``df`` clustered by folded ``key`` and ``date_col``; return it read back.
 
-    Adds ``<key>_key`` (folded key) and ``<key>_bucket`` (folder).  Rows of one
-    key are spread over several writing tasks by date, so a very large entity
-    does not make one huge file.
+    Adds ``<key>_key`` (folded key) and ``<key>_bucket`` (folder).  Each task
+    writes one bucket folder; a bucket's rows are spread over ``spread`` tasks
+    by date, so a bucket holds at most ``spread`` files and a very large entity
+    is still written in parallel.
     """
     kcol, bcol = f"{key}_key", f"{key}_bucket"
     keyed = folded_key(df, key, kcol, collation)
     keyed = keyed.withColumn(bcol, F.pmod(F.xxhash64(F.col(kcol)), F.lit(buckets)).cast("int"))
+    part = F.pmod(F.xxhash64(F.col(date_col)), F.lit(spread))
     (
-        keyed.repartition(buckets, F.col(bcol), F.col(date_col))
+        keyed.repartition(buckets * spread, F.col(bcol), part)
         .sortWithinPartitions(kcol, date_col)
         .write.mode("errorifexists")
         .partitionBy(bcol)
