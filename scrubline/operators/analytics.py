@@ -66,10 +66,10 @@ def group_label(df: DataFrame, col: str, collation: str | None = FOLDED, out: st
 
 def running_total(
     df: DataFrame,
-    value: str,
+    value: str | Sequence[str],
     order: str,
     partition_by: Sequence[str] = (),
-    out: str = "running_total",
+    out: str | Sequence[str] = "running_total",
     collation: str | None = FOLDED,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
@@ -77,36 +77,48 @@ def running_total(
 
     Rows with equal ``order`` share one total (the default RANGE frame); NULL
     values add nothing and the total is NULL while every value so far is NULL.
+    ``value`` and ``out`` may be lists, to compute several running sums in one
+    pass.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     pk = [f"_p{i}" for i in range(len(partition_by))]
     keyed = df.withColumns({f"_p{i}": key_expr(df, c, collation) for i, c in enumerate(partition_by)})
-    per_key = keyed.groupBy(*pk, order).agg(F.sum(value).alias("_s"))
+    per_key = keyed.groupBy(*pk, order).agg(*[F.sum(v).alias(f"_s{j}") for j, v in enumerate(values)])
     lo, hi = df.agg(F.min(order), F.max(order)).first()
     if lo is None:
-        return df.withColumn(out, F.lit(None).cast("long"))
+        return df.withColumns({o: F.lit(None).cast("long") for o in outs})
     width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
     per_key = per_key.withColumn("_b", F.floor((F.col(order) - F.lit(int(lo))) / F.lit(width)).cast("long"))
     inside = W.partitionBy(*pk, "_b").orderBy(order).rowsBetween(W.unboundedPreceding, W.currentRow)
-    per_key = per_key.withColumn("_in", F.sum("_s").over(inside))
-    totals = per_key.groupBy(*pk, "_b").agg(F.sum("_s").alias("_bt"))
+    per_key = per_key.withColumns({f"_in{j}": F.sum(f"_s{j}").over(inside) for j in range(len(values))})
+    totals = per_key.groupBy(*pk, "_b").agg(*[F.sum(f"_s{j}").alias(f"_bt{j}") for j in range(len(values))])
     before = W.partitionBy(*pk).orderBy("_b").rowsBetween(W.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.sum("_bt").over(before)).drop("_bt")
-    offsets = small_side(offsets.select(*[F.col(c).alias(f"{c}_o") for c in [*pk, "_b"]], "_off"))
+    # One row per group and bucket: bounded by the bucket count per group.
+    offsets = totals.select(
+        *[F.col(c).alias(f"{c}_o") for c in [*pk, "_b"]],
+        *[F.sum(f"_bt{j}").over(before).alias(f"_off{j}") for j in range(len(values))],
+    )
+    offsets = small_side(offsets)
     ocond = per_key["_b"] == offsets["_b_o"]
     for k in pk:
         ocond = ocond & per_key[k].eqNullSafe(offsets[f"{k}_o"])
-    per_key = per_key.join(offsets, ocond, "left").withColumn(
-        "_rt",
-        F.when(F.col("_off").isNull() & F.col("_in").isNull(), F.lit(None)).otherwise(
-            F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
-        ).cast("long"),
-    )
-    result = per_key.select(*[F.col(k).alias(f"{k}_r") for k in pk], F.col(order).alias("_order_r"), "_rt")
+    per_key = per_key.join(offsets, ocond, "left")
+    totals_cols = []
+    for j in range(len(values)):
+        off, inn = F.col(f"_off{j}"), F.col(f"_in{j}")
+        totals_cols.append(
+            F.when(off.isNull() & inn.isNull(), F.lit(None))
+            .otherwise(F.coalesce(off, F.lit(0)) + F.coalesce(inn, F.lit(0)))
+            .cast("long")
+            .alias(f"_rt{j}")
+        )
+    result = per_key.select(*[F.col(k).alias(f"{k}_r") for k in pk], F.col(order).alias("_order_r"), *totals_cols)
     cond = keyed[order] == result["_order_r"]
     for k in pk:
         cond = cond & keyed[k].eqNullSafe(result[f"{k}_r"])
     joined = keyed.join(result, cond, "left")
-    return joined.select(*[keyed[c] for c in df.columns], F.col("_rt").alias(out))
+    return joined.select(*[keyed[c] for c in df.columns], *[F.col(f"_rt{j}").alias(o) for j, o in enumerate(outs)])
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:

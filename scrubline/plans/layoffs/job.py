@@ -149,13 +149,25 @@ def run_layoff_job(
     final = final_table.read()
     paths["final"] = f"{base}/final"
 
-    profile_path = f"{run_path}/profile"
-    R.completeness_profile(final).write.mode("errorifexists").parquet(profile_path)
-    paths["profile"] = profile_path
-
+    outputs = {"profile": (f"{run_path}/profile", R.completeness_profile)}
     if with_reports:
-        for name, report in R.REPORTS.items():
-            path = f"{run_path}/reports/{name}"
-            report(final).write.mode("errorifexists").parquet(path)
-            paths[name] = path
+        outputs.update({name: (f"{run_path}/reports/{name}", report) for name, report in R.REPORTS.items()})
+    write_reports(final, outputs)
+    paths.update({name: path for name, (path, _) in outputs.items()})
     return LayoffJobResult(base, run_path, result.version, final, paths, failed)
+
+
+def write_reports(final: DataFrame, outputs: dict, parallel: int = 4) -> None:
+    """Write each ``name -> (path, report)`` computed from ``final``.
+
+    The reports are independent reads of the published table, so their Spark
+    jobs are submitted side by side from a few threads instead of one by one.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        path, report = item
+        report(final).write.mode("errorifexists").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(write, outputs.values()))
