@@ -257,6 +257,12 @@ QUERIES["final_table_upsert"] = "SELECT * FROM final"
 QUERIES["publish_validated_version"] = "SELECT * FROM layoff_parse_values"
 QUERIES["feed_b_stream_load"] = "SELECT * FROM feed_align_schema"
 QUERIES["clustered_company_lookup"] = QUERIES["collated_company_match"]
+QUERIES["feed_stage_copy"] = """SELECT 'a' AS feed, CAST(count(*) AS BIGINT) AS rows,
+        (SELECT CAST(count(*) AS INTEGER) FROM duckdb_columns() WHERE table_name = 'layoff_feed_a') AS columns
+    FROM layoff_feed_a
+    UNION ALL
+    SELECT 'b', count(*), (SELECT CAST(count(*) AS INTEGER) FROM duckdb_columns() WHERE table_name = 'layoff_feed_b')
+    FROM layoff_feed_b"""
 QUERIES["layoff_parse_quarantine"] = f"""SELECT company, replace(location, ', Non-U.S.', '') AS location, industry, total_laid_off,
         {fraction_text('percentage_laid_off')} AS percentage_laid_off, {mdy_date('date')} AS date, stage, country,
         funds_raised_millions, percentage_laid_off AS raw_percentage_laid_off, date AS raw_date
