@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from scrubline.functions.text import FOLDED, ci_startswith
 from scrubline.operators import clean
 from scrubline.operators.dedupe import dedupe_keep_best, distinct_rows, duplicate_positions
-from scrubline.operators.fill import fill_from_peers
+from scrubline.operators.fill import choose_strategy, fill_from_peers
 from scrubline.operators.keys import add_folded_key, desc, folded_key_map
 from scrubline.session import cut_lineage
 from scrubline.sources.tables import FEED_A_SCHEMA, read_table
@@ -231,8 +231,8 @@ def clean_steps(
     inputs: LayoffInputs,
     upto: str = "funds_fill_final",
     collation: str | None = FOLDED,
-    entity_fill: str = "join",
-    peer_fill: str = "window",
+    entity_fill: str = "auto",
+    peer_fill: str = "auto",
     checkpoint: Checkpoint = checkpoint_at_cut_points,
     fold_keys: bool = False,
 ) -> CleanRun:
@@ -241,7 +241,8 @@ def clean_steps(
     ``checkpoint(name, df)`` is called on each step's output and may persist it
     (cutting the lineage) and return the persisted copy.  ``entity_fill`` and
     ``peer_fill`` choose the fill strategy (``'join'`` or ``'window'``) of the
-    company fill and of the company-and-date fills.  With ``fold_keys`` the
+    company fill and of the company-and-date fills; ``'auto'`` (default) picks
+    the window unless a peer group is too large for one task.  With ``fold_keys`` the
     later steps group, sort and join on plain folded keys built from the
     distinct spellings (fewer collation comparisons, a few more jobs: worth it
     when rows far outnumber distinct names).
@@ -278,14 +279,22 @@ def clean_steps(
             out = add_folded_key(out, "company", COMPANY_KEY, collation, key_map=company_map)
         return out
 
+    peer_choice = peer_fill
+
     def fixed(d: DataFrame) -> DataFrame:
+        nonlocal peer_choice
         out = fix_location_country(d, inputs.recode_rules, inputs.entity_overrides, collation, company_map)
-        if folded:
-            # Persisted once, so the three key maps below read it instead of
-            # recomputing the fills before it.
+        if folded or peer_fill == "auto":
+            # Persisted once: the key maps and the peer-group size check below
+            # read it instead of recomputing the fills before it.
             out = cut_lineage(out)
+        if folded:
             for c in ("location", "industry", "country"):
                 out = add_folded_key(out, c, f"{c}__key", collation)
+        if peer_fill == "auto":
+            # The peer keys are final here and later steps only remove rows, so
+            # one size check serves the three company-and-date fills.
+            peer_choice = choose_strategy(out, peer_keys, key_collation)
         return out
 
     plan = [
@@ -296,11 +305,11 @@ def clean_steps(
         ("layoff_standardize_text", standardized),
         ("industry_fill_by_company", lambda d: fill_industry(d, key_collation, entity_fill, COMPANY_KEY if folded else "company")),
         ("location_country_fixes", fixed),
-        ("measures_fill_by_peers", lambda d: fill_measures(d, key_collation, peer_fill, peer_keys)),
+        ("measures_fill_by_peers", lambda d: fill_measures(d, key_collation, peer_choice, peer_keys)),
         ("drop_measureless", drop_measureless),
-        ("stage_fill_and_default", lambda d: fill_stage(d, key_collation, peer_fill, peer_keys)),
+        ("stage_fill_and_default", lambda d: fill_stage(d, key_collation, peer_choice, peer_keys)),
         ("layoff_dedupe_final", lambda d: dedupe_final(d, key_collation, final_keys)),
-        ("funds_fill_final", lambda d: fill_funds(d, key_collation, peer_fill, peer_keys)),
+        ("funds_fill_final", lambda d: fill_funds(d, key_collation, peer_choice, peer_keys)),
     ]
     for i, (name, step) in enumerate(plan, start=1):
         if i > last:
