@@ -177,3 +177,15 @@ def test_recode_rules_first_match_wins_and_may_test_other_columns(spark):
 def test_delete_keeps_rows_where_condition_is_null(spark):
     df = spark.createDataFrame([(61,), (None,), (30,)], "age int")
     assert rows(clean.delete_where(df, F.col("age") >= 60)) == sorted([(None,), (30,)], key=repr)
+
+
+def test_fill_strategy_follows_the_largest_peer_group(spark):
+    from scrubline.operators.fill import choose_strategy
+
+    hot = [("Acme", dt.date(2023, 1, 1), None)] * 30 + [("Borel", dt.date(2023, 1, 1), 5)]
+    df = spark.createDataFrame(hot, "company string, date date, total int")
+    assert choose_strategy(df, ["company", "date"], max_rows=100) == "window"
+    assert choose_strategy(df, ["company", "date"], max_rows=10) == "join"
+    # NULL keys never form a peer group, however many such rows there are
+    nulls = spark.createDataFrame([(None, dt.date(2023, 1, 1), None)] * 30, df.schema)
+    assert choose_strategy(nulls, ["company", "date"], max_rows=10) == "window"
