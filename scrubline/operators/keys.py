@@ -78,15 +78,18 @@ def _negated(df: DataFrame, name: str) -> Column:
 def order_fields(df: DataFrame, orders: Sequence[Order]) -> list[Column]:
     """Struct fields whose ascending comparison is the order ``orders``.
 
-    Struct comparison is left to right with NULL first, so each key becomes a
-    NULL flag and a value, negated for descending keys.
+    Struct comparison is left to right with NULL first, so each key becomes its
+    value (negated for descending keys), preceded by a NULL flag where NULL must
+    sort last.
     """
     fields: list[Column] = []
     for i, o in enumerate(orders):
         col = F.col(o.column)
-        null_flag = col.isNull() if o.nulls_go_last() else col.isNotNull()
         value = _negated(df, o.column) if o.descending else col
-        fields += [null_flag.alias(f"_n{i}"), value.alias(f"_v{i}")]
+        if o.nulls_go_last():
+            fields.append(col.isNull().alias(f"_n{i}"))
+        # NULL already sorts first inside a struct, so no flag is needed then.
+        fields.append(value.alias(f"_v{i}"))
     return fields
 
 
