@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scrubline.functions.text import FOLDED, ci_startswith
+from scrubline.functions.text import FOLDED, ci, ci_startswith
 from scrubline.operators import clean
 from scrubline.operators.dedupe import dedupe_keep_best, distinct_rows, duplicate_positions
-from scrubline.operators.fill import choose_strategy, fill_from_peers
+from scrubline.operators.fill import fill_from_peers
 from scrubline.operators.keys import add_folded_key, desc, folded_key_map
 from scrubline.session import cut_lineage
 from scrubline.sources.tables import FEED_A_SCHEMA, read_table
@@ -187,6 +187,32 @@ def fill_funds(df: DataFrame, collation: str | None = FOLDED, strategy: str = "w
     return fill_from_peers(df, list(keys), ["funds_raised_millions"], collation, strategy)
 
 
+def choose_fill_strategies(
+    standardized: DataFrame, overrides: DataFrame, collation: str | None = FOLDED, max_rows: int | None = None
+) -> tuple[str, str]:
+    """Fill strategies (company fill, company-and-date fills) from measured group sizes.
+
+    After the trim, company never changes and date changes only by overrides,
+    and later steps only remove rows: so the peer groups of every later fill
+    are at most the (company, overridden date) groups of the standardized rows.
+    One aggregate measures the largest company and the largest such pair; a
+    group above ``max_rows`` rows makes that fill aggregate donors and join
+    them instead of using a window.
+    """
+    from scrubline.operators.fill import MAX_WINDOW_GROUP_ROWS
+
+    limit = MAX_WINDOW_GROUP_ROWS if max_rows is None else max_rows
+    keys = standardized.select("company", "date").where(F.col("company").isNotNull())
+    dated = clean.apply_overrides(keys, overrides, "company", {"date": T.DateType()}, collation)
+    pairs = dated.groupBy(ci("company", collation).alias("_c"), "date").agg(F.count(F.lit(1)).alias("_n"))
+    per_company = pairs.groupBy("_c").agg(
+        F.sum("_n").alias("_company_rows"), F.max(F.when(F.col("date").isNotNull(), F.col("_n"))).alias("_pair_rows")
+    )
+    biggest = per_company.agg(F.max("_company_rows"), F.max("_pair_rows")).first()
+    company_rows, pair_rows = (biggest[0] or 0), (biggest[1] or 0)
+    return ("window" if company_rows <= limit else "join", "window" if pair_rows <= limit else "join")
+
+
 # ---------------------------------------------------------------------------
 # Chaining
 # ---------------------------------------------------------------------------
@@ -271,30 +297,28 @@ def clean_steps(
     final_keys = FOLDED_FINAL_KEYS if folded else FINAL_DEDUPE_KEYS
     key_collation = None if folded else collation
 
+    entity_choice, peer_choice = entity_fill, peer_fill
+
     def standardized(d: DataFrame) -> DataFrame:
-        nonlocal company_map
+        nonlocal company_map, entity_choice, peer_choice
         out = standardize_text(d, inputs.recode_rules, collation)
+        if "auto" in (entity_fill, peer_fill):
+            entity_auto, peer_auto = choose_fill_strategies(out, inputs.entity_overrides, collation)
+            entity_choice = entity_auto if entity_fill == "auto" else entity_fill
+            peer_choice = peer_auto if peer_fill == "auto" else peer_fill
         if folded:
             company_map = folded_key_map(out, "company", collation)
             out = add_folded_key(out, "company", COMPANY_KEY, collation, key_map=company_map)
         return out
 
-    peer_choice = peer_fill
-
     def fixed(d: DataFrame) -> DataFrame:
-        nonlocal peer_choice
         out = fix_location_country(d, inputs.recode_rules, inputs.entity_overrides, collation, company_map)
-        if folded or peer_fill == "auto":
-            # Persisted once: the key maps and the peer-group size check below
-            # read it instead of recomputing the fills before it.
-            out = cut_lineage(out)
         if folded:
+            # Persisted once, so the three key maps below read it instead of
+            # recomputing the fills before it.
+            out = cut_lineage(out)
             for c in ("location", "industry", "country"):
                 out = add_folded_key(out, c, f"{c}__key", collation)
-        if peer_fill == "auto":
-            # The peer keys are final here and later steps only remove rows, so
-            # one size check serves the three company-and-date fills.
-            peer_choice = choose_strategy(out, peer_keys, key_collation)
         return out
 
     plan = [
@@ -303,7 +327,7 @@ def clean_steps(
         ("layoff_parse_values", None),
         ("layoff_dedupe_first", lambda d: dedupe_first(d, collation)),
         ("layoff_standardize_text", standardized),
-        ("industry_fill_by_company", lambda d: fill_industry(d, key_collation, entity_fill, COMPANY_KEY if folded else "company")),
+        ("industry_fill_by_company", lambda d: fill_industry(d, key_collation, entity_choice, COMPANY_KEY if folded else "company")),
         ("location_country_fixes", fixed),
         ("measures_fill_by_peers", lambda d: fill_measures(d, key_collation, peer_choice, peer_keys)),
         ("drop_measureless", drop_measureless),

@@ -189,3 +189,16 @@ def test_fill_strategy_follows_the_largest_peer_group(spark):
     # NULL keys never form a peer group, however many such rows there are
     nulls = spark.createDataFrame([(None, dt.date(2023, 1, 1), None)] * 30, df.schema)
     assert choose_strategy(nulls, ["company", "date"], max_rows=10) == "window"
+
+
+def test_pipeline_strategy_check_counts_overridden_dates(spark):
+    """An override that moves all of a company's rows to one date makes one big peer group."""
+    from scrubline.plans.layoffs.pipeline import choose_fill_strategies
+
+    rows_ = [("Acme", dt.date(2023, 1, d), None) for d in range(1, 11)] + [("Borel", dt.date(2023, 1, 1), None)]
+    df = spark.createDataFrame(rows_, "company string, date date, stage string")
+    none = spark.createDataFrame([], "company string, column_name string, new_value string")
+    moved = spark.createDataFrame([("ACME", "date", "2023-02-01")], "company string, column_name string, new_value string")
+    assert choose_fill_strategies(df, none, max_rows=5) == ("join", "window")
+    assert choose_fill_strategies(df, moved, max_rows=5) == ("join", "join")
+    assert choose_fill_strategies(df, moved, max_rows=50) == ("window", "window")
