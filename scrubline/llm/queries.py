@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm import chat_format, source_mix, top_k
+from scrubline.llm import source_mix, token_files, top_k, web_archive
 from scrubline.sources import table_path
 
 # Weights that sources take in turn, in code point order.
 MIX_WEIGHTS = [3, 1, 2]
+# A tokenizer that drops white space, and the id that ends each document.
+TOKENIZER, TOKEN_END = "word_bpe_49k.json", 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +34,27 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.select(
         "doc_id", size.alias("size"), "source_size", "target", (size * F.col("_copies")).alias("taken"), "source", F.col("_copies").alias("copies")
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archive packages and read back, with digests of what was read."""
+    packages = web_archive.write_packages(_table(spark, data_dir, "pages"))
+    records = web_archive.read_records(web_archive.list_records(packages))
+    stored = F.col("payload").isNotNull()
+    return records.select(
+        "page_id",
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "target_uri",
+    )
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as bit-packed token ids, read back: each document's place, length and checksum."""
+    files = token_files.write_token_files(
+        _table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), TOKEN_END, by_word=True
+    )
+    read = token_files.read_token_files(files)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

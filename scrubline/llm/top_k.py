@@ -34,7 +34,7 @@ _TILES = "dims int, tile long, n int, ids binary, vectors binary"
 _LISTS = "query_tile long, dims int, part long, queries binary, counts binary, ids binary, scores binary"
 
 
-def _pack(scale: float):
+def _pack(scale: float, tile_rows: int):
     """Arrow batches of (vec_id, embedding) to tiles of scaled integer vectors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,8 +48,8 @@ def _pack(scale: float):
             ids = np.concatenate([x[0] for x in held[dims]])
             vectors = np.concatenate([x[1] for x in held.pop(dims)])
             order = np.argsort(ids, kind="stable")
-            for lo in range(0, len(ids), TILE_ROWS):
-                part = order[lo : lo + TILE_ROWS]
+            for lo in range(0, len(ids), tile_rows):
+                part = order[lo : lo + tile_rows]
                 row = [dims, tile, len(part), ids[part].tobytes(), vectors[part].tobytes()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([v], t) for v, t in zip(row, (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
@@ -72,7 +72,7 @@ def _pack(scale: float):
                 fit = (np.abs(scaled) < 2**31).all(axis=1)
                 if fit.any():
                     held.setdefault(int(dims), []).append((ids[rows][fit], scaled[fit].astype(np.int32)))
-                    if sum(len(x[0]) for x in held[int(dims)]) >= TILE_ROWS:
+                    if sum(len(x[0]) for x in held[int(dims)]) >= tile_rows:
                         yield from out(int(dims))
         for dims in list(held):
             yield from out(dims)
@@ -156,7 +156,7 @@ def _merge_groups(k: int):
     return run
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64.0) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64.0, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The ``k`` rows of ``vectors`` of highest inner product with every query.
 
     Both tables hold ``vec_id`` and ``embedding``.  Returns ``query_id``,
@@ -164,11 +164,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64
     """
     from scrubline.session import cut_lineage
 
-    pack = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(_pack(scale), _TILES)
+    pack = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(_pack(scale, tile_rows), _TILES)
     # Few full tiles are cheaper to pair than many small ones: rows of one task's
     # partitions are packed together, so the tiles are written once and reread.
     tiles = cut_lineage(pack(vectors).withColumn("part", F.xxhash64("tile")))
-    asked = cut_lineage(pack(queries.repartition(max(1, _tile_count(queries)))))
+    asked = cut_lineage(pack(queries.repartition(max(1, -(-queries.count() // tile_rows)))))
     n_tiles = tiles.count()
     groups = max(1, -(-n_tiles // GROUP_TILES))
     tiles = tiles.withColumn("part", F.pmod("part", F.lit(groups)))
@@ -182,10 +182,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64
     return lists.mapInPandas(_ranked, "query_id long, rank int, vec_id long, score long")
 
 
-def _tile_count(queries: DataFrame) -> int:
-    return -(-queries.count() // TILE_ROWS)
-
-
 def _ranked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for x in frame.itertuples():

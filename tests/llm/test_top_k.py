@@ -27,7 +27,6 @@ def table(spark, rows):
 
 
 def test_matches_brute_force_with_ties_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(top_k, "TILE_ROWS", 16)
     monkeypatch.setattr(top_k, "GROUP_TILES", 2)
     rng = random.Random(3)
     # Values on a coarse grid, so that many scores tie.
@@ -35,7 +34,7 @@ def test_matches_brute_force_with_ties_and_odd_rows(spark, monkeypatch):
     rows += [(300, None), (320, []), (340, [0.1, None, 0.2, 0.3]), (360, [0.1, float("nan"), 0.2, 0.3]), (380, [float("inf")] * 4), (400, [0.5, 0.5])]
     asked = {i for i, _ in rows if i % 20 == 0}
     df = table(spark, rows).repartition(5)
-    got = search(df, df.where("vec_id % 20 = 0"), k=7)
+    got = search(df, df.where("vec_id % 20 = 0"), k=7, tile_rows=16)
     assert sorted(map(tuple, got.collect())) == brute(rows, asked, 7)
 
 
