@@ -19,6 +19,7 @@ empty table gives no files.  Other columns are ignored.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import uuid
 from collections.abc import Iterator
@@ -68,13 +69,27 @@ def unpack(data: bytes, width: int, n: int) -> np.ndarray:
 
 
 class _WordIds(dict):
-    """Word to the bytes of its ids, encoded when first asked for."""
+    """Word to the bytes of its ids, encoded when first asked for.
+
+    Most new words are known ones in another case or with other punctuation, so
+    a Latin word is looked up in lower case without its closing punctuation, and
+    plain letters go straight to the model, which they reach unchanged.
+    """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = None
+        if word and max(word) < "\u0250":  # no combining marks, so case changes nothing else
+            lower = word.lower()
+            core = lower.rstrip(string.punctuation)
+            if core != word and core and core[-1].isalnum():
+                ids = self[core] + (self[lower[len(core) :]] if len(core) < len(lower) else b"")
+            elif word.isascii() and word.isalpha():
+                ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        if ids is None:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
@@ -138,8 +153,8 @@ def write_token_files(
     """Encode ``doc_id`` and ``text`` into files; return the list of files.
 
     Each document's ids are followed by ``end_id``.  ``by_word`` encodes each
-    distinct word once per worker; it is right for tokenizers that drop white
-    space and never join what it separates.  The result has ``part``, ``path``,
+    distinct word once per worker; it is right for byte-level tokenizers that
+    lower-case, drop white space, and part runs of letters from other characters.  The result has ``part``, ``path``,
     ``n_docs``, ``n_ids`` and ``first_id``, the ids in the files before.  It lists
     finished files only, so those of failed attempts are never read.
     """
