@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -26,3 +27,12 @@ def open_file(uri: str):
     """A file for reads at any position; it knows its ``size()``."""
     system, path = _locate(uri)
     return system.open_input_file(path)
+
+
+def one_task_each(files: DataFrame) -> DataFrame:
+    """A written list of files dealt out to as many tasks as it has rows.
+
+    The list itself is tiny, so Spark would otherwise join its partitions and
+    leave the reading of all files to one task.
+    """
+    return files.repartition(max(1, files.count()))

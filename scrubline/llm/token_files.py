@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubline.llm.files import create, open_file
+from scrubline.llm.files import create, one_task_each, open_file
 from scrubline.session import cut_lineage, new_run_path
 
 BLOCK_IDS = 1 << 16
@@ -233,5 +233,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     )
                     lo = hi
 
-    spread = files.select("path", "first_id").repartition("path")
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return one_task_each(files.select("path", "first_id")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.files import create, open_file
+from scrubline.llm.files import create, one_task_each, open_file
 from scrubline.session import cut_lineage, new_run_path
 
 REVISIT_BYTES = 100
@@ -191,7 +191,7 @@ def list_records(packages: DataFrame) -> DataFrame:
                         names=["path", "url", "offset", "length"],
                     )
 
-    return packages.select("path").repartition("path").mapInArrow(locate, "path string, url string, offset long, length long")
+    return one_task_each(packages.select("path")).mapInArrow(locate, "path string, url string, offset long, length long")
 
 
 def _parse(record: bytes) -> dict:
