@@ -81,7 +81,8 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = None
-        if word and max(word) < "\u0250":  # no combining marks, so case changes nothing else
+        # Without combining marks, case changes nothing else; "<" may begin a special token.
+        if word and max(word) < "\u0250" and "<" not in word:
             lower = word.lower()
             core = lower.rstrip(string.punctuation)
             if core != word and core and core[-1].isalnum():

@@ -31,7 +31,7 @@ def test_documents_round_trip(spark, name, by_word):
         4: "",
         9: "the quick brown fox " * 500,
         12: "x" * 3000,
-        13: "THE, the the. The's don't! DON'T a1b2,. '' '. ''s Über-alles, ÉTÉ!! <|endoftext|>, x<|startoftext|>. ſ µ ß ẞ",
+        13: "THE, the the. The's don't! DON'T a1b2,. '' '. ''s Über-alles, ÉTÉ!! <|endoftext|>, x<|startoftext|>. <|ENDOFTEXT|>a ſ µ ß ẞ",
         -5: "İstanbul ΟΔΟΣ <|endoftext|> é ́a",
     }
     df = spark.createDataFrame([(i, t, "ids", 0) for i, t in texts.items()], "doc_id long, text string, ids string, start int")
