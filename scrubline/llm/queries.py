@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm import source_mix, token_files, top_k, web_archive
+from scrubline.llm import main_text, quality, source_mix, token_files, top_k, web_archive
 from scrubline.sources import table_path
 
 # Weights that sources take in turn, in code point order.
@@ -15,6 +15,9 @@ MIX_WEIGHTS = [3, 1, 2]
 # A tokenizer that drops white space, and the id that ends each document.
 TOKENIZER, TOKEN_END = "word_bpe_49k.json", 1
 
+# Documents of at least this score count as good.
+GOOD_SCORE = 0.7
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -58,3 +61,28 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     read = token_files.read_token_files(files)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without its site's template."""
+    pages = _table(spark, data_dir, "pages")
+    texts = main_text.main_text(pages, main_text.site_templates(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _held_out() -> Column:
+    """Every fourth document, by checksum of its id, is kept from training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.Machine:
+    """The quality classifier, trained on labelled ``docs`` that are not held out."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return quality.train(docs, labels.where(~_held_out()), metadata="n_chars")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    docs = _table(spark, data_dir, "documents")
+    scored = quality.with_score(docs, quality_model(spark, docs, data_dir), metadata="n_chars", keep=["doc_id"])
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
