@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.llm import main_text, quality, source_mix, token_files, top_k, web_archive
+from scrubline.llm import near_duplicates as near_dup
 from scrubline.sources import table_path
 
 # Weights that sources take in turn, in code point order.
@@ -86,3 +87,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = quality.with_score(docs, quality_model(spark, docs, data_dir), metadata="n_chars", keep=["doc_id"])
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_dup.near_duplicate_groups(_table(spark, data_dir, "documents"))
