@@ -44,7 +44,7 @@ SHINGLE_WORDS = 5
 # Least similarity as a fraction: 100 * intersection >= 75 * union.
 NEAR = (75, 100)
 # Shingles that a task gathers before it deals them out, and that one part of a block holds.
-CHUNK_SHINGLES, PART_SHINGLES = 1 << 22, 1 << 22
+CHUNK_SHINGLES, PART_SHINGLES = 1 << 21, 1 << 22
 LEAF = 8
 
 _DEALT = "bucket int, texts binary, sizes binary, owners binary, shingles binary"
@@ -155,7 +155,7 @@ def shared_shingles(docs: DataFrame, buckets: int, near: tuple[int, int] = NEAR)
         times = np.repeat(times, times)
         keep = times > 1
         texts, sizes, found, times = texts[keep], sizes[keep], found[keep], np.minimum(times[keep], 255).astype(np.uint8)
-        home = mix(texts.view(np.uint64)) % np.uint64(buckets)
+        home = mix(texts.view(np.uint64)) % np.uint64(max(1, buckets // 4))  # what is shared is a fraction of all
         order = np.lexsort((texts, home))
         starts, lengths = _runs(home[order]) if len(home) else ([], [])
         rows = []
@@ -190,13 +190,18 @@ def shared_shingles(docs: DataFrame, buckets: int, near: tuple[int, int] = NEAR)
 
 
 def blocks(sets: DataFrame, buckets: int) -> DataFrame:
-    """``text`` and ``block``: texts that share a prefix shingle have a block in common."""
+    """``text`` and ``block``: texts that share a prefix shingle have a block in common.
+
+    Every bucket names a text's blocks once, so ``buckets`` should be few.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2):
             texts, prefix = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             found = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64)[:n] for x, n in zip(batch.column(2), prefix)])
-            yield from _deal(texts, prefix, prefix, (found >> np.uint64(32)).astype(np.int64), found & np.uint64(0xFFFFFFFF))
+            # Old bucket and value are mixed into the 32 bits that tell shingles apart.
+            value = (found + (found >> np.uint64(32)) * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
+            yield from _deal(texts, prefix, prefix, (found % np.uint64(buckets)).astype(np.int64), value)
 
     def meet(key: tuple[Any, ...], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, _, found = _gather(frames)
@@ -318,10 +323,10 @@ def near_links(sets: DataFrame, members: DataFrame, near: tuple[int, int] = NEAR
 def near_duplicate_groups(docs: DataFrame, near: tuple[int, int] = NEAR, part_shingles: int = PART_SHINGLES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` it is connected with."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    buckets = min(60_000, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = min(60_000, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     known = cut_lineage(text_sets(docs))
     sets = cut_lineage(shared_shingles(docs, buckets, near))
-    links = near_links(sets, cut_lineage(blocks(sets, buckets)), near, part_shingles)
+    links = near_links(sets, cut_lineage(blocks(sets, max(1, buckets // 12))), near, part_shingles)
     # Equal sets are one class, named by its least document.
     classes = cut_lineage(known.groupBy("set_key").agg(F.min("doc_id").alias("first")))
     equal = known.join(classes, "set_key").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm import main_text, quality, source_mix, token_files, top_k, web_archive
+from scrubline.llm import decontamination, line_chunks, main_text, quality, source_mix, token_files, top_k, web_archive
 from scrubline.llm import near_duplicates as near_dup
 from scrubline.sources import table_path
 
@@ -36,7 +36,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = source_mix.with_copies(docs, source_mix.mix_plan(docs, MIX_WEIGHTS))
     size = source_mix.text_words(F.col("text"))
     return taken.select(
-        "doc_id", size.alias("size"), "source_size", "target", (size * F.col("_copies")).alias("taken"), "source", F.col("_copies").alias("copies")
+        "doc_id", size.alias("size"), "source_size", "target", (size * F.col("copies")).alias("taken"), "source", "copies"
     )
 
 
@@ -92,3 +92,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_dup.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a passage of the benchmark."""
+    docs = _table(spark, data_dir, "documents")
+    hits = decontamination.contamination(docs, _table(spark, data_dir, "benchmark"))
+    text = F.col("text")
+    counted = docs.select("doc_id", decontamination.count_terms(text).alias("n_words"), decontamination.document_key(F.col("doc_id"), text).alias("doc"))
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    return counted.join(hits, "doc", "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        F.col("n_hit").isNotNull().alias("contaminated"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without line passages that stand in an earlier one."""
+    cleaned = line_chunks.without_repeated_chunks(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines")

@@ -109,18 +109,25 @@ def mix_plan(
     )
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
-    """``docs`` with ``_copies``, the times the mix takes a document, and its source's plan."""
-    u = _uniform(docs["doc_id"], seed)
-    rank = (u / (1 - u)) / (F.col("_part") / (1 - F.col("_part")))
+def _taken(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Every document as one column ``_row``, with its source's plan and ``copies``."""
+    rows = docs.select(F.struct("*").alias("_row"), _uniform(F.col("doc_id"), seed).alias("_u"), F.col("source").alias("_from"))
+    rank = (F.col("_u") / (1 - F.col("_u"))) / (F.col("_part") / (1 - F.col("_part")))
     extra = F.when((F.col("_part") > 0) & (rank <= F.col("_cut")), 1).otherwise(0)
-    return docs.join(plan, docs["source"].eqNullSafe(plan["_source"])).select(
-        docs["*"], "source_size", "target", (F.col("_whole") + extra).cast("int").alias("_copies")
-    )
+    joined = rows.join(plan, F.col("_from").eqNullSafe(F.col("_source")))
+    return joined.select("_row", "source_size", "target", (F.col("_whole") + extra).cast("int").alias("copies"))
+
+
+def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
+    """``docs`` with ``source_size``, ``target`` and ``copies``, the times the mix takes a document.
+
+    Columns of ``docs`` with these names are replaced.
+    """
+    added = ["source_size", "target", "copies"]
+    return _taken(docs, plan, seed).select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in added], *added)
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
     """The mix itself: every document as often as it is taken, with its own columns."""
-    taken = with_copies(docs, mix_plan(docs, weights, share, most, seed), seed).where("_copies > 0")
-    copies = taken.select(*[taken[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy"))
-    return copies.drop("_copy")
+    taken = _taken(docs, mix_plan(docs, weights, share, most, seed), seed)
+    return taken.select(F.explode(F.array_repeat("_row", F.col("copies"))).alias("_row")).select("_row.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from scrubline.llm.source_mix import mix_plan, mixed_documents, text_words, with_copies
 
@@ -12,7 +13,7 @@ SCHEMA = "doc_id long, text string, source string, target int"
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(i, t, s, 0) for i, t, s in rows], SCHEMA).drop("target")
+    return spark.createDataFrame([(i, t, s, 0) for i, t, s in rows], SCHEMA)
 
 
 def targets_by_hand(sizes, weights, share, most):
@@ -37,22 +38,22 @@ def test_targets_and_taken_words(spark):
         rows += [(len(rows) + i, "w " * rng.randint(1, 30), source) for i in range(n)]
     df = table(spark, rows)
     plan = mix_plan(df, [3, 1, 2])
-    got = with_copies(df, plan).withColumn("size", text_words(df["text"])).collect()
+    got = with_copies(df, plan).withColumn("size", text_words(F.col("text"))).collect()
     assert sorted(r["doc_id"] for r in got) == [i for i, _, _ in rows]
     sizes, taken, target = {}, {}, {}
     for r in got:
-        assert 0 <= r["_copies"] <= 2
+        assert 0 <= r["copies"] <= 2
         sizes[r["source"]] = sizes.get(r["source"], 0) + r["size"]
-        taken[r["source"]] = taken.get(r["source"], 0) + r["size"] * r["_copies"]
+        taken[r["source"]] = taken.get(r["source"], 0) + r["size"] * r["copies"]
         target[r["source"]] = r["target"]
     assert target == pytest.approx(targets_by_hand(sizes, [3, 1, 2], 1.5, 2.0))
     for source in sizes:
         assert abs(taken[source] - target[source]) <= 30
     again = with_copies(df, mix_plan(df, [3, 1, 2])).collect()
-    assert {(r["doc_id"], r["_copies"]) for r in again} == {(r["doc_id"], r["_copies"]) for r in got}
+    assert {(r["doc_id"], r["copies"]) for r in again} == {(r["doc_id"], r["copies"]) for r in got}
     mixed = mixed_documents(df, [3, 1, 2])
     assert mixed.columns == df.columns
-    assert mixed.count() == sum(r["_copies"] for r in got)
+    assert mixed.count() == sum(r["copies"] for r in got)
 
 
 def test_odd_rows(spark):
