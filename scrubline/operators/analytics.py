@@ -124,12 +124,11 @@ def running_total(
 def global_positions(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
     """1-based position of every row in a total order, without gaps.
 
-    The rows are range-partitioned and sorted once, then persisted so their
-    partitions cannot change; each row's position is its index inside its
-    partition plus the number of rows in earlier partitions.
+    The rows are range-partitioned and sorted once.  Partition and index are
+    noted before the rows are persisted, since files are read back in any order;
+    a row's position is its index plus the number of rows in earlier partitions.
     """
-    ordered = cut_lineage(df.orderBy(*order))
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )

@@ -24,15 +24,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from scrubline.functions.text import FOLDED
 from scrubline.operators.keys import key_expr
 
-# Largest peer group, in rows, that the ``auto`` strategy lets one window task
-# hold; beyond it the fill aggregates donors and joins them instead.
-MAX_WINDOW_GROUP_ROWS = 2_000_000
-
 
 def _keys_present(keys: Sequence[str]):
     cond = F.lit(True)
@@ -46,22 +41,11 @@ def fill_from_peers(
     keys: Sequence[str],
     cols: Sequence[str],
     collation: str | None = FOLDED,
-    strategy: str = "join",
 ) -> DataFrame:
     """Fill NULLs in ``cols`` with the greatest non-NULL value among key peers.
 
-    ``strategy='join'`` (default) aggregates donors and joins them to the rows
-    that need them; ``'window'`` uses one window over the keys, which needs a
-    single shuffle but keeps each key's rows in one task; ``'auto'`` measures
-    the largest peer group first (one aggregate over the keys) and takes the
-    window only when that group is at most ``MAX_WINDOW_GROUP_ROWS`` rows.
+    ``df`` is read more than once, so persist it first if it is costly.
     """
-    if strategy == "auto":
-        strategy = choose_strategy(df, keys, collation)
-    if strategy == "window":
-        return _fill_window(df, keys, cols, collation)
-    if strategy != "join":
-        raise ValueError(f"unknown strategy {strategy!r}")
     present = _keys_present(keys)
     missing = F.lit(False)
     for c in cols:
@@ -84,26 +68,3 @@ def fill_from_peers(
     ).select(*df.columns)
     untouched = df.where(~F.coalesce(needs, F.lit(False)))
     return untouched.unionByName(filled)
-
-
-def choose_strategy(df: DataFrame, keys: Sequence[str], collation: str | None = FOLDED, max_rows: int | None = None) -> str:
-    """``'window'`` when no peer group exceeds ``max_rows`` rows, else ``'join'``."""
-    limit = MAX_WINDOW_GROUP_ROWS if max_rows is None else max_rows
-    sizes = df.where(_keys_present(keys)).groupBy(*[key_expr(df, k, collation) for k in keys]).count()
-    biggest = sizes.agg(F.max("count")).first()[0] or 0
-    return "window" if biggest <= limit else "join"
-
-
-def _fill_window(df: DataFrame, keys: Sequence[str], cols: Sequence[str], collation: str | None) -> DataFrame:
-    present = _keys_present(keys)
-    w = W.partitionBy(*[key_expr(df, k, collation) for k in keys])
-    return df.withColumns(
-        {c: F.when(F.col(c).isNull() & present, F.max(c).over(w)).otherwise(F.col(c)) for c in cols}
-    )
-
-
-def fill_from_entity(
-    df: DataFrame, entity: str, col: str, collation: str | None = FOLDED, strategy: str = "join"
-) -> DataFrame:
-    """Fill NULLs in ``col`` from other rows of the same entity."""
-    return fill_from_peers(df, [entity], [col], collation, strategy)

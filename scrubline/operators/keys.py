@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 from pyspark.sql import types as T
 
 from scrubline.functions.text import FOLDED, ci
@@ -140,6 +141,9 @@ def collated_label_groups(
     keys = key_exprs(df, by, collation)
     label_aggs = [F.min(c).alias(c) for c in by if is_text(df, c)]
     grouped = df.groupBy(*keys).agg(*label_aggs, *aggs)
+    if len(by) > 1:
+        # A label belongs to the value, not to the pair: the least spelling in all groups that have it.
+        grouped = grouped.withColumns({c: F.min(c).over(W.partitionBy(f"_k{i}")) for i, c in enumerate(by) if is_text(df, c)})
     out = []
     for i, c in enumerate(by):
         out.append(F.col(c) if is_text(df, c) else F.col(f"_k{i}").alias(c))

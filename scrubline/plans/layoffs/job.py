@@ -54,8 +54,12 @@ def stage_copies(spark: SparkSession, inputs: LayoffInputs, base: str) -> dict[s
     return copies
 
 
-def parsed_checks(input_rows: DataFrame):
-    """Checks a parsed staging candidate must pass before it is published."""
+def parsed_checks(input_rows: DataFrame, fraction_limit: bool = True):
+    """Checks a parsed staging candidate must pass before it is published.
+
+    ``fraction_limit`` also rejects fractions outside 0 to 1; the cleaning job
+    keeps such rows as they are.
+    """
 
     def check(candidate: DataFrame) -> list[str]:
         failed = []
@@ -75,7 +79,7 @@ def parsed_checks(input_rows: DataFrame):
             failed.append("location_marker_left")
         if stats["rows"] != input_rows.count():
             failed.append("row_count_changed")
-        if stats["out_of_range"]:
+        if fraction_limit and stats["out_of_range"]:
             failed.append("fraction_out_of_range")
         return failed
 
@@ -106,7 +110,6 @@ def run_layoff_job(
     base: str,
     with_reports: bool = False,
     collation: str | None = FOLDED,
-    **strategies: str,
 ) -> LayoffJobResult:
     """Clean both feeds under ``base``; optionally write the ten reports."""
     run_path = f"{base.rstrip('/')}/runs/{uuid.uuid4().hex}"
@@ -119,7 +122,7 @@ def run_layoff_job(
         if name == "layoff_parse_values":
             table = VersionedTable(spark, f"{base}/parsed")
             merged = steps_so_far["feed_merge_distinct"]
-            result = table.publish(df, parsed_checks(merged), note=run_path)
+            result = table.publish(df, parsed_checks(merged, fraction_limit=False), note=run_path)
             if not result.published:
                 failed.extend(f"parsed:{c}" for c in result.failed_checks)
                 raise RuntimeError(f"parsed staging table failed checks: {result.failed_checks}")
@@ -136,7 +139,7 @@ def run_layoff_job(
         return out
 
     steps_so_far: dict[str, DataFrame] = {}
-    run = clean_steps(staged, collation=collation, checkpoint=persist, **strategies)
+    run = clean_steps(staged, collation=collation, checkpoint=persist)
     for side, df in (("count_errors", run.count_errors), ("quarantine", run.quarantine)):
         path = f"{run_path}/{side}"
         df.write.mode("errorifexists").parquet(path)

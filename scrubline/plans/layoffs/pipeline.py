@@ -26,7 +26,7 @@ from scrubline.functions.text import FOLDED, ci, ci_startswith
 from scrubline.operators import clean
 from scrubline.operators.dedupe import dedupe_keep_best, distinct_rows, duplicate_positions
 from scrubline.operators.fill import fill_from_peers
-from scrubline.operators.keys import add_folded_key, desc, folded_key_map
+from scrubline.operators.keys import add_folded_key, asc, desc, folded_key_map
 from scrubline.session import cut_lineage
 from scrubline.sources.tables import FEED_A_SCHEMA, read_table
 
@@ -102,7 +102,7 @@ def parse_values(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
 FIRST_DEDUPE_KEYS = ["company", "location", "industry", "total_laid_off", "percentage_laid_off", "date", "stage", "country"]
 FIRST_DEDUPE_ORDER = [desc("funds_raised_millions")]
 FINAL_DEDUPE_KEYS = ["company", "location", "industry", "date", "country", "total_laid_off"]
-FINAL_DEDUPE_ORDER = [desc("percentage_laid_off"), desc("funds_raised_millions")]
+FINAL_DEDUPE_ORDER = [desc("percentage_laid_off"), desc("funds_raised_millions"), asc("stage")]
 PEER_KEYS = ["company", "date"]
 
 # Folded key columns carried between steps once their text no longer changes:
@@ -130,14 +130,14 @@ def standardize_text(df: DataFrame, recode_rules: DataFrame, collation: str | No
     return clean.blank_columns_to_null(out, ["industry", "stage"])
 
 
-def fill_industry(df: DataFrame, collation: str | None = FOLDED, strategy: str = "join", company: str = "company") -> DataFrame:
+def fill_industry(df: DataFrame, collation: str | None = FOLDED, company: str = "company") -> DataFrame:
     """A NULL industry takes the greatest industry of the same company.
 
     Keyed by company alone, so one large company would make one window task
     hold a large share of all rows; the default aggregates donors and joins
     them to the few rows that need them instead.
     """
-    return fill_from_peers(df, [company], ["industry"], collation, strategy)
+    return fill_from_peers(df, [company], ["industry"], collation)
 
 
 def fix_location_country(
@@ -157,13 +157,13 @@ def fix_location_country(
     )
 
 
-def fill_measures(df: DataFrame, collation: str | None = FOLDED, strategy: str = "window", keys=PEER_KEYS) -> DataFrame:
+def fill_measures(df: DataFrame, collation: str | None = FOLDED, keys=PEER_KEYS) -> DataFrame:
     """NULL count and fraction take the greatest value of same-company same-date rows.
 
     Keyed by company and date, so rows spread over many keys; one window needs
     one exchange, which the stage fill after it reuses.
     """
-    return fill_from_peers(df, list(keys), ["total_laid_off", "percentage_laid_off"], collation, strategy)
+    return fill_from_peers(df, list(keys), ["total_laid_off", "percentage_laid_off"], collation)
 
 
 def drop_measureless(df: DataFrame) -> DataFrame:
@@ -171,9 +171,9 @@ def drop_measureless(df: DataFrame) -> DataFrame:
     return clean.drop_if_all_null(df, ["total_laid_off", "percentage_laid_off"])
 
 
-def fill_stage(df: DataFrame, collation: str | None = FOLDED, strategy: str = "window", keys=PEER_KEYS) -> DataFrame:
+def fill_stage(df: DataFrame, collation: str | None = FOLDED, keys=PEER_KEYS) -> DataFrame:
     """NULL stage takes the greatest stage of its peers, else ``'unknown'``."""
-    filled = fill_from_peers(df, list(keys), ["stage"], collation, strategy)
+    filled = fill_from_peers(df, list(keys), ["stage"], collation)
     return clean.fill_default(filled, {"stage": UNKNOWN_STAGE})
 
 
@@ -182,35 +182,9 @@ def dedupe_final(df: DataFrame, collation: str | None = FOLDED, keys=FINAL_DEDUP
     return dedupe_keep_best(df, list(keys), FINAL_DEDUPE_ORDER, collation)
 
 
-def fill_funds(df: DataFrame, collation: str | None = FOLDED, strategy: str = "window", keys=PEER_KEYS) -> DataFrame:
+def fill_funds(df: DataFrame, collation: str | None = FOLDED, keys=PEER_KEYS) -> DataFrame:
     """NULL funds take the greatest funds of same-company same-date rows."""
-    return fill_from_peers(df, list(keys), ["funds_raised_millions"], collation, strategy)
-
-
-def choose_fill_strategies(
-    standardized: DataFrame, overrides: DataFrame, collation: str | None = FOLDED, max_rows: int | None = None
-) -> tuple[str, str]:
-    """Fill strategies (company fill, company-and-date fills) from measured group sizes.
-
-    After the trim, company never changes and date changes only by overrides,
-    and later steps only remove rows: so the peer groups of every later fill
-    are at most the (company, overridden date) groups of the standardized rows.
-    One aggregate measures the largest company and the largest such pair; a
-    group above ``max_rows`` rows makes that fill aggregate donors and join
-    them instead of using a window.
-    """
-    from scrubline.operators.fill import MAX_WINDOW_GROUP_ROWS
-
-    limit = MAX_WINDOW_GROUP_ROWS if max_rows is None else max_rows
-    keys = standardized.select("company", "date").where(F.col("company").isNotNull())
-    dated = clean.apply_overrides(keys, overrides, "company", {"date": T.DateType()}, collation)
-    pairs = dated.groupBy(ci("company", collation).alias("_c"), "date").agg(F.count(F.lit(1)).alias("_n"))
-    per_company = pairs.groupBy("_c").agg(
-        F.sum("_n").alias("_company_rows"), F.max(F.when(F.col("date").isNotNull(), F.col("_n"))).alias("_pair_rows")
-    )
-    biggest = per_company.agg(F.max("_company_rows"), F.max("_pair_rows")).first()
-    company_rows, pair_rows = (biggest[0] or 0), (biggest[1] or 0)
-    return ("window" if company_rows <= limit else "join", "window" if pair_rows <= limit else "join")
+    return fill_from_peers(df, list(keys), ["funds_raised_millions"], collation)
 
 
 # ---------------------------------------------------------------------------
@@ -219,14 +193,16 @@ def choose_fill_strategies(
 
 Checkpoint = Callable[[str, DataFrame], DataFrame]
 
-# Steps whose output is persisted before the next step reads it: the three
-# staging tables of the job.  The steps after them read their input once (the
-# industry fill reads a cheap projection of the deduplicated table three
-# times), so the rest of the chain stays one plan.
+# Steps whose output is persisted before the next step reads it: the staging
+# tables of the job, and the input of every fill by company and date, which
+# reads it once for the donors and twice for the rows.
 CUT_POINTS = (
     "feed_merge_distinct",
     "layoff_parse_values",
     "layoff_dedupe_first",
+    "location_country_fixes",
+    "drop_measureless",
+    "layoff_dedupe_final",
 )
 
 
@@ -257,18 +233,13 @@ def clean_steps(
     inputs: LayoffInputs,
     upto: str = "funds_fill_final",
     collation: str | None = FOLDED,
-    entity_fill: str = "auto",
-    peer_fill: str = "auto",
     checkpoint: Checkpoint = checkpoint_at_cut_points,
     fold_keys: bool = False,
 ) -> CleanRun:
     """Run the cleaning steps in order up to and including ``upto``.
 
     ``checkpoint(name, df)`` is called on each step's output and may persist it
-    (cutting the lineage) and return the persisted copy.  ``entity_fill`` and
-    ``peer_fill`` choose the fill strategy (``'join'`` or ``'window'``) of the
-    company fill and of the company-and-date fills; ``'auto'`` (default) picks
-    the window unless a peer group is too large for one task.  With ``fold_keys`` the
+    (cutting the lineage) and return the persisted copy.  With ``fold_keys`` the
     later steps group, sort and join on plain folded keys built from the
     distinct spellings (fewer collation comparisons, a few more jobs: worth it
     when rows far outnumber distinct names).
@@ -297,15 +268,9 @@ def clean_steps(
     final_keys = FOLDED_FINAL_KEYS if folded else FINAL_DEDUPE_KEYS
     key_collation = None if folded else collation
 
-    entity_choice, peer_choice = entity_fill, peer_fill
-
     def standardized(d: DataFrame) -> DataFrame:
-        nonlocal company_map, entity_choice, peer_choice
+        nonlocal company_map
         out = standardize_text(d, inputs.recode_rules, collation)
-        if "auto" in (entity_fill, peer_fill):
-            entity_auto, peer_auto = choose_fill_strategies(out, inputs.entity_overrides, collation)
-            entity_choice = entity_auto if entity_fill == "auto" else entity_fill
-            peer_choice = peer_auto if peer_fill == "auto" else peer_fill
         if folded:
             company_map = folded_key_map(out, "company", collation)
             out = add_folded_key(out, "company", COMPANY_KEY, collation, key_map=company_map)
@@ -327,13 +292,13 @@ def clean_steps(
         ("layoff_parse_values", None),
         ("layoff_dedupe_first", lambda d: dedupe_first(d, collation)),
         ("layoff_standardize_text", standardized),
-        ("industry_fill_by_company", lambda d: fill_industry(d, key_collation, entity_choice, COMPANY_KEY if folded else "company")),
+        ("industry_fill_by_company", lambda d: fill_industry(d, key_collation, COMPANY_KEY if folded else "company")),
         ("location_country_fixes", fixed),
-        ("measures_fill_by_peers", lambda d: fill_measures(d, key_collation, peer_choice, peer_keys)),
+        ("measures_fill_by_peers", lambda d: fill_measures(d, key_collation, peer_keys)),
         ("drop_measureless", drop_measureless),
-        ("stage_fill_and_default", lambda d: fill_stage(d, key_collation, peer_choice, peer_keys)),
+        ("stage_fill_and_default", lambda d: fill_stage(d, key_collation, peer_keys)),
         ("layoff_dedupe_final", lambda d: dedupe_final(d, key_collation, final_keys)),
-        ("funds_fill_final", lambda d: fill_funds(d, key_collation, peer_choice, peer_keys)),
+        ("funds_fill_final", lambda d: fill_funds(d, key_collation, peer_keys)),
     ]
     for i, (name, step) in enumerate(plan, start=1):
         if i > last:
@@ -353,7 +318,6 @@ def clean_layoffs(
     inputs: LayoffInputs,
     collation: str | None = FOLDED,
     checkpoint: Checkpoint = checkpoint_at_cut_points,
-    **strategies: str,
 ) -> DataFrame:
     """The cleaned layoff table."""
-    return clean_steps(inputs, collation=collation, checkpoint=checkpoint, **strategies).final
+    return clean_steps(inputs, collation=collation, checkpoint=checkpoint).final

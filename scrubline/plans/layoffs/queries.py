@@ -325,8 +325,8 @@ def final_table_upsert(spark: SparkSession, data_dir: str, cutoff: _dt.datetime
 
     inputs = read_inputs(spark, data_dir)
     if cutoff is None:
-        # By default the newest twentieth of feed B arrives after the first build.
-        cutoff = inputs.feed_b.agg(F.percentile_approx("date_added", 0.95)).first()[0]
+        # By default the newest fifth of feed B arrives after the first build.
+        cutoff = inputs.feed_b.agg(F.percentile_approx("date_added", 0.8)).first()[0]
     base = new_run_path(spark, "final_table_upsert")
     return refresh_final_table(spark, inputs, base, cutoff)
 

@@ -173,13 +173,13 @@ STEP_QUERIES = {
 
 
 def _group_total(cols: list[str]) -> str:
-    labels = ", ".join(f"min({c}) AS {c}" for c in cols)
+    labels = ", ".join(f"min(min({c})) OVER (PARTITION BY {fold(c)}) AS {c}" for c in cols)
     keys = ", ".join(fold(c) for c in cols)
     return f"SELECT {labels}, CAST(sum(total_laid_off) AS BIGINT) AS total_letgo FROM final GROUP BY {keys}"
 
 
 COMPANY_YEAR = (
-    f"SELECT min(company) AS company, CAST(year(date) AS INTEGER) AS years, CAST(sum(total_laid_off) AS BIGINT) AS total_letgo "
+    f"SELECT min(min(company)) OVER (PARTITION BY {fold('company')}) AS company, CAST(year(date) AS INTEGER) AS years, CAST(sum(total_laid_off) AS BIGINT) AS total_letgo "
     f"FROM final GROUP BY {fold('company')}, year(date)"
 )
 
@@ -241,10 +241,10 @@ QUERIES = {
         FROM (SELECT strftime(date, '%Y-%m') AS month, sum(total_laid_off) AS total_layoffs FROM final WHERE date IS NOT NULL GROUP BY 1)""",
     "report_company_year_total": COMPANY_YEAR,
     "report_top_companies_per_year": f"""SELECT company, industry, years, total_letgo, ranking FROM (
-        SELECT min(company) AS company, min(industry) AS industry, CAST(year(date) AS INTEGER) AS years,
+        SELECT min(min(company)) OVER (PARTITION BY {fold('company')}) AS company, min(industry) AS industry, CAST(year(date) AS INTEGER) AS years,
                CAST(sum(total_laid_off) AS BIGINT) AS total_letgo,
                CAST(dense_rank() OVER (PARTITION BY year(date) ORDER BY sum(total_laid_off) DESC NULLS LAST) AS INTEGER) AS ranking
-        FROM final WHERE date IS NOT NULL GROUP BY {fold('company')}, year(date)) WHERE ranking <= 5""",
+        FROM final GROUP BY {fold('company')}, year(date)) WHERE years IS NOT NULL AND ranking <= 5""",
 }
 QUERIES["clean_and_report"] = QUERIES["report_top_companies_per_year"]
 QUERIES["feed_count_audit"] = """SELECT total_laid_off, CAST(count(*) AS BIGINT) AS count_layoff FROM layoff_feed_b

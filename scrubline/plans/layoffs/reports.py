@@ -90,7 +90,7 @@ def company_year_total(df: DataFrame, collation: str | None = FOLDED, with_indus
     return (
         df.groupBy(ci("company", collation).alias("_ck"), F.year("date").alias("years"))
         .agg(F.min("company").alias("company"), *aggs)
-        .drop("_ck")
+        .withColumn("company", F.min("company").over(W.partitionBy("_ck")))  # one label in all years
         .select("company", *(["industry"] if with_industry else []), F.col("years").cast("int"), "total_letgo")
     )
 
@@ -102,7 +102,7 @@ def top_companies_per_year(df: DataFrame, k: int = 5, collation: str | None = FO
     that year; it never splits a company's total.  Filtering on the rank lets
     Spark keep only the top candidates of each year before the shuffle.
     """
-    totals = company_year_total(df.where(F.col("date").isNotNull()), collation, with_industry=True)
+    totals = company_year_total(df, collation, with_industry=True).where(F.col("years").isNotNull())
     w = W.partitionBy("years").orderBy(F.col("total_letgo").desc_nulls_last())
     ranked = totals.withColumn("ranking", F.dense_rank().over(w))
     return ranked.where(F.col("ranking") <= k).select(

@@ -106,3 +106,15 @@ def test_consecutive_ids_are_stable(spark):
     first = rows(consecutive_ids(df, "company", "company_id"))
     assert first == [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
     assert rows(consecutive_ids(df.repartition(3), "company", "company_id")) == first
+
+
+def test_positions_follow_the_order_when_the_sort_writes_many_files(spark):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        # Later keys are longer, so that file sizes disagree with the order.
+        df = spark.range(3000).selectExpr("id", "repeat('x', cast(3000 - id as int)) AS pad").repartition(6)
+        got = global_positions(df, [F.col("id").asc()]).select("id", "position").collect()
+    finally:
+        spark.conf.unset(key)
+    assert all(r["position"] == r["id"] + 1 for r in got)

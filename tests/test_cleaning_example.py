@@ -71,9 +71,8 @@ def _sorted(rows):
 
 
 @pytest.mark.parametrize("fold_keys", [False, True])
-@pytest.mark.parametrize("strategy", ["join", "window"])
-def test_worked_example(spark, example_inputs, fold_keys, strategy):
-    run = clean_steps(example_inputs, fold_keys=fold_keys, entity_fill=strategy, peer_fill=strategy)
+def test_worked_example(spark, example_inputs, fold_keys):
+    run = clean_steps(example_inputs, fold_keys=fold_keys)
     counts = {name: df.count() for name, df in run.steps.items()}
     assert counts["feed_merge_distinct"] == 11
     assert counts["layoff_dedupe_first"] == 10

@@ -144,9 +144,7 @@ def test_fill_from_peers_rules(spark):
         ("Borel", dt.date(2023, 1, 1), 4),
     ]
     df = spark.createDataFrame(data, "company string, date date, total int")
-    outs = [rows(fill_from_peers(df.repartition(3), ["company", "date"], ["total"], strategy=s)) for s in ("join", "window")]
-    assert outs[0] == outs[1]
-    got = outs[0]
+    got = rows(fill_from_peers(df.repartition(3), ["company", "date"], ["total"]))
     assert ("Acme", dt.date(2023, 1, 1), 30) in got  # greatest donor
     assert ("Acme", None, None) in got  # NULL key is never filled
     assert (None, dt.date(2023, 1, 1), None) in got
@@ -179,26 +177,30 @@ def test_delete_keeps_rows_where_condition_is_null(spark):
     assert rows(clean.delete_where(df, F.col("age") >= 60)) == sorted([(None,), (30,)], key=repr)
 
 
-def test_fill_strategy_follows_the_largest_peer_group(spark):
-    from scrubline.operators.fill import choose_strategy
+def test_rows_without_a_complete_key_take_no_part_in_the_fill(spark):
+    """However many rows have no company, none of them is aggregated or joined."""
+    data = [(None, dt.date(2023, 1, 1), None)] * 500 + [("Acme", dt.date(2023, 1, 1), 5), ("ACME", dt.date(2023, 1, 1), None)]
+    df = spark.createDataFrame(data, "company string, date date, total int")
+    filled = fill_from_peers(df, ["company", "date"], ["total"])
+    assert sorted(r["total"] for r in filled.where("company IS NOT NULL").collect()) == [5, 5]
+    assert filled.where("company IS NULL AND total IS NULL").count() == 500
+    assert "isnotnull(company" in filled._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_final_dedupe_takes_the_least_stage_of_equal_rows(spark):
+    from scrubline.plans.layoffs.pipeline import dedupe_final
 
-    hot = [("Acme", dt.date(2023, 1, 1), None)] * 30 + [("Borel", dt.date(2023, 1, 1), 5)]
-    df = spark.createDataFrame(hot, "company string, date date, total int")
-    assert choose_strategy(df, ["company", "date"], max_rows=100) == "window"
-    assert choose_strategy(df, ["company", "date"], max_rows=10) == "join"
-    # NULL keys never form a peer group, however many such rows there are
-    nulls = spark.createDataFrame([(None, dt.date(2023, 1, 1), None)] * 30, df.schema)
-    assert choose_strategy(nulls, ["company", "date"], max_rows=10) == "window"
+    data = [("ACME", "X", "Food", 5, None, dt.date(2023, 1, 1), "Series B", "US", 1), ("Acme", "X", "Food", 5, None, dt.date(2023, 1, 1), "Seed", "US", 1)]
+    names = "company string, location string, industry string, total_laid_off int, percentage_laid_off decimal(5,4)"
+    df = spark.createDataFrame(data, f"{names}, date date, stage string, country string, funds_raised_millions int")
+    assert [r["stage"] for r in dedupe_final(df).collect()] == ["Seed"]
 
 
-def test_pipeline_strategy_check_counts_overridden_dates(spark):
-    """An override that moves all of a company's rows to one date makes one big peer group."""
-    from scrubline.plans.layoffs.pipeline import choose_fill_strategies
+def test_a_group_has_one_label_in_all_years_and_pairs(spark):
+    from scrubline.plans.layoffs import reports
 
-    rows_ = [("Acme", dt.date(2023, 1, d), None) for d in range(1, 11)] + [("Borel", dt.date(2023, 1, 1), None)]
-    df = spark.createDataFrame(rows_, "company string, date date, stage string")
-    none = spark.createDataFrame([], "company string, column_name string, new_value string")
-    moved = spark.createDataFrame([("ACME", "date", "2023-02-01")], "company string, column_name string, new_value string")
-    assert choose_fill_strategies(df, none, max_rows=5) == ("join", "window")
-    assert choose_fill_strategies(df, moved, max_rows=5) == ("join", "join")
-    assert choose_fill_strategies(df, moved, max_rows=50) == ("window", "window")
+    data = [("Acme", "FOOD", "US", dt.date(2021, 1, 1), 1), ("ACME", "Food", "France", dt.date(2022, 1, 1), 2), ("ACME", "Food", "US", None, 4)]
+    df = spark.createDataFrame(data, "company string, industry string, country string, date date, total_laid_off int")
+    assert {r["company"] for r in reports.company_year_total(df).collect()} == {"ACME"}
+    assert {r["company"] for r in reports.top_companies_per_year(df).collect()} == {"ACME"}
+    assert rows(reports.total_by_country_industry(df)) == [("France", "FOOD", 2), ("US", "FOOD", 5)]
