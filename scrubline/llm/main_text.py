@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.word_hashes import slices
+from scrubline.session import cut_lineage
 
 # A subtree is template if it is on this many pages of a host and this share of
 # them.  The share also bounds how many templates a host can have.
@@ -195,10 +196,12 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
 
     counted = pages.select(_host().alias("host"), "html").where("host IS NOT NULL").mapInArrow(count, "host string, subtree long, pages long")
     counted = counted.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= min_pages)
+    counted = cut_lineage(counted)
     # The row without a subtree has the number of the host's pages.
     many = counted.where("subtree IS NULL").select("host", F.col("pages").alias("all_pages"))
     recurring = counted.where("subtree IS NOT NULL").join(many, "host").where(F.col("pages") >= min_share * F.col("all_pages"))
-    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    # Written, so that Spark knows the size and can split the pages of a large host in the join.
+    return cut_lineage(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")))
 
 
 def _host():
