@@ -30,10 +30,20 @@ WINDOW, SPACING = 2, 3
 LONG_LINE = 200
 
 
+def _hold(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is computed once for each row.
+
+    A plain column would be put into the lambdas that use it, and computed again
+    for every element; the optimizer doesn't move expressions past a generator.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _with_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_doc``, a key for each document, and ``_chunks``, its lines in groups."""
-    lines = docs.withColumn("_lines", F.split("text", "\n")).withColumn("_doc", F.xxhash64("doc_id", "text"))
-    hashed = lines.withColumn("_hashes", F.transform("_lines", lambda x: F.struct(F.xxhash64(x).alias("h"), (F.length(x) >= LONG_LINE).alias("long"))))
+    lines = _hold(docs.withColumn("_doc", F.xxhash64("doc_id", "text")), "_lines", F.split("text", "\n"))
+    hashes = F.transform("_lines", lambda x: F.struct(F.xxhash64(x).alias("h"), (F.length(x) >= LONG_LINE).alias("long")))
+    hashed = _hold(lines, "_hashes", hashes)
     at = lambda i: F.get("_hashes", i)
 
     def begins(i: Column) -> Column:
@@ -41,14 +51,14 @@ def _with_chunks(docs: DataFrame) -> DataFrame:
         return (i == 0) | at(i)["long"] | at(i - 1)["long"] | (F.pmod(recent, F.lit(SPACING)) == 0)
 
     starts = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), begins)
-    placed = hashed.withColumn("_starts", F.when(F.col("text").isNotNull(), starts))
+    placed = _hold(hashed, "_starts", F.when(F.col("text").isNotNull(), starts))
 
     def chunk(start: Column, k: Column) -> Column:
         end = F.coalesce(F.get("_starts", k + 1), F.size("_lines"))
         text = F.array_join(F.slice("_lines", start + 1, end - start), "\n")
         return F.struct(text.alias("text"), (end - start).alias("lines"), start.alias("at"))
 
-    return placed.withColumn("_chunks", F.transform("_starts", chunk)).drop("_lines", "_hashes", "_starts")
+    return _hold(placed, "_chunks", F.transform("_starts", chunk)).drop("_lines", "_hashes", "_starts")
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
