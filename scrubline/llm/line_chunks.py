@@ -39,9 +39,9 @@ def _hold(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _with_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_doc``, a key for each document, and ``_chunks``, its lines in groups."""
-    lines = _hold(docs.withColumn("_doc", F.xxhash64("doc_id", "text")), "_lines", F.split("text", "\n"))
+def _with_chunks(df: DataFrame, text: Column) -> DataFrame:
+    """``df`` with ``_chunks``, the lines of ``text`` in groups."""
+    lines = _hold(df, "_lines", F.split(text, "\n"))
     hashes = F.transform("_lines", lambda x: F.struct(F.xxhash64(x).alias("h"), (F.length(x) >= LONG_LINE).alias("long")))
     hashed = _hold(lines, "_hashes", hashes)
     at = lambda i: F.get("_hashes", i)
@@ -51,7 +51,7 @@ def _with_chunks(docs: DataFrame) -> DataFrame:
         return (i == 0) | at(i)["long"] | at(i - 1)["long"] | (F.pmod(recent, F.lit(SPACING)) == 0)
 
     starts = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), begins)
-    placed = _hold(hashed, "_starts", F.when(F.col("text").isNotNull(), starts))
+    placed = _hold(hashed, "_starts", F.when(F.col("_lines").isNotNull(), starts))
 
     def chunk(start: Column, k: Column) -> Column:
         end = F.coalesce(F.get("_starts", k + 1), F.size("_lines"))
@@ -61,29 +61,39 @@ def _with_chunks(docs: DataFrame) -> DataFrame:
     return _hold(placed, "_chunks", F.transform("_starts", chunk)).drop("_lines", "_hashes", "_starts")
 
 
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _join(df: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """A join whose other side grows with the corpus: both sides are shuffled and sorted at every size."""
+    return df.join(other.hint("merge"), on, how)
+
+
 def repeated_chunks(docs: DataFrame) -> DataFrame:
     """Later occurrences of repeated chunks: ``_doc`` and ``_at``, their first lines (array)."""
-    every = _with_chunks(docs.select("doc_id", "text")).select("doc_id", "_doc", F.explode("_chunks").alias("c"))
+    every = _with_chunks(docs.select("doc_id", "text", _key().alias("_doc")), F.col("text"))
+    every = every.select("doc_id", "_doc", F.explode("_chunks").alias("c"))
     every = every.where((F.col("c.lines") > 1) | (F.length("c.text") >= LONG_LINE))
     chunks = every.select("doc_id", "_doc", F.xxhash64("c.text").alias("hash"), F.col("c.at").alias("at"), F.col("c.text").alias("chunk"))
     often = cut_lineage(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
-    found = cut_lineage(chunks.join(often, "hash"))
+    found = cut_lineage(_join(chunks, often, ["hash"]))
     # Grouping and joining by the chunk itself compares the bytes.
     first = F.min(F.struct("doc_id", "_doc", "at")).alias("first")
     firsts = cut_lineage(found.groupBy("hash", "chunk").agg(first, F.count("*").alias("n")).where("n > 1").select("hash", "chunk", "first"))
-    later = found.join(firsts, ["hash", "chunk"]).where((F.col("_doc") != F.col("first._doc")) | (F.col("at") != F.col("first.at")))
+    later = _join(found, firsts, ["hash", "chunk"]).where((F.col("_doc") != F.col("first._doc")) | (F.col("at") != F.col("first.at")))
     return later.groupBy("_doc").agg(F.collect_set("at").alias("_at"))
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated chunks taken out of ``text``, and ``removed_lines``, how many lines went."""
     removed = cut_lineage(repeated_chunks(docs))
-    # The row travels as one column, so that no name in it can clash.
-    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "text")
-    joined = _with_chunks(rows).join(removed, "_doc", "left")
+    # The row travels once, as one column, so that no name in it can clash; it is cut into chunks where it arrives.
+    rows = docs.select(F.struct("*").alias("_row"), _key().alias("_doc"))
+    joined = _with_chunks(_join(rows, removed, ["_doc"], "left"), F.when(F.col("_at").isNotNull(), F.col("_row.text")))
     gone = lambda c: F.array_contains("_at", c["at"])
     stays = F.filter("_chunks", lambda c: ~gone(c))
-    text = F.when(F.col("_at").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stays, lambda c: c["text"]), "\n"))
+    text = F.when(F.col("_at").isNull(), F.col("_row.text")).otherwise(F.array_join(F.transform(stays, lambda c: c["text"]), "\n"))
     lines = F.aggregate(F.filter("_chunks", gone), F.lit(0), lambda n, c: n + c["lines"])
     done = joined.select("_row", text.alias("_text"), F.coalesce(lines, F.lit(0)).alias("_lines"))
     kept = [F.col("_text" if c == "text" else f"_row.`{c}`").alias(c) for c in docs.columns if c != "removed_lines"]
