@@ -5,13 +5,13 @@ window (``Window.orderBy`` with no partition, or a partition per gender) would
 move every row into one task.  These operators instead
 
 * pre-aggregate rows that share an order value (they share a running total),
-* cut the order range into buckets, run the window inside each bucket in
-  parallel, and add each bucket's offset, computed from the bucket totals;
+* cut the rows, sorted by the order, into buckets of about equal size, run the
+  window inside each bucket in parallel, and add each bucket's offset, computed
+  from the bucket totals;
 * or, for positions, sort once, persist the sorted rows so their partitions
   stay fixed, and add per-partition offsets.
 
-Every broadcast here is of bucket or partition totals, bounded by the bucket
-or partition count.
+The only forced broadcast is of partition totals, one row per partition.
 """
 
 from __future__ import annotations
@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from scrubline.functions.text import FOLDED
-from scrubline.operators.keys import key_expr, small_side
+from scrubline.operators.keys import key_expr
 from scrubline.session import cut_lineage
 
-DEFAULT_BUCKETS = 512
-
 
 def _null_safe_join_cond(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
     cond = None
@@ -71,25 +69,24 @@ def running_total(
     partition_by: Sequence[str] = (),
     out: str | Sequence[str] = "running_total",
     collation: str | None = FOLDED,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Running sum of ``value`` in ascending integral ``order`` within groups.
+    """Running sum of ``value`` in ascending ``order`` (NULL first) within groups.
 
     Rows with equal ``order`` share one total (the default RANGE frame); NULL
     values add nothing and the total is NULL while every value so far is NULL.
     ``value`` and ``out`` may be lists, to compute several running sums in one
-    pass.
+    pass.  ``buckets`` defaults to the session's number of shuffle partitions.
     """
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     pk = [f"_p{i}" for i in range(len(partition_by))]
     keyed = df.withColumns({f"_p{i}": key_expr(df, c, collation) for i, c in enumerate(partition_by)})
     per_key = keyed.groupBy(*pk, order).agg(*[F.sum(v).alias(f"_s{j}") for j, v in enumerate(values)])
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
-    if lo is None:
-        return df.withColumns({o: F.lit(None).cast("long") for o in outs})
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    per_key = per_key.withColumn("_b", F.floor((F.col(order) - F.lit(int(lo))) / F.lit(width)).cast("long"))
+    # Bucket bounds follow the data, so an outlying value does not crowd the rest into one
+    # bucket.  The bucket is noted before the rows are persisted, as files are read in any order.
+    ranged = per_key.repartitionByRange(*([buckets] if buckets else []), F.col(order))
+    per_key = cut_lineage(ranged.withColumn("_b", F.spark_partition_id()))
     inside = W.partitionBy(*pk, "_b").orderBy(order).rowsBetween(W.unboundedPreceding, W.currentRow)
     per_key = per_key.withColumns({f"_in{j}": F.sum(f"_s{j}").over(inside) for j in range(len(values))})
     totals = per_key.groupBy(*pk, "_b").agg(*[F.sum(f"_s{j}").alias(f"_bt{j}") for j in range(len(values))])
@@ -99,7 +96,6 @@ def running_total(
         *[F.col(c).alias(f"{c}_o") for c in [*pk, "_b"]],
         *[F.sum(f"_bt{j}").over(before).alias(f"_off{j}") for j in range(len(values))],
     )
-    offsets = small_side(offsets)
     ocond = per_key["_b"] == offsets["_b_o"]
     for k in pk:
         ocond = ocond & per_key[k].eqNullSafe(offsets[f"{k}_o"])
@@ -114,7 +110,7 @@ def running_total(
             .alias(f"_rt{j}")
         )
     result = per_key.select(*[F.col(k).alias(f"{k}_r") for k in pk], F.col(order).alias("_order_r"), *totals_cols)
-    cond = keyed[order] == result["_order_r"]
+    cond = keyed[order].eqNullSafe(result["_order_r"])
     for k in pk:
         cond = cond & keyed[k].eqNullSafe(result[f"{k}_r"])
     joined = keyed.join(result, cond, "left")

@@ -26,7 +26,6 @@ from scrubline.functions.text import (
     strip_trailing,
     trim_spaces,
 )
-from scrubline.operators.keys import DEFAULT_BROADCAST_ROWS, small_side
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -254,7 +253,6 @@ def apply_overrides(
     columns: Mapping[str, T.DataType],
     collation: str | None = FOLDED,
     only_if_null: bool = False,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     key_col: str | None = None,
     key_map: DataFrame | None = None,
 ) -> DataFrame:
@@ -263,8 +261,7 @@ def apply_overrides(
     Every row whose ``key`` equals an override's key (under ``collation``) gets
     that override's value in ``column_name``, replacing the old value unless
     ``only_if_null``.  Dates are read as ``yyyy-MM-dd``.  The corrections are
-    pivoted to one row per key and joined once, broadcast only after their row
-    count is checked.
+    pivoted to one row per key and joined once.
 
     When ``df`` carries a folded key column ``key_col`` built from ``key_map``
     (spelling to folded key, see :func:`scrubline.operators.keys.folded_key_map`),
@@ -283,10 +280,8 @@ def apply_overrides(
     if key_col is not None and key_map is not None:
         keyed = key_map.join(fixes, ci(key_map["_spelling"], collation) == fixes["_ok"])
         fixes = keyed.groupBy(key_map["_key"].alias("_ok")).agg(*[F.max(f"_fix_{c}").alias(f"_fix_{c}") for c in columns])
-        fixes = small_side(fixes, max_broadcast_rows)
         joined = df.join(fixes, df[key_col] == fixes["_ok"], "left")
     else:
-        fixes = small_side(fixes, max_broadcast_rows)
         joined = df.join(fixes, ci(df[key], collation) == fixes["_ok"], "left")
     out = {}
     for c in columns:

@@ -5,7 +5,6 @@
 * Row orders as sortable structs, so "the best row per group" is a ``min``
   aggregate.  Aggregates combine partially on the map side, so a group holding
   a large share of all rows never lands whole in one task, unlike a window.
-* Broadcasting a side only after checking its size.
 """
 
 from __future__ import annotations
@@ -20,9 +19,6 @@ from pyspark.sql import types as T
 
 from scrubline.functions.text import FOLDED, ci
 
-# Largest side, in rows, that is broadcast to every task without a shuffle.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def is_text(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.StringType)
@@ -116,16 +112,6 @@ def best_row_struct(df: DataFrame, orders: Sequence[Order]) -> Column:
     )
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The size is counted, not assumed; a larger side is left to a shuffle join
-    (where adaptive execution may still broadcast it from measured sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def collated_label_groups(
     df: DataFrame,
     by: Sequence[str],
@@ -158,7 +144,7 @@ def folded_key_map(df: DataFrame, col: str, collation: str | None = FOLDED) -> D
     under ``collation``.  Only distinct spellings are compared with the
     collation, so rows can then be grouped, sorted and joined on a plain
     string: binary hashing and comparison instead of collation per row.
-    The map is persisted once (it is read by a size check and a join).
+    The map is persisted, so joins choose their strategy from its measured size.
     """
     from scrubline.session import cut_lineage
 
@@ -173,7 +159,6 @@ def add_folded_key(
     col: str,
     out: str | None = None,
     collation: str | None = FOLDED,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     key_map: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` (default ``<col>__key``): a plain key equal for equal values of ``col``.
@@ -185,6 +170,5 @@ def add_folded_key(
     if collation is None:
         return df.withColumn(out, F.col(col))
     mapping = key_map if key_map is not None else folded_key_map(df, col, collation)
-    mapping = small_side(mapping, max_broadcast_rows)
     joined = df.join(mapping, df[col] == mapping["_spelling"], "left")
     return joined.select(*[df[c] for c in df.columns], mapping["_key"].alias(out))

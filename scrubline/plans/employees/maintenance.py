@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.operators.clean import delete_where
+from scrubline.plans.employees.queries import pay_with_demographics
 from scrubline.session import new_run_path
 from scrubline.sources.tables import read_table
 from scrubline.sources.versions import VersionedTable
+from scrubline.streaming.salary_inserts import publish_tables, run_insert_stream
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -77,3 +79,18 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, new_run_path(spark, "employee_demographics"))
     current = publish_updated(spark, table, dem, upd)
     return publish_purged(spark, table, current)
+
+
+def employee_refresh(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Load new pay rows and employees, apply corrections, purge retirees; return payroll with demographics.
+
+    Both tables get new versions below ``base``.  A run that stopped midway and is
+    started again with the same ``base`` reads no insert twice and publishes the
+    same rows.
+    """
+    base = base or new_run_path(spark, "employee_refresh")
+    dem = read_table(spark, data_dir, "employee_demographics")
+    run_insert_stream(spark, data_dir, dem, base, glob="salary_inserts.parquet")
+    salary, people = publish_tables(spark, read_table(spark, data_dir, "employee_salary"), dem, base)
+    updated = publish_updated(spark, people, people.read(), read_table(spark, data_dir, "demographic_updates"))
+    return pay_with_demographics(salary.read(), publish_purged(spark, people, updated))

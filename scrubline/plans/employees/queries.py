@@ -25,7 +25,7 @@ from scrubline.functions.text import (
 )
 from scrubline.operators.analytics import global_positions, group_value, running_total
 from scrubline.operators.dedupe import distinct_rows
-from scrubline.operators.keys import collated_label_groups, small_side
+from scrubline.operators.keys import collated_label_groups
 from scrubline.session import cut_lineage
 from scrubline.sources.tables import read_table
 
@@ -226,8 +226,11 @@ def employee_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_join_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pay row with its demographics (dem_ columns) or NULLs."""
-    dem = _dem(spark, data_dir)
-    sal = _sal(spark, data_dir)
+    return pay_with_demographics(_sal(spark, data_dir), _dem(spark, data_dir))
+
+
+def pay_with_demographics(sal: DataFrame, dem: DataFrame) -> DataFrame:
+    """Every row of ``sal`` (columns ``sal_``) beside its employee's row of ``dem`` (``dem_``), if any."""
     d = dem.select(*[F.col(c).alias(f"dem_{c}") for c in dem.columns])
     s = sal.select(*[F.col(c).alias(f"sal_{c}") for c in sal.columns])
     return d.join(s, d["dem_employee_id"] == s["sal_employee_id"], "right")
@@ -250,7 +253,7 @@ def employee_department_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demographics, pay row and department name for employees in all three tables."""
     dem = _dem(spark, data_dir)
     sal = _sal(spark, data_dir).select("employee_id", "occupation", "salary", "dept_id")
-    dept = small_side(_dept(spark, data_dir))
+    dept = _dept(spark, data_dir)
     return dem.join(sal, "employee_id").join(dept, F.col("dept_id") == F.col("department_id")).select(
         *dem.columns, "occupation", "salary", "dept_id", "department_name"
     )
@@ -275,7 +278,7 @@ def labelled_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def raise_and_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiered raise (none at exactly 50,000) and a Finance bonus, as exact decimals."""
     sal = _sal(spark, data_dir)
-    dept = small_side(_dept(spark, data_dir))
+    dept = _dept(spark, data_dir)
     joined = sal.join(dept, sal["dept_id"] == dept["department_id"], "left")
     pay = F.col("salary").cast("decimal(10,0)")
     new_salary = F.when(F.col("salary") < 50_000, pay * F.lit(Decimal("1.05"))).when(
@@ -418,12 +421,13 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trigger_propagate_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream new pay rows in; return the demographics rows added for new employees."""
+    """Append streamed pay rows and new employees to their tables; return the employees added."""
     from scrubline.session import new_run_path
-    from scrubline.streaming.salary_inserts import added_demographics, run_insert_stream
+    from scrubline.streaming.salary_inserts import added_demographics, publish_tables, run_insert_stream
 
     base = new_run_path(spark, "salary_inserts")
     run_insert_stream(spark, data_dir, _dem(spark, data_dir), base, glob="salary_inserts.parquet")
+    publish_tables(spark, _sal(spark, data_dir), _dem(spark, data_dir), base)
     return added_demographics(spark, base)
 
 

@@ -8,6 +8,7 @@ tables do so below the session's shared folder (see
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from scrubline.operators import profile as P
 from scrubline.operators.analytics import consecutive_ids
 from scrubline.operators.clean import shared_columns
 from scrubline.operators.keys import collated_label_groups
+from scrubline.plans.layoffs import analyses as A
 from scrubline.plans.layoffs import reports as R
 from scrubline.plans.layoffs.job import run_layoff_job
 from scrubline.plans.layoffs.pipeline import (
@@ -27,7 +29,7 @@ from scrubline.plans.layoffs.pipeline import (
     first_dedupe_removals,
     read_inputs,
 )
-from scrubline.session import new_run_path
+from scrubline.session import cut_lineage, new_run_path
 from scrubline.sources.tables import read_table
 from scrubline.sources.versions import VersionedTable
 
@@ -68,7 +70,10 @@ def feed_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_count_retype(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _step(spark, data_dir, "feed_count_retype")
+    """Feed B with integer counts; rows whose count is not a number are written aside."""
+    run = clean_steps(read_inputs(spark, data_dir), upto="feed_count_retype")
+    cut_lineage(run.count_errors)
+    return run.steps["feed_count_retype"]
 
 
 def feed_count_retype_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,8 @@ def feed_count_retype_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_align_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _step(spark, data_dir, "feed_align_schema")
+    """Write the staging table of feed B in feed A's columns; return it."""
+    return cut_lineage(_step(spark, data_dir, "feed_align_schema"))
 
 
 def feed_merge_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +102,10 @@ def merge_reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layoff_parse_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _step(spark, data_dir, "layoff_parse_values")
+    """Write the typed staging table, and aside the rows that could not be read; return the table."""
+    run = clean_steps(read_inputs(spark, data_dir), upto="layoff_parse_values")
+    cut_lineage(run.quarantine)
+    return run.steps["layoff_parse_values"]
 
 
 def layoff_dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +155,8 @@ def layoff_dedupe_final(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funds_fill_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _step(spark, data_dir, "funds_fill_final")
+    """Write the cleaned table after its last fill; return it."""
+    return cut_lineage(_step(spark, data_dir, "funds_fill_final"))
 
 
 def layoff_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,13 +316,21 @@ def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.drop("company_key", "company_bucket")
 
 
-def publish_validated_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the parsed table if it validates; return the current version."""
+def publish_validated_version(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Publish the parsed table below ``base`` if it validates; return the current version.
+
+    A rejected candidate leaves the version before it current, and its failed
+    checks are appended to ``<base>/failed_checks``.
+    """
     from scrubline.plans.layoffs.job import parsed_checks
 
     run = clean_steps(read_inputs(spark, data_dir), upto="layoff_parse_values")
-    table = VersionedTable(spark, new_run_path(spark, "parsed_versions"))
-    table.publish(run.steps["layoff_parse_values"], parsed_checks(run.steps["feed_merge_distinct"]))
+    base = base or new_run_path(spark, "parsed_versions")
+    table = VersionedTable(spark, base)
+    result = table.publish(run.steps["layoff_parse_values"], parsed_checks(run.steps["feed_merge_distinct"]))
+    if result.failed_checks:
+        failed = spark.createDataFrame([(c,) for c in result.failed_checks], "failed_check string")
+        failed.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(f"{base}/failed_checks")
     current = table.read()
     if current is None:
         return spark.createDataFrame([], run.steps["layoff_parse_values"].schema)
@@ -339,8 +357,6 @@ def feed_b_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_aligned_feed(spark, data_dir, "layoff_feed_b", base)
 
 
-
-
 def layoff_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged rows whose fraction or date text could not be read, with the raw texts."""
     return clean_steps(read_inputs(spark, data_dir), upto="layoff_parse_values").quarantine
@@ -353,3 +369,34 @@ def clustered_company_lookup(spark: SparkSession, data_dir: str, name: str = "Br
     path = new_run_path(spark, "clustered_layout")
     write_clustered(cleaned(spark, data_dir), path, "company", "date")
     return lookup_clustered(spark, path, "company", name)
+
+
+# -- analyses ------------------------------------------------------------------------
+
+
+def company_layoff_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's successive layoffs, with the days between them and people laid off so far."""
+    return A.company_rounds(cleaned(spark, data_dir))
+
+
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned table for tools that compare text exactly: one spelling per value."""
+    return cut_lineage(A.dashboard_rows(cut_lineage(cleaned(spark, data_dir))))
+
+
+def feed_event_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which events only one feed reports, and where the feeds' counts differ."""
+    inputs = read_inputs(spark, data_dir)
+    return A.compare_feeds(inputs.feed_a, clean_steps(inputs, upto="feed_align_schema").steps["feed_align_schema"])
+
+
+def fill_donor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many peers could supply each missing count or fraction, and what the fill takes."""
+    return A.donor_summary(_step(spark, data_dir, "location_country_fixes"))
+
+
+def report_layoffs_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People laid off per location, with and without the rules that recode locations."""
+    inputs = read_inputs(spark, data_dir)
+    other_rules = inputs.recode_rules.where(F.col("target_column") != "location")
+    return A.totals_by_location(clean_layoffs(inputs), clean_layoffs(replace(inputs, recode_rules=other_rules)))

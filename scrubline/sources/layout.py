@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.text import FOLDED, ci
-from scrubline.operators.keys import small_side
 
 DEFAULT_BUCKETS = 16
 # Each bucket is written by at most this many tasks (rows spread by date), so
@@ -26,14 +25,13 @@ def folded_key(df: DataFrame, col: str, out: str, collation: str | None = FOLDED
 
     Distinct spellings are few compared with rows; they are grouped under the
     collation and the resulting spelling-to-key map is joined back on the plain
-    value, broadcast when its checked size allows.
+    value.
     """
     spellings = df.select(col).where(F.col(col).isNotNull()).distinct()
     labels = spellings.groupBy(ci(col, collation).alias("_ck")).agg(F.min(col).alias(out))
     mapping = spellings.join(labels, ci(spellings[col], collation) == labels["_ck"]).select(
         spellings[col].alias("_spelling"), labels[out]
     )
-    mapping = small_side(mapping)
     joined = df.join(mapping, df[col] == mapping["_spelling"], "left")
     return joined.select(*[df[c] for c in df.columns], mapping[out])
 

@@ -6,7 +6,7 @@ known ids) and appends the flagged rows to a Parquet file sink.  The sink and
 the checkpoint make the load exactly-once: a stopped stream resumes after the
 last committed batch and never appends a file twice.
 
-The tables are views over the sink:
+The sink holds what the tables gain:
 
 * pay rows added: every streamed row;
 * demographics added: one row per new employee id, taken from its earliest
@@ -14,6 +14,10 @@ The tables are views over the sink:
   date NULL.  The earliest insert is chosen when reading, over all batches, so
   a late row that arrives in a later batch still wins if it is earlier;
 * ids already present: reported, not added.
+
+``publish_tables`` appends these rows: it publishes new versions of both tables,
+each the table before the load plus all that the sink holds.  A load that is
+stopped and started again therefore publishes every row once.
 """
 
 from __future__ import annotations
@@ -21,13 +25,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.operators.keys import small_side
 from scrubline.sources.tables import SALARY_INSERTS_SCHEMA, SALARY_SCHEMA
+from scrubline.sources.versions import VersionedTable
 
 
 def flag_known_ids(inserts: DataFrame, demographics: DataFrame) -> DataFrame:
     """Add ``already_present``: the insert's employee already has demographics."""
-    known = small_side(demographics.select("employee_id").distinct().withColumn("_known", F.lit(True)))
+    known = demographics.select("employee_id").distinct().withColumn("_known", F.lit(True))
     return inserts.join(known, "employee_id", "left").withColumn(
         "already_present", F.coalesce(F.col("_known"), F.lit(False))
     ).drop("_known")
@@ -87,3 +91,16 @@ def added_demographics(spark: SparkSession, base: str) -> DataFrame:
 def present_ids_report(spark: SparkSession, base: str) -> DataFrame:
     """Streamed rows whose employee id already had demographics."""
     return streamed_inserts(spark, base).where(F.col("already_present")).drop("already_present")
+
+
+def publish_tables(spark: SparkSession, salary: DataFrame, demographics: DataFrame, base: str) -> tuple[VersionedTable, VersionedTable]:
+    """Publish both tables with the streamed rows appended, and the report of ids already present.
+
+    ``salary`` and ``demographics`` are the tables as they were before the load
+    into ``base``.  Returns the salary and the demographics table.
+    """
+    pay, people = (VersionedTable(spark, f"{base}/{name}") for name in ("employee_salary", "employee_demographics"))
+    pay.publish(salary_table(spark, salary, base), note="inserts")
+    people.publish(demographics.unionByName(added_demographics(spark, base)), note="new employees")
+    VersionedTable(spark, f"{base}/present_ids").publish(present_ids_report(spark, base))
+    return pay, people
