@@ -118,3 +118,10 @@ def test_positions_follow_the_order_when_the_sort_writes_many_files(spark):
     finally:
         spark.conf.unset(key)
     assert all(r["position"] == r["id"] + 1 for r in got)
+
+
+def test_running_total_with_an_outlying_key(spark):
+    # Made-up ids: one is far beyond the rest, and one is missing.
+    data = [(i, 1) for i in range(200)] + [(10**15, 1), (None, 1)]
+    got = running_total(spark.createDataFrame(data, "id long, n int").repartition(8), "n", "id", out="rt")
+    assert {r["id"]: r["rt"] for r in got.collect()} == {None: 1, 10**15: 202} | {i: i + 2 for i in range(200)}
