@@ -26,6 +26,7 @@ from scrubline.functions.text import (
     strip_trailing,
     trim_spaces,
 )
+from scrubline.session import cut_lineage
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -261,7 +262,8 @@ def apply_overrides(
     Every row whose ``key`` equals an override's key (under ``collation``) gets
     that override's value in ``column_name``, replacing the old value unless
     ``only_if_null``.  Dates are read as ``yyyy-MM-dd``.  The corrections are
-    pivoted to one row per key and joined once.
+    pivoted to one row per key and written, so that Spark joins them by their
+    measured size.
 
     When ``df`` carries a folded key column ``key_col`` built from ``key_map``
     (spelling to folded key, see :func:`scrubline.operators.keys.folded_key_map`),
@@ -280,8 +282,10 @@ def apply_overrides(
     if key_col is not None and key_map is not None:
         keyed = key_map.join(fixes, ci(key_map["_spelling"], collation) == fixes["_ok"])
         fixes = keyed.groupBy(key_map["_key"].alias("_ok")).agg(*[F.max(f"_fix_{c}").alias(f"_fix_{c}") for c in columns])
+        fixes = cut_lineage(fixes)
         joined = df.join(fixes, df[key_col] == fixes["_ok"], "left")
     else:
+        fixes = cut_lineage(fixes)
         joined = df.join(fixes, ci(df[key], collation) == fixes["_ok"], "left")
     out = {}
     for c in columns:
