@@ -16,7 +16,7 @@ The only forced broadcast is of partition totals, one row per partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,31 +35,21 @@ def _null_safe_join_cond(left: DataFrame, right: DataFrame, names: Sequence[str]
     return cond
 
 
-def group_value(
-    df: DataFrame,
-    by: Sequence[str],
-    agg: Column,
-    out: str,
-    collation: str | None = FOLDED,
+def group_values(
+    df: DataFrame, by: Sequence[str], aggs: Mapping[str, Column], collation: str | None = FOLDED
 ) -> DataFrame:
-    """Attach a group aggregate to every row (a window without the window).
+    """Attach group aggregates to every row (a window without the window).
 
     Groups compare text under ``collation`` with NULL a group of its own.  The
-    aggregate combines on the map side and the per-group table (one row per
-    group) is joined back, so a group holding most rows is never one task.
+    aggregates combine on the map side and the per-group table (one row per
+    group) is joined back, so a group holding most rows is never one task.  An
+    aggregate named like a column of ``df`` replaces it.
     """
     keyed = df.withColumns({f"_gk{i}": key_expr(df, c, collation) for i, c in enumerate(by)})
     names = [f"_gk{i}" for i in range(len(by))]
-    groups = keyed.groupBy(*names).agg(agg.alias(out))
+    groups = keyed.groupBy(*names).agg(*[agg.alias(out) for out, agg in aggs.items()])
     joined = keyed.join(groups, _null_safe_join_cond(keyed, groups, names), "left")
-    return joined.select(*[keyed[c] for c in df.columns], groups[out])
-
-
-def group_label(df: DataFrame, col: str, collation: str | None = FOLDED, out: str | None = None) -> DataFrame:
-    """Replace ``col`` by its group label: the least binary spelling among equal values."""
-    out = out or col
-    labelled = group_value(df, [col], F.min(col), "_label", collation)
-    return labelled.withColumn(out, F.col("_label")).drop("_label")
+    return joined.select(*[keyed[c] for c in df.columns if c not in aggs], *[groups[out] for out in aggs])
 
 
 def running_total(

@@ -7,7 +7,6 @@ the collation passed in (case- and accent-insensitive by default).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +18,6 @@ from scrubline.functions.text import (
     FOLDED,
     blank_to_null,
     ci,
-    ci_endswith,
-    ci_equals,
-    ci_startswith,
     replace_literal,
     strip_trailing,
     trim_spaces,
@@ -47,14 +43,6 @@ def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     return df.where(~F.coalesce(cond, F.lit(False)))
 
 
-def add_drop_columns(df: DataFrame, add: Mapping[str, T.DataType] | None = None, drop: Sequence[str] = ()) -> DataFrame:
-    """Add all-NULL columns of the given types and drop named columns."""
-    out = df.drop(*drop)
-    if add:
-        out = out.withColumns({c: F.lit(None).cast(t) for c, t in add.items()})
-    return out
-
-
 def blank_columns_to_null(df: DataFrame, cols: Sequence[str], trim: bool = False) -> DataFrame:
     """Empty text becomes NULL in ``cols``; other text is untouched unless ``trim``."""
     return df.withColumns({c: blank_to_null(c, trim) for c in cols})
@@ -173,73 +161,36 @@ def parse_typed_values(
 # ---------------------------------------------------------------------------
 
 
-@dataclass(frozen=True)
-class RecodeRule:
-    """Set ``target`` to ``new_value`` when ``match_column`` matches ``match_value``.
-
-    ``match_kind`` is ``prefix``, ``suffix`` or ``equals``; matching ignores case
-    and accents.
-    """
+def recode_by_rules(df: DataFrame, col: str, rules: DataFrame, collation: str | None = FOLDED) -> DataFrame:
+    """Apply a table of ordered rules to ``col``: the first rule that matches sets the value.
 
-    rule_id: int
-    priority: int
-    target: str
-    match_column: str
-    match_kind: str
-    match_value: str
-    new_value: str
-
-    def condition(self, collation: str | None = FOLDED) -> Column:
-        if self.match_kind == "prefix":
-            return ci_startswith(self.match_column, self.match_value, collation)
-        if self.match_kind == "suffix":
-            return ci_endswith(self.match_column, self.match_value, collation)
-        if self.match_kind == "equals":
-            return ci_equals(self.match_column, self.match_value, collation)
-        raise ValueError(f"unknown match_kind {self.match_kind!r} in rule {self.rule_id}")
-
-
-# Rules are configuration compiled into one expression; a rule table larger
-# than this is refused rather than shipped inside every task's plan.
-MAX_RULES = 10_000
-
-
-def load_rules(rules_df: DataFrame, target: str | None = None, match_column: str | None = None, kind: str | None = None) -> list[RecodeRule]:
-    """Read recode rules in application order (priority, then rule_id)."""
-    q = rules_df
-    if target is not None:
-        q = q.where(F.col("target_column") == target)
-    if match_column is not None:
-        q = q.where(F.col("match_column") == match_column)
-    if kind is not None:
-        q = q.where(F.col("match_kind") == kind)
-    rows = q.orderBy("priority", "rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} recode rules; split the rule table")
-    return [
-        RecodeRule(r["rule_id"], r["priority"], r["target_column"], r["match_column"], r["match_kind"], r["match_value"], r["new_value"])
-        for r in rows
-    ]
-
-
-def recode_by_rules(df: DataFrame, col: str, rules: Sequence[RecodeRule], collation: str | None = FOLDED) -> DataFrame:
-    """Apply ordered rules to ``col``: the first rule that matches sets the value.
-
-    Rules may test other columns.  Unmatched rows keep their value.
+    A rule matches when the text column named ``match_column`` begins with, ends
+    with or equals ``match_value`` (``match_kind`` ``prefix``, ``suffix`` or
+    ``equals``), ignoring case and accents; ``col`` then becomes ``new_value``.
+    Rules apply by ``priority``, then ``rule_id``.  Unmatched rows keep their
+    value, and a rule of another kind or about a column that ``df`` lacks never
+    matches.  Spark reads the rules as one sorted array within the query.
     """
-    if not rules:
-        return df
-    expr = None
-    for rule in rules:
-        cond = F.coalesce(rule.condition(collation), F.lit(False))
-        expr = F.when(cond, F.lit(rule.new_value)) if expr is None else expr.when(cond, F.lit(rule.new_value))
-    return df.withColumn(col, expr.otherwise(F.col(col)))
-
-
-def canonicalize_prefix(df: DataFrame, col: str, mapping: Mapping[str, str], collation: str | None = FOLDED) -> DataFrame:
-    """Values starting with a prefix (ignoring case and accents) become its label."""
-    rules = [RecodeRule(i, i, col, col, "prefix", p, v) for i, (p, v) in enumerate(mapping.items())]
-    return recode_by_rules(df, col, rules, collation)
+    fields = ["priority", "rule_id", "match_column", "match_kind", "match_value", "new_value"]
+    in_order = rules.agg(F.sort_array(F.collect_list(F.struct(*fields)))).scalar()
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+    def matches(rule: Column) -> Column:
+        wanted = ci(rule["match_value"], collation)
+        found = F.lit(False)
+        for c in texts:
+            value = ci(c, collation)
+            hit = (
+                F.when(rule["match_kind"] == "prefix", value.startswith(wanted))
+                .when(rule["match_kind"] == "suffix", value.endswith(wanted))
+                .when(rule["match_kind"] == "equals", value == wanted)
+            )
+            found = F.when(rule["match_column"] == c, hit).otherwise(found)
+        return F.coalesce(found, F.lit(False))
+
+    ruled = df.withColumn("_rules", in_order).withColumn("_rule", F.get(F.filter("_rules", matches), F.lit(0)))
+    value = F.when(F.col("_rule").isNull(), F.col(col)).otherwise(F.col("_rule.new_value"))
+    return ruled.withColumn(col, value).drop("_rule", "_rules")
 
 
 # ---------------------------------------------------------------------------

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.operators.profile import aggregates_as_rows
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -26,32 +29,23 @@ class Rule:
 
 def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: table_name, rule, column_name and violations (zeros kept)."""
+    def described(r: Rule, violations: Column) -> dict[str, Column]:
+        names = {"table_name": F.lit(r.table), "rule": F.lit(r.rule), "column_name": F.lit(r.column)}
+        return names | {"violations": F.coalesce(violations, F.lit(0)).cast("long")}
+
     parts = []
-    for r in rules:
-        df = tables[r.table]
-        if r.rule == "not_null":
-            n = df.agg(F.count_if(F.col(r.column).isNull()).alias("v"))
-        elif r.rule == "max_length":
-            n = df.agg(F.count_if(F.char_length(r.column) > F.lit(r.limit)).alias("v"))
-        elif r.rule == "unique":
-            n = (
-                df.where(F.col(r.column).isNotNull())
-                .groupBy(r.column)
-                .agg(F.count(F.lit(1)).alias("_c"))
-                .where(F.col("_c") > 1)
-                .agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("v"))
-            )
-        else:
-            raise ValueError(f"unknown rule {r.rule!r}")
-        parts.append(
-            n.select(
-                F.lit(r.table).alias("table_name"),
-                F.lit(r.rule).alias("rule"),
-                F.lit(r.column).alias("column_name"),
-                F.col("v").cast("long").alias("violations"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for table, df in tables.items():
+        in_one_scan = []
+        for r in (r for r in rules if r.table == table):
+            if r.rule == "not_null":
+                in_one_scan.append(described(r, F.count_if(F.col(r.column).isNull())))
+            elif r.rule == "max_length":
+                in_one_scan.append(described(r, F.count_if(F.char_length(r.column) > F.lit(r.limit))))
+            elif r.rule == "unique":
+                copies = df.where(F.col(r.column).isNotNull()).groupBy(r.column).agg(F.count(F.lit(1)).alias("_n"))
+                parts.append(aggregates_as_rows(copies.where(F.col("_n") > 1), [described(r, F.sum("_n"))]))
+            else:
+                raise ValueError(f"unknown rule {r.rule!r}")
+        if in_one_scan:
+            parts.append(aggregates_as_rows(df, in_one_scan))
+    return reduce(DataFrame.unionByName, parts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.numbers import exact_mean
@@ -23,7 +23,7 @@ from scrubline.functions.text import (
     ci_locate,
     replace_literal,
 )
-from scrubline.operators.analytics import global_positions, group_value, running_total
+from scrubline.operators.analytics import global_positions, group_values, running_total
 from scrubline.operators.dedupe import distinct_rows
 from scrubline.operators.keys import collated_label_groups
 from scrubline.session import cut_lineage
@@ -311,34 +311,35 @@ def cte_joined_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- per-gender values on every row --------------------------------------------------------
 
 
-def _with_gender_label(df: DataFrame) -> DataFrame:
-    return group_value(df, ["gender"], F.min("gender"), "_gender_label").withColumn(
-        "gender", F.col("_gender_label")
-    ).drop("_gender_label")
+def _pay_by_gender(spark: SparkSession, data_dir: str, **values: Column) -> DataFrame:
+    """Joined pay rows, each with its gender's label and further values of the gender.
+
+    The join is written once, as the rows and their groups both read it.
+    """
+    pay = cut_lineage(joined_pay(spark, data_dir))
+    return group_values(pay, ["gender"], {"gender": F.min("gender"), **values})
 
 
 def window_gender_avg_salary(spark: SparkSession, data_dir: str) -> DataFrame:
-    j = _with_gender_label(joined_pay(spark, data_dir))
-    j = group_value(j, ["gender"], exact_mean("salary"), "avg_gender_salary")
+    j = _pay_by_gender(spark, data_dir, avg_gender_salary=exact_mean("salary"))
     return j.select("first_name", "last_name", "gender", "salary", "avg_gender_salary")
 
 
 def window_gender_salary_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    j = _with_gender_label(joined_pay(spark, data_dir))
-    j = group_value(j, ["gender"], F.sum("salary"), "sum_gender_salary")
+    j = _pay_by_gender(spark, data_dir, sum_gender_salary=F.sum("salary"))
     return j.select("first_name", "last_name", "gender", "salary", "sum_gender_salary")
 
 
 def running_salary_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running salary total per gender group in employee id order."""
-    j = _with_gender_label(joined_pay(spark, data_dir))
+    j = _pay_by_gender(spark, data_dir)
     j = running_total(j, "salary", "employee_id", ["gender"], "rolling_total")
     return j.select("employee_id", "first_name", "last_name", "gender", "salary", "rolling_total")
 
 
 def global_running_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running salary total over all joined rows in employee id order."""
-    j = _with_gender_label(joined_pay(spark, data_dir))
+    j = _pay_by_gender(spark, data_dir)
     j = running_total(j, "salary", "employee_id", [], "rolling_total")
     return j.select("employee_id", "first_name", "last_name", "gender", "salary", "rolling_total")
 
@@ -347,7 +348,7 @@ def salary_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row number, rank and dense rank of salary within each gender group."""
     from scrubline.operators.ranking import ranks_within
 
-    j = _with_gender_label(joined_pay(spark, data_dir))
+    j = _pay_by_gender(spark, data_dir)
     return ranks_within(j, ["gender"], "salary", "employee_id").select(
         "employee_id", "first_name", "last_name", "gender", "salary", "row_num", "rank_num", "dense_rank_num"
     )
@@ -419,7 +420,6 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(tables, rules)
 
 
-
 def trigger_propagate_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append streamed pay rows and new employees to their tables; return the employees added."""
     from scrubline.session import new_run_path

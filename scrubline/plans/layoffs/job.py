@@ -30,7 +30,7 @@ from scrubline.plans.layoffs.pipeline import (
     LayoffInputs,
     clean_steps,
 )
-from scrubline.sources.tables import CLEAN_LAYOFF_SCHEMA
+from scrubline.sources.tables import CLEAN_LAYOFF_SCHEMA, FEED_B_SCHEMA, csv_ingest
 from scrubline.sources.versions import VersionedTable
 
 
@@ -54,6 +54,16 @@ def stage_copies(spark: SparkSession, inputs: LayoffInputs, base: str) -> dict[s
     return copies
 
 
+def load_csv_feed(spark: SparkSession, csv_path: str, base: str) -> DataFrame:
+    """Load the newer feed's CSV files into the raw table at ``base``; return its current rows.
+
+    A rerun replaces the table; a failed one leaves it as it was.
+    """
+    table = VersionedTable(spark, base)
+    table.publish(csv_ingest(spark, csv_path, FEED_B_SCHEMA), note="csv")
+    return table.read()
+
+
 def parsed_checks(input_rows: DataFrame, fraction_limit: bool = True):
     """Checks a parsed staging candidate must pass before it is published.
 

@@ -124,7 +124,7 @@ def first_dedupe_removals(df: DataFrame, collation: str | None = FOLDED) -> Data
 
 def standardize_text(df: DataFrame, recode_rules: DataFrame, collation: str | None = FOLDED) -> DataFrame:
     """Trim company; canonicalise industry by prefix rules; blank industry and stage to NULL."""
-    rules = clean.load_rules(recode_rules, target="industry", match_column="industry", kind="prefix")
+    rules = recode_rules.where("target_column = 'industry' AND match_column = 'industry' AND match_kind = 'prefix'")
     out = clean.trim_columns(df, ["company"])
     out = clean.recode_by_rules(out, "industry", rules, collation)
     return clean.blank_columns_to_null(out, ["industry", "stage"])
@@ -148,7 +148,7 @@ def fix_location_country(
     company_map: DataFrame | None = None,
 ) -> DataFrame:
     """Recode locations by rules, strip dots after United States, apply overrides."""
-    rules = clean.load_rules(recode_rules, target="location")
+    rules = recode_rules.where("target_column = 'location'")
     out = clean.recode_by_rules(df, "location", rules, collation)
     out = clean.strip_trailing_where(out, "country", ".", ci_startswith("country", US_PREFIX, collation))
     key_col = COMPANY_KEY if company_map is not None else None
@@ -235,6 +235,7 @@ def clean_steps(
     collation: str | None = FOLDED,
     checkpoint: Checkpoint = checkpoint_at_cut_points,
     fold_keys: bool = False,
+    after: tuple[str, DataFrame] | None = None,
 ) -> CleanRun:
     """Run the cleaning steps in order up to and including ``upto``.
 
@@ -242,10 +243,14 @@ def clean_steps(
     (cutting the lineage) and return the persisted copy.  With ``fold_keys`` the
     later steps group, sort and join on plain folded keys built from the
     distinct spellings (fewer collation comparisons, a few more jobs: worth it
-    when rows far outnumber distinct names).
+    when rows far outnumber distinct names).  ``after`` continues from a step's
+    name and output instead of starting at the raw feeds; it does not combine
+    with ``fold_keys``.
     """
     if upto not in STEPS:
         raise ValueError(f"unknown step {upto!r}")
+    if after and fold_keys:
+        raise ValueError("folded keys are built from the first step on")
     steps: dict[str, DataFrame] = {}
     last = STEPS.index(upto)
 
@@ -300,9 +305,10 @@ def clean_steps(
         ("layoff_dedupe_final", lambda d: dedupe_final(d, key_collation, final_keys)),
         ("funds_fill_final", lambda d: fill_funds(d, key_collation, peer_keys)),
     ]
-    for i, (name, step) in enumerate(plan, start=1):
-        if i > last:
-            break
+    first = 1
+    if after:
+        first, df = STEPS.index(after[0]) + 1, after[1]
+    for name, step in plan[first - 1 : last]:
         if name == "layoff_parse_values":
             parsed, quarantine = parse_values(df)
             df = record(name, parsed)

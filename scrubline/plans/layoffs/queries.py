@@ -312,8 +312,7 @@ def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     from scrubline.sources.layout import write_clustered
 
     path = new_run_path(spark, "clustered_layout")
-    table = write_clustered(cleaned(spark, data_dir), path, "company", "date")
-    return table.drop("company_key", "company_bucket")
+    return write_clustered(cut_lineage(cleaned(spark, data_dir)), path, "company", "date").drop("company_key")
 
 
 def publish_validated_version(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -367,7 +366,7 @@ def clustered_company_lookup(spark: SparkSession, data_dir: str, name: str = "Br
     from scrubline.sources.layout import lookup_clustered, write_clustered
 
     path = new_run_path(spark, "clustered_layout")
-    write_clustered(cleaned(spark, data_dir), path, "company", "date")
+    write_clustered(cut_lineage(cleaned(spark, data_dir)), path, "company", "date")
     return lookup_clustered(spark, path, "company", name)
 
 
@@ -398,5 +397,9 @@ def fill_donor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_layoffs_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """People laid off per location, with and without the rules that recode locations."""
     inputs = read_inputs(spark, data_dir)
-    other_rules = inputs.recode_rules.where(F.col("target_column") != "location")
-    return A.totals_by_location(clean_layoffs(inputs), clean_layoffs(replace(inputs, recode_rules=other_rules)))
+    # Both versions are the same up to the step that recodes locations.
+    last_common = "industry_fill_by_company"
+    common = cut_lineage(clean_steps(inputs, upto=last_common).steps[last_common])
+    without_rules = replace(inputs, recode_rules=inputs.recode_rules.where(F.col("target_column") != "location"))
+    recoded, plain = (clean_steps(i, after=(last_common, common)).final for i in (inputs, without_rules))
+    return A.totals_by_location(recoded, plain)

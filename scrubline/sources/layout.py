@@ -2,9 +2,10 @@
 
 The entity key is stored folded: every spelling that is equal ignoring case and
 accents gets the same ``<key>_key``, the least spelling of its class.  Rows are
-split into hash buckets of that key (one folder per bucket, so a lookup reads
-one folder) and sorted by key and date inside every file (so Parquet row-group
-statistics skip most of a folder).
+partitioned by ranges of that key and the date and sorted by both, so the
+statistics of files and row groups lead a lookup to the few that hold its rows.
+A very large entity is split by date.  The map from spellings to keys is stored
+beside the rows.
 """
 
 from __future__ import annotations
@@ -12,79 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions.text import FOLDED, ci
+from scrubline.functions.text import FOLDED, ci_equals
+from scrubline.operators.keys import add_folded_key, folded_key_map
 
-DEFAULT_BUCKETS = 16
-# Each bucket is written by at most this many tasks (rows spread by date), so
-# one very large entity does not make one huge file.
-SPREAD = 4
 
-
-def folded_key(df: DataFrame, col: str, out: str, collation: str | None = FOLDED) -> DataFrame:
-    """Add ``out``: the least binary spelling among values of ``col`` equal to this one.
-
-    Distinct spellings are few compared with rows; they are grouped under the
-    collation and the resulting spelling-to-key map is joined back on the plain
-    value.
-    """
-    spellings = df.select(col).where(F.col(col).isNotNull()).distinct()
-    labels = spellings.groupBy(ci(col, collation).alias("_ck")).agg(F.min(col).alias(out))
-    mapping = spellings.join(labels, ci(spellings[col], collation) == labels["_ck"]).select(
-        spellings[col].alias("_spelling"), labels[out]
-    )
-    joined = df.join(mapping, df[col] == mapping["_spelling"], "left")
-    return joined.select(*[df[c] for c in df.columns], mapping[out])
-
-
-def write_clustered(
-    df: DataFrame,
-    path: str,
-    key: str,
-    date_col: str,
-    buckets: int = DEFAULT_BUCKETS,
-    collation: str | None = FOLDED,
-    spread: int = SPREAD,
-) -> DataFrame:
+def write_clustered(df: DataFrame, path: str, key: str, date_col: str, collation: str | None = FOLDED) -> DataFrame:
     """Write ``df`` clustered by folded ``key`` and ``date_col``; return it read back.
 
-    Adds ``<key>_key`` (folded key) and ``<key>_bucket`` (folder).  Each task
-    writes one bucket folder; a bucket's rows are spread over ``spread`` tasks
-    by date, so a bucket holds at most ``spread`` files and a very large entity
-    is still written in parallel.
+    Adds ``<key>_key`` (the folded key, NULL for a NULL ``key``).  ``df`` is read
+    three times: for its spellings, for the ranges and for the rows.
     """
-    kcol, bcol = f"{key}_key", f"{key}_bucket"
-    keyed = folded_key(df, key, kcol, collation)
-    keyed = keyed.withColumn(bcol, F.pmod(F.xxhash64(F.col(kcol)), F.lit(buckets)).cast("int"))
-    part = F.pmod(F.xxhash64(F.col(date_col)), F.lit(spread))
-    (
-        keyed.repartition(buckets * spread, F.col(bcol), part)
-        .sortWithinPartitions(kcol, date_col)
-        .write.mode("errorifexists")
-        .partitionBy(bcol)
-        .parquet(path)
-    )
-    return df.sparkSession.read.parquet(path)
+    kcol = f"{key}_key"
+    folded_key_map(df, key, collation).write.mode("errorifexists").parquet(f"{path}/keys")
+    keys = df.sparkSession.read.parquet(f"{path}/keys")
+    keyed = add_folded_key(df, key, kcol, collation, key_map=keys)
+    ranged = keyed.repartitionByRange(kcol, date_col).sortWithinPartitions(kcol, date_col)
+    ranged.write.mode("errorifexists").parquet(f"{path}/rows")
+    return df.sparkSession.read.parquet(f"{path}/rows")
 
 
-def lookup_clustered(
-    spark: SparkSession,
-    path: str,
-    key: str,
-    value: str,
-    buckets: int = DEFAULT_BUCKETS,
-    collation: str | None = FOLDED,
-) -> DataFrame:
+def lookup_clustered(spark: SparkSession, path: str, key: str, value: str, collation: str | None = FOLDED) -> DataFrame:
     """Rows of a clustered table whose ``key`` equals ``value`` ignoring case and accents.
 
-    The folded keys equal to ``value`` are found from the key column alone; the
-    row scan then reads only their bucket folders and row groups.
+    The map of spellings gives the one folded key; the scan of the rows is then
+    filtered by it.
     """
-    kcol, bcol = f"{key}_key", f"{key}_bucket"
-    table = spark.read.parquet(path)
-    keys = [r[0] for r in table.select(kcol).distinct().where(ci(kcol, collation) == ci(F.lit(value), collation)).collect()]
-    if not keys:
-        return table.limit(0).drop(kcol, bcol)
-    bucket_ids = [r[0] for r in spark.createDataFrame([(k,) for k in keys], f"{kcol} string").select(
-        F.pmod(F.xxhash64(F.col(kcol)), F.lit(buckets)).cast("int")
-    ).collect()]
-    return table.where(F.col(bcol).isin(bucket_ids) & F.col(kcol).isin(keys)).drop(kcol, bcol)
+    spellings = spark.read.parquet(f"{path}/keys").where(ci_equals("_spelling", value, collation))
+    folded = spellings.agg(F.min("_key")).first()[0]
+    kcol = f"{key}_key"
+    return spark.read.parquet(f"{path}/rows").where(F.col(kcol) == F.lit(folded)).drop(kcol)

@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# How CSV feeds write times.
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Stands for a missing field while CSV is read: Unicode reserves it, so no text holds it.
+_NO_TEXT = "\uffff"
+
 S = T.StringType()
 I = T.IntegerType()
 L = T.LongType()
@@ -148,16 +153,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
     return reader.parquet(table_path(data_dir, name))
 
 
-def csv_ingest(spark: SparkSession, path: str, schema: T.StructType, null_token: str = "NULL") -> DataFrame:
-    """Load a raw CSV feed with a header and an all-declared schema.
+def csv_ingest(spark: SparkSession, path: str, schema: T.StructType, null_token: str | None = None) -> DataFrame:
+    """Read a raw CSV feed whose header names the columns of ``schema``.
 
-    Only the text ``null_token`` and unquoted empty fields become NULL; a quoted
-    empty field stays an empty string, so blanks and NULLs remain distinct.
+    An unquoted empty field is NULL and a quoted one is empty text; the text
+    ``null_token``, if given, is NULL as well.  Everything else comes back
+    character for character, line breaks inside quotes included; a quotation
+    mark inside a field is doubled.  As fields may hold line breaks, each file is
+    read by one task: deliver a large feed as many files.  A file with another
+    header or a row that does not fit fails the read.
     """
     return (
         spark.read.option("header", True)
-        .option("nullValue", null_token)
+        .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("nullValue", _NO_TEXT if null_token is None else null_token)
         .option("emptyValue", "")
+        .option("timestampNTZFormat", CSV_TIMESTAMP)
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)

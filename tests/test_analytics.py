@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from scrubline.operators.analytics import consecutive_ids, global_positions, group_value, running_total
+from scrubline.operators.analytics import consecutive_ids, global_positions, group_values, running_total
 from scrubline.operators.ranking import ranks_within
 from tests.conftest import rows
 
@@ -85,7 +85,7 @@ def test_ranks_match_window_functions(spark, skewed):
 
 def test_group_value_keeps_null_group(spark, skewed):
     df, data = skewed
-    got = group_value(df, ["gender"], F.count(F.lit(1)), "n")
+    got = group_values(df, ["gender"], {"n": F.count(F.lit(1))})
     sizes = defaultdict(int)
     for _, g, _ in data:
         sizes[_fold(g)] += 1

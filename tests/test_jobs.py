@@ -7,17 +7,19 @@ import os
 
 from pyspark.sql import functions as F
 
-from scrubline.plans.compare import normalise_rows
 from scrubline.plans.employees import maintenance as M
+from scrubline.plans.layoffs import queries as L
 from scrubline.plans.layoffs.incremental import refresh_final_table
 from scrubline.plans.layoffs.job import run_layoff_job
 from scrubline.plans.layoffs.pipeline import FEED_COLUMNS, clean_layoffs, read_inputs
 from scrubline.sources.layout import lookup_clustered, write_clustered
-from scrubline.sources.tables import read_table
+from scrubline.sources.tables import DECLARED, read_table
 from scrubline.sources.versions import VersionedTable
 from scrubline.streaming import salary_inserts as S
 from scrubline.streaming.feed_load import run_feed_load
+from tests.compare import normalise_rows
 from tests.conftest import rows
+from tests.test_plans import plan_text
 
 
 def _multiset(df):
@@ -37,6 +39,34 @@ def test_failed_publish_keeps_previous_version(spark, scratch):
     assert rows(table.read()) == [(3,)]
 
 
+def test_rejected_feed_leaves_the_version_before_it(spark, scratch):
+    """Feeds made up for the test; the second one reports more than the whole staff laid off."""
+    base = os.path.join(scratch, "parsed")
+
+    def folder(name, fraction):
+        path = os.path.join(scratch, name)
+        feed = [("Acme", "Lyon", "Food", 5, fraction, "1/2/2023", "Seed", "France", 7)]
+        tables = {"layoff_feed_a": feed, "layoff_feed_b": [], "recode_rules": [], "entity_overrides": []}
+        for table, data in tables.items():
+            spark.createDataFrame(data, DECLARED[table]).write.parquet(os.path.join(path, f"{table}.parquet"))
+        return path
+
+    L.publish_validated_version(spark, folder("good", "0.5"), base)
+    current = L.publish_validated_version(spark, folder("bad", "1.5"), base)
+    assert [str(r["percentage_laid_off"]) for r in current.collect()] == ["0.5000"]
+    assert spark.read.parquet(f"{base}/failed_checks").count() == 1
+
+
+def test_lookup_reads_the_rows_by_key(spark, scratch):
+    places = spark.createDataFrame([("Łódź", 1), ("LODZ", 2), ("Łodz", 3), ("Lyon", 4), (None, 5)], "city string, day int")
+    path = os.path.join(scratch, "places")
+    assert write_clustered(places, path, "city", "day").count() == 5
+    found = lookup_clustered(spark, path, "city", "lyon")
+    assert rows(found) == [("Lyon", 4)]
+    assert "EqualTo(city_key,Lyon)" in plan_text(found)
+    assert rows(lookup_clustered(spark, path, "city", "Nice")) == []
+
+
 def test_layoff_job_rerun_replaces_and_keeps_raw(spark, small_dir, scratch):
     inputs = read_inputs(spark, small_dir)
     base = os.path.join(scratch, "layoffs")
@@ -127,10 +157,10 @@ def test_refresh_equals_full_rebuild(spark, small_dir, scratch):
 def test_clustered_layout_round_trip_and_lookup(spark, small_dir, scratch):
     final = clean_layoffs(read_inputs(spark, small_dir))
     path = os.path.join(scratch, "clustered")
-    written = write_clustered(final, path, "company", "date", buckets=8)
+    written = write_clustered(final, path, "company", "date")
     assert _multiset(written.select(*FEED_COLUMNS)) == _multiset(final)
     name = final.where(F.col("company").isNotNull()).orderBy("company").first()["company"]
-    found = lookup_clustered(spark, path, "company", name.upper(), buckets=8)
+    found = lookup_clustered(spark, path, "company", name.upper())
     from scrubline.functions.text import ci_equals
 
     assert _multiset(found.select(*FEED_COLUMNS)) == _multiset(final.where(ci_equals("company", name)))

@@ -67,3 +67,10 @@ def test_global_running_total_has_no_unpartitioned_window_over_rows(spark, small
     plan = plan_text(E.global_running_salary(spark, small_dir))
     # The only single-partition exchange may feed the small bucket-offset window.
     assert plan.count("Exchange SinglePartition") <= 1
+
+
+def test_many_aggregates_share_one_scan(spark, small_dir):
+    assert plan_text(L.profile_type_drift(spark, small_dir)).count("Scan parquet") == 2  # the tree and its details
+    # One scan for each of three tables, and one for each of two uniqueness rules.
+    assert plan_text(E.check_constraints(spark, small_dir)).count("Scan parquet") == 2 * 5
+    assert plan_text(E.window_gender_avg_salary(spark, small_dir)).count("Scan parquet") == 2 * 2

@@ -10,13 +10,13 @@ import os
 
 import pytest
 
-from scrubline.plans.compare import compare, duckdb_connection
 from scrubline.plans.employees import maintenance as M
 from scrubline.plans.employees import queries as E
 from scrubline.plans.layoffs import queries as L
 from scrubline.plans.layoffs.pipeline import STEPS, clean_steps, read_inputs
 from scrubline.plans.layoffs.reference import reference_sql as layoff_sql
 from scrubline.plans.reference_sql import all_reference_sql
+from tests.compare import compare, duckdb_connection
 
 # Query names whose function has another name in the library.
 RENAMED = {"salary_lookup": E.salary_lookup_of_first_id}

@@ -17,7 +17,7 @@ from scrubline.operators import clean
 from scrubline.operators.dedupe import dedupe_keep_best, distinct_rows, duplicate_positions
 from scrubline.operators.fill import fill_from_peers
 from scrubline.operators.keys import collated_label_groups, desc
-from scrubline.sources.tables import FEED_A_SCHEMA, csv_ingest
+from scrubline.sources.tables import FEED_A_SCHEMA, RECODE_RULES_SCHEMA, csv_ingest
 from tests.conftest import rows
 
 
@@ -89,10 +89,21 @@ def test_csv_ingest_keeps_blank_apart_from_null(spark, scratch):
         fh.write('company,industry,total_laid_off\n"Acme","",10\nBorel,NULL,\nCorvo,,5\n')
     schema = T.StructType([T.StructField("company", T.StringType()), T.StructField("industry", T.StringType()),
                            T.StructField("total_laid_off", T.StringType())])
-    got = rows(csv_ingest(spark, path, schema))
+    got = rows(csv_ingest(spark, path, schema, null_token="NULL"))
     assert got == sorted([("Acme", "", "10"), ("Borel", None, None), ("Corvo", None, "5")], key=repr)
 
 
+def test_csv_text_comes_back_character_for_character(spark, scratch):
+    texts = [None, "", "NULL", " 30 ", 'a "quoted", word', '"', "back\\slash\\", "two\nlines\r\nthree\rfour", "Łódź,", "#x", "'"]
+    path = os.path.join(scratch, "feed.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("n,text\n")
+        for n, text in enumerate(texts):
+            fh.write(f"{n}," + ("" if text is None else '"' + text.replace('"', '""') + '"') + "\n")
+    got = csv_ingest(spark, path, T.StructType([T.StructField("n", T.IntegerType()), T.StructField("text", T.StringType())]))
+    assert [r["text"] for r in got.orderBy("n").collect()] == texts
+
+
 def test_align_to_schema_matches_names_ignoring_case(spark):
     src = spark.createDataFrame([("x", " 12 ", "Acme", "n")], "LOCATION string, Total_Laid_Off string, company string, notes string")
     target = T.StructType([T.StructField("company", T.StringType()), T.StructField("location", T.StringType()),
@@ -164,10 +175,15 @@ def test_overrides_replace_values_unless_only_if_null(spark):
 
 def test_recode_rules_first_match_wins_and_may_test_other_columns(spark):
     df = spark.createDataFrame([("Tamsin Learning", "Zürchenberg"), ("X", "Zurchen"), ("Y", "Lyon")], "company string, location string")
-    rules = [
-        clean.RecodeRule(1, 10, "location", "company", "equals", "tamsin learning", "Kesselheim"),
-        clean.RecodeRule(2, 20, "location", "location", "prefix", "Zürch", "Zurchenberg"),
-    ]
+    rules = spark.createDataFrame(
+        [
+            (2, 20, "location", "location", "prefix", "Zürch", "Zurchenberg"),
+            (1, 10, "location", "company", "equals", "tamsin learning", "Kesselheim"),
+            (3, 20, "location", "location", "suffix", "CHEN", "too late"),
+            (4, 30, "location", "region", "equals", "Lyon", "no such column"),
+        ],
+        RECODE_RULES_SCHEMA,
+    )
     got = rows(clean.recode_by_rules(df, "location", rules))
     assert got == sorted([("Tamsin Learning", "Kesselheim"), ("X", "Zurchenberg"), ("Y", "Lyon")], key=repr)
 
