@@ -5,7 +5,9 @@ counts on how many pages of a host each hash occurs; subtrees that recur across
 many of them are the site's template and go.  Of the rest, the text of the
 article is kept, without elements whose name, role or class says that they are
 menus, notices, adverts, forms, comments or the like.  A page without an
-article gives what the template and those rules leave.
+article gives what the template and those rules leave.  An element that contains
+an article is never template itself; what it repeats beside the article goes,
+child by child.
 
 Text inside ``article`` or ``main`` is never counted as template, since authors
 repeat paragraphs too.
@@ -42,7 +44,7 @@ _NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup: it ends at their own closing tag.
 RAW = set("script style textarea title noscript iframe template xmp".split())
-INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br td th".split())
+INLINE = set("#text a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br td th".split())
 DROPPED = set("nav header footer aside form script style noscript template iframe button select textarea menu dialog svg canvas object audio video title head".split())
 # Words of a class, id or role that mark what is not the article's own text.
 MARKED = set(
@@ -50,6 +52,7 @@ MARKED = set(
     " footer header hidden masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related respond search share"
     " sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+CONTENT = ("article", "main")
 # An opening tag closes an open element of these names, up to the nearest border.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BORDERS = set("ul ol dl table body article section div main".split())
@@ -59,6 +62,7 @@ BORDERS = set("ul ol dl table body article section div main".split())
 class Node:
     tag: str
     dropped: bool = False
+    wraps: bool = False  # contains an article
     parts: list = field(default_factory=list)  # texts and nodes, in page order
 
 
@@ -104,6 +108,11 @@ def parse(page: str) -> Node:
             close(CLOSES[tag], BORDERS)
         node = Node(tag, _is_dropped(tag, attributes))
         stack[-1].parts.append(node)
+        if tag in CONTENT:
+            for outer in reversed(stack):
+                if outer.wraps:
+                    break
+                outer.wraps = True
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             node.parts.append(page[at : end.start() if end else len(page)])
@@ -112,6 +121,10 @@ def parse(page: str) -> Node:
             stack.append(node)
     if at < len(page):
         stack[-1].parts.append(page[at:])
+    # Loose text beside an article gets a node, so that it can be template like any other child.
+    for node in _walk(root):
+        if node.wraps:
+            node.parts = [Node("#text", parts=[x]) if isinstance(x, str) and x.strip() else x for x in node.parts]
     return root
 
 
@@ -142,7 +155,7 @@ def subtree_hashes(root: Node) -> dict[int, int]:
     hashes: dict[int, int] = {}
     nodes = [root]
     for node in nodes:
-        nodes.extend(x for x in node.parts if isinstance(x, Node) and x.tag not in ("article", "main"))
+        nodes.extend(x for x in node.parts if isinstance(x, Node) and x.tag not in CONTENT)
     inside: dict[int, bytes] = {}
     for node in reversed(nodes):
         parts = [inside.get(id(x), b"") if isinstance(x, Node) else " ".join(x.split()).encode() for x in node.parts]
@@ -159,7 +172,7 @@ def extract(page: str, template: frozenset[int] | set[int] = frozenset()) -> str
     if template:
         hashes = subtree_hashes(root)
         for node in _walk(root):
-            if hashes.get(id(node)) in template and node.tag not in ("", "html", "body"):
+            if hashes.get(id(node)) in template and not node.wraps and node.tag not in ("", "html", "body"):
                 node.dropped = True
     blocks: list[list[str]] = [[]]
     todo: list = list(reversed(_articles(root) or [root]))

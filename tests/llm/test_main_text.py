@@ -42,3 +42,14 @@ def test_templates_are_deleted_per_host(spark):
     }
     empty = df.where("false")
     assert main_text(empty, site_templates(empty)).collect() == []
+
+
+def texts(spark, pages):
+    df = spark.createDataFrame([(i, f"http://a.example/{i}", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in main_text(df, site_templates(df)).orderBy("page_id").collect()]
+
+
+def test_wrappers_of_articles_stay(spark):
+    page = '<body><div id="page">Site name<div>Same <b>menu</b></div><{0}><p>Own words {1}</p></{0}></div></body>'
+    got = texts(spark, [page.format(tag, i) for tag in ("article", "main") for i in range(10)])
+    assert got == [f"Own words {i}" for i in range(10)] * 2
