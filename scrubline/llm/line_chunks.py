@@ -1,20 +1,22 @@
 """Removal of line passages that repeat across documents.
 
-Lines are grouped into chunks at boundaries that the lines themselves choose: a
-chunk ends where the hash of the last ``WINDOW`` lines has a given remainder, and
-a long line is a chunk of its own.  A passage is thus cut alike wherever it
-stands, whatever comes before it.  Chunks of several lines, or of one long line,
-are counted over all documents by hash; those that repeat are then compared byte
-for byte.  The first occurrence stays, by ``doc_id`` and place; later ones go.
-
-Everything is DataFrame operations.  Chunks are made inside the row, so only the
-hashes of all chunks and the texts of repeated ones are shuffled.
+Two kinds of line groups are looked up over all documents.  Chunks end where the
+hash of the last ``WINDOW`` lines has a given remainder, and a long line is a chunk
+of its own, so a passage is cut alike wherever it stands.  Runs begin or end at
+every line and are just long enough for ``PASSAGE_WORDS`` words; together they cover
+every line of a repeated passage of that many words, so such a passage goes whole,
+and chunks catch shorter ones.  The first occurrence of a group stays, by ``doc_id``
+and place; the lines of later ones go.  A line is only removed for an earlier copy,
+so one copy of it always stays.
+
+Everything is DataFrame operations.  Groups are made inside the row and compared by
+128 bits of a SHA-256 digest, so no text is shuffled to find the repeated ones.
 
 Defined cases: a NULL text stays NULL and an empty one empty; lines end at ``\\n``
-only, and what stays is joined by it unchanged; a text that loses all its chunks
+only, and what stays is joined by it unchanged; a text that loses all its lines
 becomes empty; rows repeated in full are one document and stay or change alike;
-an empty table gives an empty result.  Other columns pass through,
-except one named ``removed_lines``, which is replaced.
+words are what white space separates; an empty table gives an empty result.  Other
+columns pass through, except one named ``removed_lines``, which is replaced.
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.llm.source_mix import text_words
 from scrubline.session import cut_lineage
 
 # Lines that decide on a boundary, and one in how many places is one.
 WINDOW, SPACING = 2, 3
 # A line of at least this many characters is a chunk of its own, and may be removed.
 LONG_LINE = 200
+# A repeated passage of whole lines with this many words is removed whole.
+PASSAGE_WORDS = 50
 
 
 def _hold(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -39,11 +44,16 @@ def _hold(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _with_chunks(df: DataFrame, text: Column) -> DataFrame:
-    """``df`` with ``_chunks``, the lines of ``text`` in groups."""
+def _span(first: Column, last: Column) -> Column:
+    """Two line numbers as one, which sorts by the first."""
+    return F.shiftleft(first.cast("long"), 32) + last
+
+
+def _with_groups(df: DataFrame, text: Column) -> DataFrame:
+    """``df`` with ``_groups``: the span and digest of every chunk and run of ``text``."""
     lines = _hold(df, "_lines", F.split(text, "\n"))
-    hashes = F.transform("_lines", lambda x: F.struct(F.xxhash64(x).alias("h"), (F.length(x) >= LONG_LINE).alias("long")))
-    hashed = _hold(lines, "_hashes", hashes)
+    hashes = lambda x: F.struct(F.xxhash64(x).alias("h"), (F.length(x) >= LONG_LINE).alias("long"), F.sha2(x.cast("binary"), 256).alias("digest"))
+    hashed = _hold(lines, "_hashes", F.transform("_lines", hashes))
     at = lambda i: F.get("_hashes", i)
 
     def begins(i: Column) -> Column:
@@ -54,11 +64,30 @@ def _with_chunks(df: DataFrame, text: Column) -> DataFrame:
     placed = _hold(hashed, "_starts", F.when(F.col("_lines").isNotNull(), starts))
 
     def chunk(start: Column, k: Column) -> Column:
-        end = F.coalesce(F.get("_starts", k + 1), F.size("_lines"))
-        text = F.array_join(F.slice("_lines", start + 1, end - start), "\n")
-        return F.struct(text.alias("text"), (end - start).alias("lines"), start.alias("at"))
+        last = F.coalesce(F.get("_starts", k + 1), F.size("_lines")) - 1
+        return F.when((last > start) | at(start)["long"], _span(start, last))
+
+    # The line of every word, and the places where a line's words begin or the text ends.
+    words = F.flatten(F.transform("_lines", lambda x, i: F.array_repeat(i, text_words(x).cast("int"))))
+    worded = _hold(placed, "_words", words)
+    line = lambda k: F.get("_words", k)
+    edges = F.filter(F.sequence(F.lit(0), F.size("_words")), lambda k: ~line(k).eqNullSafe(line(k - 1)))
+    onward = F.transform(edges, lambda k: _span(line(k), line(k + PASSAGE_WORDS - 1)))
+    back = F.transform(edges, lambda k: _span(line(k - PASSAGE_WORDS), line(k - 1)))
+    spans = F.array_distinct(F.array_compact(F.concat(F.transform("_starts", chunk), onward, back)))
+    spanned = _hold(worded, "_spans", spans)
+
+    def group(span: Column) -> Column:
+        first, last = _lines_of(span)
+        digests = F.transform(F.slice("_hashes", first + 1, last - first + 1), lambda x: x["digest"])
+        digest = F.unhex(F.substring(F.sha2(F.array_join(digests, "").cast("binary"), 256), 1, 32))
+        return F.struct(span.alias("span"), digest.alias("digest"))
+
+    return spanned.withColumn("_groups", F.transform("_spans", group)).drop("_lines", "_hashes", "_starts", "_words", "_spans")
+
 
-    return _hold(placed, "_chunks", F.transform("_starts", chunk)).drop("_lines", "_hashes", "_starts")
+def _lines_of(span: Column) -> tuple[Column, Column]:
+    return F.shiftright(span, 32).cast("int"), span.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
 
 
 def _key() -> Column:
@@ -70,31 +99,29 @@ def _join(df: DataFrame, other: DataFrame, on: list[str], how: str = "inner") ->
     return df.join(other.hint("merge"), on, how)
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Later occurrences of repeated chunks: ``_doc`` and ``_at``, their first lines (array)."""
-    every = _with_chunks(docs.select("doc_id", "text", _key().alias("_doc")), F.col("text"))
-    every = every.select("doc_id", "_doc", F.explode("_chunks").alias("c"))
-    every = every.where((F.col("c.lines") > 1) | (F.length("c.text") >= LONG_LINE))
-    chunks = every.select("doc_id", "_doc", F.xxhash64("c.text").alias("hash"), F.col("c.at").alias("at"), F.col("c.text").alias("chunk"))
-    often = cut_lineage(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
-    found = cut_lineage(_join(chunks, often, ["hash"]))
-    # Grouping and joining by the chunk itself compares the bytes.
-    first = F.min(F.struct("doc_id", "_doc", "at")).alias("first")
-    firsts = cut_lineage(found.groupBy("hash", "chunk").agg(first, F.count("*").alias("n")).where("n > 1").select("hash", "chunk", "first"))
-    later = _join(found, firsts, ["hash", "chunk"]).where((F.col("_doc") != F.col("first._doc")) | (F.col("at") != F.col("first.at")))
-    return later.groupBy("_doc").agg(F.collect_set("at").alias("_at"))
+def repeated_groups(docs: DataFrame) -> DataFrame:
+    """Later occurrences of repeated chunks and runs: ``_doc`` and ``_spans``, their lines (array)."""
+    every = _with_groups(docs.select("doc_id", "text", _key().alias("_doc")), F.col("text"))
+    groups = every.select("doc_id", "_doc", F.explode("_groups").alias("g")).select("doc_id", "_doc", "g.span", "g.digest")
+    groups = cut_lineage(groups)
+    often = cut_lineage(groups.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"))
+    found = cut_lineage(_join(groups, often, ["digest"]))
+    firsts = cut_lineage(found.groupBy("digest").agg(F.min(F.struct("doc_id", "_doc", "span")).alias("first")))
+    later = _join(found, firsts, ["digest"]).where((F.col("_doc") != F.col("first._doc")) | (F.col("span") != F.col("first.span")))
+    return later.groupBy("_doc").agg(F.collect_set("span").alias("_spans"))
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks taken out of ``text``, and ``removed_lines``, how many lines went."""
-    removed = cut_lineage(repeated_chunks(docs))
-    # The row travels once, as one column, so that no name in it can clash; it is cut into chunks where it arrives.
+    """``docs`` with repeated passages taken out of ``text``, and ``removed_lines``, how many lines went."""
+    removed = cut_lineage(repeated_groups(docs))
+    # The row travels once, as one column, so that no name in it can clash; it is cut into lines where it arrives.
     rows = docs.select(F.struct("*").alias("_row"), _key().alias("_doc"))
-    joined = _with_chunks(_join(rows, removed, ["_doc"], "left"), F.when(F.col("_at").isNotNull(), F.col("_row.text")))
-    gone = lambda c: F.array_contains("_at", c["at"])
-    stays = F.filter("_chunks", lambda c: ~gone(c))
-    text = F.when(F.col("_at").isNull(), F.col("_row.text")).otherwise(F.array_join(F.transform(stays, lambda c: c["text"]), "\n"))
-    lines = F.aggregate(F.filter("_chunks", gone), F.lit(0), lambda n, c: n + c["lines"])
-    done = joined.select("_row", text.alias("_text"), F.coalesce(lines, F.lit(0)).alias("_lines"))
+    joined = _join(rows, removed, ["_doc"], "left")
+    lines = _hold(joined, "_lines", F.when(F.col("_spans").isNotNull(), F.split("_row.text", "\n")))
+    gone = F.flatten(F.transform("_spans", lambda s: F.sequence(*_lines_of(s))))
+    stays = _hold(lines, "_stays", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone))
+    text = F.when(F.col("_spans").isNull(), F.col("_row.text")).otherwise(F.array_join(F.transform("_stays", lambda i: F.get("_lines", i)), "\n"))
+    count = F.when(F.col("_spans").isNull(), 0).otherwise(F.size("_lines") - F.size("_stays"))
+    done = stays.select("_row", text.alias("_text"), count.alias("_count"))
     kept = [F.col("_text" if c == "text" else f"_row.`{c}`").alias(c) for c in docs.columns if c != "removed_lines"]
-    return done.select(*kept, F.col("_lines").alias("removed_lines"))
+    return done.select(*kept, F.col("_count").alias("removed_lines"))

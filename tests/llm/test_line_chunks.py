@@ -24,7 +24,21 @@ def test_shifted_passages_are_removed_but_for_the_first(spark):
         assert [x for x in text.split("\n") if x in set(left)] == left
         assert len(left) + got[i][1] == text.count("\n") + 1
         assert set(text.split("\n")) - set(passage) <= set(left)
-        assert sum(x in passage for x in left) < 20
+        assert not set(passage) & set(left)
+
+
+def test_every_passage_of_fifty_words_goes_whole(spark):
+    rng = random.Random(3)
+    line = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    rows, own = [], {}
+    for k, sizes in enumerate([[10] * 5, [49, 1], [1, 49], [3, 0, 20, 0, 25, 2], [1] * 50, [12] * 7, [30, 30, 1]] * 4):
+        passage = [line(n) for n in sizes]
+        for i in (2 * k, 2 * k + 1):
+            before, after = [line(4) for _ in range(rng.randrange(4))], [line(4) for _ in range(rng.randrange(1, 4))]
+            rows.append((i, "\n".join(before + passage + after)))
+            own[i] = "\n".join(before + after)
+    got = clean(spark, rows)
+    assert {i: got[i][0] for i, _ in rows} == {i: own[i] if i % 2 else text for i, text in rows}
 
 
 def test_odd_rows(spark):
