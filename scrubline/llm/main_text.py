@@ -1,21 +1,24 @@
 """Main text of web pages, by removing what a site repeats on its pages.
 
-Every element outside a page's article is hashed with all it holds.  Spark
-counts on how many pages of a host each hash occurs; subtrees that recur across
-many of them are the site's template and go.  Of the rest, the text of the
-article is kept, without elements whose name, role or class says that they are
-menus, notices, adverts, forms, comments or the like.  A page without an
-article gives what the template and those rules leave.  An element that contains
-an article is never template itself; what it repeats beside the article goes,
-child by child.
-
-Text inside ``article`` or ``main`` is never counted as template, since authors
-repeat paragraphs too.
+Every element that the rules below leave is hashed with all it holds.  Spark counts
+in how many different surroundings on a host's pages each hash occurs; subtrees that
+recur in a few of them are the site's template and go, also inside articles, where
+sites put notices, adverts and sign-up boxes.  Of the rest, the text of the article
+is kept, without elements whose name, role or class says that they are menus,
+notices, adverts, forms, comments or the like.  A page without an article gives what
+the template and those rules leave.  An element that contains an article is never
+template itself; what it repeats beside the article goes, child by child.
+
+Authors repeat headings, list items, table cells, single words and short paragraphs
+too.  Inside an article these go only as part of a larger block that recurs; outside,
+alone as well if they are on a large share of the host's pages.  Surroundings that are
+alike count once, so copies of a page or an article don't make its text template.
+Versions of an article that differ do: what five of them share is lost.
 
 Defined cases: NULL or empty html gives an empty text; a page whose url has no
 host loses no template; unclosed and misnested tags are closed as browsers do
-it, roughly; texts of any length are kept whole; repeated rows count as pages
-of their own.  Other columns are ignored.
+it, roughly; texts of any length are kept whole; repeated rows count as one page
+and each get their text.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,7 +26,6 @@ from __future__ import annotations
 import hashlib
 import html as references
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -34,9 +36,11 @@ from pyspark.sql import functions as F
 from scrubline.llm.word_hashes import slices
 from scrubline.session import cut_lineage
 
-# A subtree is template if it is on this many pages of a host and this share of
-# them.  The share also bounds how many templates a host can have.
+# A block is template if it recurs in so many surroundings, however large the host
+# is; a smaller part must also be on this share of the host's pages.
 MIN_PAGES, MIN_SHARE = 5, 0.1
+# A paragraph of fewer words is a smaller part.
+MIN_WORDS = 5
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.S)
 _NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
@@ -45,6 +49,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements whose content is not markup: it ends at their own closing tag.
 RAW = set("script style textarea title noscript iframe template xmp".split())
 INLINE = set("#text a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br td th".split())
+PARTS = INLINE | set("h1 h2 h3 h4 h5 h6 li dt dd tr thead tbody tfoot caption figcaption legend summary".split())
 DROPPED = set("nav header footer aside form script style noscript template iframe button select textarea menu dialog svg canvas object audio video title head".split())
 # Words of a class, id or role that mark what is not the article's own text.
 MARKED = set(
@@ -150,30 +155,39 @@ def _articles(root: Node) -> list[Node]:
     return found
 
 
-def subtree_hashes(root: Node) -> dict[int, int]:
-    """Hash of every element outside articles that holds text, by the node's identity."""
-    hashes: dict[int, int] = {}
-    nodes = [root]
-    for node in nodes:
-        nodes.extend(x for x in node.parts if isinstance(x, Node) and x.tag not in CONTENT)
-    inside: dict[int, bytes] = {}
-    for node in reversed(nodes):
-        parts = [inside.get(id(x), b"") if isinstance(x, Node) else " ".join(x.split()).encode() for x in node.parts]
+def subtrees(root: Node) -> list[tuple[Node, int, int]]:
+    """Every element that can be template, its hash, and the hash of the block around it.
+
+    Hashes of smaller parts are even, those of blocks odd.
+    """
+    nodes = [(root, root, False)]
+    for node, home, inside in nodes:
+        around, within = home if node.tag in PARTS else node, inside or node.tag in CONTENT
+        nodes.extend((x, around, within) for x in node.parts if isinstance(x, Node) and not x.dropped)
+    digests: dict[int, bytes] = {}
+    words: dict[int, int] = {}
+    for node, _, _ in reversed(nodes):
+        parts = [digests.get(id(x), b"") if isinstance(x, Node) else " ".join(x.split()).encode() for x in node.parts]
+        words[id(node)] = sum(words.get(id(x), 0) if isinstance(x, Node) else len(x.split()) for x in node.parts)
         if any(parts):
-            digest = hashlib.blake2b(b"\0".join([node.tag.encode(), *parts]), digest_size=8).digest()
-            inside[id(node)] = digest
-            hashes[id(node)] = int.from_bytes(digest, "little", signed=True)
-    return hashes
+            digests[id(node)] = hashlib.blake2b(b"\0".join([node.tag.encode(), *parts]), digest_size=8).digest()
+    number = lambda node: int.from_bytes(digests[id(node)], "little", signed=True)
+    found = []
+    for node, home, inside in nodes:
+        if id(node) not in digests or node.wraps or node.tag in ("", "html", "body", *CONTENT):
+            continue
+        part = node.tag in PARTS or (node.tag == "p" and words[id(node)] < MIN_WORDS)
+        if not (part and inside):
+            found.append((node, number(node) & ~1 if part else number(node) | 1, number(home)))
+    return found
 
 
 def extract(page: str, template: frozenset[int] | set[int] = frozenset()) -> str:
     """Blocks of the main text, in page order, with an empty line between them."""
     root = parse(page)
     if template:
-        hashes = subtree_hashes(root)
-        for node in _walk(root):
-            if hashes.get(id(node)) in template and not node.wraps and node.tag not in ("", "html", "body"):
-                node.dropped = True
+        for node, subtree, _ in subtrees(root):
+            node.dropped = subtree in template
     blocks: list[list[str]] = [[]]
     todo: list = list(reversed(_articles(root) or [root]))
     while todo:
@@ -195,26 +209,34 @@ def extract(page: str, template: frozenset[int] | set[int] = frozenset()) -> str
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Hashes of the subtrees that recur on a host's pages: ``host`` and ``template`` (array)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            seen: Counter = Counter()
-            for host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                seen.update((host, h) for h in {None, *subtree_hashes(parse(page or "")).values()})
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([h for h, _ in seen], pa.string()), pa.array([x for _, x in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())],
-                names=["host", "subtree", "pages"],
-            )
-
-    counted = pages.select(_host().alias("host"), "html").where("host IS NOT NULL").mapInArrow(count, "host string, subtree long, pages long")
-    counted = counted.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= min_pages)
-    counted = cut_lineage(counted)
-    # The row without a subtree has the number of the host's pages.
-    many = counted.where("subtree IS NULL").select("host", F.col("pages").alias("all_pages"))
-    recurring = counted.where("subtree IS NOT NULL").join(many, "host").where(F.col("pages") >= min_share * F.col("all_pages"))
-    # Written, so that Spark knows the size and can split the pages of a large host in the join.
-    return cut_lineage(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    """Subtrees of each page that recur on its host: ``page`` (see ``_page``) and ``template`` (array of hashes)."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 2):
+            rows = []
+            for key, host, page in zip(*(c.to_pylist() for c in batch.columns)):
+                whole = int.from_bytes(hashlib.blake2b((page or "").encode(), digest_size=8).digest(), "little", signed=True)
+                # A subtree counts once a page.  The row without one counts the page itself.
+                homes = {subtree: home for _, subtree, home in reversed(subtrees(parse(page or "")))} | {None: whole}
+                rows.extend((key, host, subtree, home) for subtree, home in homes.items())
+            columns = zip(*rows) if rows else [()] * 4
+            types = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["page", "host", "subtree", "home"])
+
+    found = pages.select(_page().alias("page"), _host().alias("host"), "html").where("host IS NOT NULL")
+    found = cut_lineage(found.mapInArrow(find, "page long, host string, subtree long, home long"))
+    counted = found.select("host", "subtree", "home").distinct().groupBy("host", "subtree").agg(F.count("*").alias("places"))
+    counted = cut_lineage(counted.where((F.col("places") >= min_pages) | F.col("subtree").isNull()))
+    many = counted.where("subtree IS NULL").select("host", F.col("places").alias("all_pages"))
+    block = F.col("subtree").bitwiseAND(F.lit(1)) == 1
+    recurring = counted.where("subtree IS NOT NULL").join(many, "host").where(block | (F.col("places") >= min_share * F.col("all_pages")))
+    # Both are written, so that their sizes decide how they are joined.
+    recurring = cut_lineage(recurring.select("host", "subtree"))
+    return cut_lineage(found.join(recurring, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template")))
+
+
+def _page():
+    return F.xxhash64("page_id", "url", "html")
 
 
 def _host():
@@ -222,12 +244,12 @@ def _host():
 
 
 def main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` of every page, without its host's template."""
+    """``page_id``, ``url`` and ``text`` of every page, without its ``site_templates``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2):
             texts = [extract(page or "", set(template or ())) for page, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    rows = pages.select("page_id", "url", "html", _host().alias("host")).join(templates, "host", "left")
+    rows = pages.select("page_id", "url", "html", _page().alias("page")).join(templates, "page", "left")
     return rows.select("page_id", "url", "html", "template").mapInArrow(run, "page_id long, url string, text string")

@@ -53,3 +53,18 @@ def test_wrappers_of_articles_stay(spark):
     page = '<body><div id="page">Site name<div>Same <b>menu</b></div><{0}><p>Own words {1}</p></{0}></div></body>'
     got = texts(spark, [page.format(tag, i) for tag in ("article", "main") for i in range(10)])
     assert got == [f"Own words {i}" for i in range(10)] * 2
+
+
+def test_blocks_that_a_site_repeats_inside_articles_go(spark):
+    page = "<body><article><h2>Results</h2><p>Own words {0}</p>{1}<p>I see.</p><ul><li>yes<li>{0}</ul></article></body>"
+    notice = "<div><p>Get our letter</p><b>every</b> week</div>"
+    own = "Results\n\nOwn words {0}\n\nI see.\n\nyes\n\n{0}"
+    # The threshold is the same on a large host.
+    pages = [page.format(i, notice if i < 6 else "") for i in range(100)]
+    assert texts(spark, pages) == [own.format(i) for i in range(100)]
+    assert "Get our letter" in extract(pages[0])
+
+
+def test_copies_of_an_article_keep_their_text(spark):
+    page = "<body><div>{}</div><article><p>The same long paragraph on every page</p></article></body>"
+    assert texts(spark, [page.format(i) for i in range(10)]) == ["The same long paragraph on every page"] * 10
