@@ -5,7 +5,8 @@ in how many different surroundings on a host's pages each hash occurs; subtrees
 recur in a few of them are the site's template and go, also inside articles, where
 sites put notices, adverts and sign-up boxes.  Of the rest, the text of the article
 is kept, without elements whose name, role or class says that they are menus,
-notices, adverts, forms, comments or the like.  A page without an article gives what
+notices, adverts, forms, comments or the like.  If all articles of a page are in such
+elements, the one with the most text is kept if it outweighs the rest, and ``main`` always.  A page without an article gives what
 the template and those rules leave.  An element that contains an article is never
 template itself; what it repeats beside the article goes, child by child.
 
@@ -51,12 +52,16 @@ RAW = set("script style textarea title noscript iframe template xmp".split())
 INLINE = set("#text a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br td th".split())
 PARTS = INLINE | set("h1 h2 h3 h4 h5 h6 li dt dd tr thead tbody tfoot caption figcaption legend summary".split())
 DROPPED = set("nav header footer aside form script style noscript template iframe button select textarea menu dialog svg canvas object audio video title head".split())
-# Words of a class, id or role that mark what is not the article's own text.
+# Classes, ids and roles that mark what is not the article's own text, alone or joined with each other and with PLACES.
 MARKED = set(
     "ad ads advert adverts advertisement advertising banner banners breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus"
     " footer header hidden masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related respond search share"
     " sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+PLACES = set(
+    "area articles bar block bottom box buttons consent container entry field form global icons inner item items left links list main media message"
+    " outer overlay page panel policy post posts primary reply results right secondary section site slot stories text title top unit wrap wrapper".split()
+)
 CONTENT = ("article", "main")
 # An opening tag closes an open element of these names, up to the nearest border.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -68,17 +73,28 @@ class Node:
     tag: str
     dropped: bool = False
     wraps: bool = False  # contains an article
+    inside: bool = False  # is an article or in one
     parts: list = field(default_factory=list)  # texts and nodes, in page order
 
 
-def _is_dropped(tag: str, attributes: str) -> bool:
+def _is_marked(name: str) -> bool:
+    """Whether a class, id or role as a whole says so: ``post-comments`` does, ``no-sidebar`` and ``related-work`` don't."""
+    words = {w for w in re.split(r"[\W\d_]+", name) if w}
+    return not MARKED.isdisjoint(words) and words <= MARKED | PLACES
+
+
+def _is_dropped(tag: str, attributes: str, inside: bool) -> bool:
+    """``inside`` tells whether the element is in an article."""
     if tag in DROPPED:
         return True
     for name, *values in _NAMED.findall(attributes) if attributes else ():
-        value = "".join(values).lower()
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-        if tag not in ("html", "body", "article", "main") and not MARKED.isdisjoint(re.split(r"[^a-z]+", value)):
+        # Ids of headings, sections and their anchors are made from titles.
+        if tag in ("html", "body", *CONTENT) or (name == "id" and inside and (tag in PARTS or tag in ("section", "p"))):
+            continue
+        if any(map(_is_marked, value.split())):
             return True
     return False
 
@@ -111,7 +127,8 @@ def parse(page: str) -> Node:
             close({"p"}, BORDERS)
         if tag in CLOSES:
             close(CLOSES[tag], BORDERS)
-        node = Node(tag, _is_dropped(tag, attributes))
+        node = Node(tag, _is_dropped(tag, attributes, stack[-1].inside))
+        node.inside = stack[-1].inside or tag in CONTENT
         stack[-1].parts.append(node)
         if tag in CONTENT:
             for outer in reversed(stack):
@@ -126,6 +143,7 @@ def parse(page: str) -> Node:
             stack.append(node)
     if at < len(page):
         stack[-1].parts.append(page[at:])
+    _free_article(root)
     # Loose text beside an article gets a node, so that it can be template like any other child.
     for node in _walk(root):
         if node.wraps:
@@ -155,6 +173,39 @@ def _articles(root: Node) -> list[Node]:
     return found
 
 
+def _size(node: Node) -> int:
+    """Characters of text that the rules leave in a node."""
+    size, todo = 0, [node]
+    for x in todo:
+        size += sum(len(part.strip()) for part in x.parts if isinstance(part, str))
+        todo.extend(part for part in x.parts if isinstance(part, Node) and not part.dropped)
+    return size
+
+
+def _free_article(root: Node) -> None:
+    """Keep the elements around the page's article, if the rules would drop it with them."""
+    if not root.wraps or _articles(root):
+        return
+    best, path, most = None, (), _size(root)
+    todo: list[tuple[Node, tuple]] = [(root, ())]
+    while todo:
+        node, outer = todo.pop()
+        if node.tag in CONTENT and not node.dropped:
+            if any(x.dropped for x in _chain(outer)) and (size := _size(node)) > (0 if node.tag == "main" else most):
+                best, path, most = node, outer, size
+        elif node.wraps:
+            todo.extend((x, (node, outer)) for x in reversed(node.parts) if isinstance(x, Node))
+    if best:
+        for x in _chain(path):
+            x.dropped = False
+
+
+def _chain(outer: tuple) -> Iterator[Node]:
+    while outer:
+        node, outer = outer
+        yield node
+
+
 def subtrees(root: Node) -> list[tuple[Node, int, int]]:
     """Every element that can be template, its hash, and the hash of the block around it.
 

@@ -68,3 +68,17 @@ def test_blocks_that_a_site_repeats_inside_articles_go(spark):
 def test_copies_of_an_article_keep_their_text(spark):
     page = "<body><div>{}</div><article><p>The same long paragraph on every page</p></article></body>"
     assert texts(spark, [page.format(i) for i in range(10)]) == ["The same long paragraph on every page"] * 10
+
+
+def test_names_count_as_a_whole():
+    page = """<div class="content has-sidebar"><div class="no-sidebar"><article><h2 id="related-work">Related</h2>
+<section id="search">Search</section><h2 id="how-to-share">Share</h2><div class="site-footer big">x</div></article></div></div>"""
+    assert extract(page) == "Related\n\nSearch\n\nShare"
+
+
+def test_an_article_is_not_dropped_with_its_wrapper():
+    for tag in ("article", "main"):
+        assert extract(f'<nav>Menu</nav><form><div class="sidebar"><{tag}>Long own text</{tag}></div></form><p>Short</p>').startswith("Long own text")
+    assert extract('<div class="sidebar"><main>Own</main></div><p>Longer text</p>') == "Own\n\nLonger text"
+    teaser = '<aside><article>Teaser</article></aside>'
+    assert extract(f"<article>Own text</article>{teaser}") == extract(f"<div>Own text</div>{teaser}") == "Own text"
