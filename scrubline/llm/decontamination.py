@@ -51,7 +51,8 @@ def _words(items: DataFrame, keys: list[Column | str]) -> DataFrame:
 
 def benchmark_words(benchmark: DataFrame) -> DataFrame:
     """Words of all items: ``item`` (a number of its own), ``item_id``, ``place`` and ``word``."""
-    return cut_lineage(_words(benchmark.distinct(), [document_key(F.col("item_id"), F.col("text")).alias("item"), F.col("item_id").cast("string").alias("item_id")]))
+    items = benchmark.select("item_id", "text").distinct()
+    return cut_lineage(_words(items, [document_key(F.col("item_id"), F.col("text")).alias("item"), F.col("item_id").cast("string").alias("item_id")]))
 
 
 def positional_index(docs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:

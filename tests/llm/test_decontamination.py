@@ -64,3 +64,9 @@ def test_proximity(spark):
     matches = proximity_matches(*positional_index(docs, found), found, 5)
     keyed = docs.select("doc_id", document_key(F.col("doc_id"), F.col("text")).alias("doc"))
     assert [r["doc_id"] for r in keyed.join(matches, "doc").collect()] == [1]
+
+
+def test_an_item_listed_twice_with_other_extras_is_one_item(spark):
+    docs = spark.createDataFrame([(1, "before five words of an item after")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "five words of an item", "x"), (7, "five words of an item", "y")], "item_id long, text string, topic string")
+    assert [(r["n_hit"], r["items"]) for r in contamination(docs, items).collect()] == [(5, ["7"])]
