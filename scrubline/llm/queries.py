@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm import decontamination, line_chunks, main_text, quality, source_mix, token_files, top_k, web_archive
 from scrubline.llm import near_duplicates as near_dup
+from scrubline.llm import personal_data as personal
 from scrubline.sources import table_path
 
 # Weights that sources take in turn, in code point order.
@@ -115,3 +116,20 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without line passages that stand in an earlier one."""
     cleaned = line_chunks.without_repeated_chunks(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed_lines")
+
+
+# Kinds of personal data whose form alone tells them, without a cue beside them.
+PLAIN_KINDS = ["email", "ip", "card", "phone"]
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in every document, and how much of each kind."""
+    found = _table(spark, data_dir, "documents").select("doc_id", personal.personal_data(F.col("text")).alias("found"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal.listed(of_kinds(*PLAIN_KINDS)).cast("binary"), 256).alias("base_sha256"), personal.listed(F.col("found")).alias("spans")
+    )
