@@ -161,6 +161,29 @@ def parse_typed_values(
 # ---------------------------------------------------------------------------
 
 
+def first_matching_rules(values: DataFrame, rules: DataFrame, collation: str | None = FOLDED) -> DataFrame:
+    """The first of the ``rules`` that matches each text: ``column``, ``value`` and ``rule``.
+
+    ``values`` lists different texts with the ``column`` they stand in; ``rule`` is NULL
+    for those that none matches.  Spark reads the rules as one sorted array.
+    """
+    fields = ["priority", "rule_id", "match_column", "match_kind", "match_value", "new_value"]
+    in_order = rules.agg(F.sort_array(F.collect_list(F.struct(*fields)))).scalar()
+    text = ci("value", collation)
+
+    def matches(rule: Column) -> Column:
+        wanted = ci(rule["match_value"], collation)
+        hit = (
+            F.when(rule["match_kind"] == "prefix", text.startswith(wanted))
+            .when(rule["match_kind"] == "suffix", text.endswith(wanted))
+            .when(rule["match_kind"] == "equals", text == wanted)
+        )
+        return (rule["match_column"] == F.col("column")) & F.coalesce(hit, F.lit(False))
+
+    ruled = values.withColumn("_rules", in_order)
+    return ruled.select("column", "value", F.get(F.filter("_rules", matches), F.lit(0)).alias("rule"))
+
+
 def recode_by_rules(df: DataFrame, col: str, rules: DataFrame, collation: str | None = FOLDED) -> DataFrame:
     """Apply a table of ordered rules to ``col``: the first rule that matches sets the value.
 
@@ -169,28 +192,27 @@ def recode_by_rules(df: DataFrame, col: str, rules: DataFrame, collation: str |
     ``equals``), ignoring case and accents; ``col`` then becomes ``new_value``.
     Rules apply by ``priority``, then ``rule_id``.  Unmatched rows keep their
     value, and a rule of another kind or about a column that ``df`` lacks never
-    matches.  Spark reads the rules as one sorted array within the query.
+    matches.
+
+    Rules are tried on the different texts of each tested column, not on every row;
+    rows then look their texts up.  So ``df`` is read twice.
     """
-    fields = ["priority", "rule_id", "match_column", "match_kind", "match_value", "new_value"]
-    in_order = rules.agg(F.sort_array(F.collect_list(F.struct(*fields)))).scalar()
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-
-    def matches(rule: Column) -> Column:
-        wanted = ci(rule["match_value"], collation)
-        found = F.lit(False)
-        for c in texts:
-            value = ci(c, collation)
-            hit = (
-                F.when(rule["match_kind"] == "prefix", value.startswith(wanted))
-                .when(rule["match_kind"] == "suffix", value.endswith(wanted))
-                .when(rule["match_kind"] == "equals", value == wanted)
-            )
-            found = F.when(rule["match_column"] == c, hit).otherwise(found)
-        return F.coalesce(found, F.lit(False))
-
-    ruled = df.withColumn("_rules", in_order).withColumn("_rule", F.get(F.filter("_rules", matches), F.lit(0)))
-    value = F.when(F.col("_rule").isNull(), F.col(col)).otherwise(F.col("_rule.new_value"))
-    return ruled.withColumn(col, value).drop("_rule", "_rules")
+    # At most one name for each text column comes back.
+    tested = sorted(r[0] for r in rules.where(F.col("match_column").isin(texts)).select("match_column").distinct().collect())
+    if not tested:
+        return df
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in tested]))
+    # Texts without a rule are left out only when read back: Spark would move that filter in
+    # front of ``distinct`` and try the rules on every row.
+    found = cut_lineage(first_matching_rules(df.select(pairs.alias("_p")).select("_p.*").distinct(), rules, collation))
+    ruled = df
+    for i, c in enumerate(tested):
+        rule = found.where((F.col("column") == c) & F.col("rule").isNotNull()).select(F.col("value").alias(f"_t{i}"), F.col("rule").alias(f"_rule{i}"))
+        ruled = ruled.join(rule, ruled[c] == rule[f"_t{i}"], "left")
+    first = F.array_min(F.array(*[F.col(f"_rule{i}") for i in range(len(tested))]))
+    value = F.when(first.isNull(), F.col(col)).otherwise(first["new_value"])
+    return ruled.select(*[value.alias(c) if c == col else F.col(c) for c in df.columns])
 
 
 # ---------------------------------------------------------------------------
@@ -205,8 +227,6 @@ def apply_overrides(
     columns: Mapping[str, T.DataType],
     collation: str | None = FOLDED,
     only_if_null: bool = False,
-    key_col: str | None = None,
-    key_map: DataFrame | None = None,
 ) -> DataFrame:
     """Apply per-entity corrections from a ``(key, column_name, new_value)`` table.
 
@@ -215,11 +235,6 @@ def apply_overrides(
     ``only_if_null``.  Dates are read as ``yyyy-MM-dd``.  The corrections are
     pivoted to one row per key and written, so that Spark joins them by their
     measured size.
-
-    When ``df`` carries a folded key column ``key_col`` built from ``key_map``
-    (spelling to folded key, see :func:`scrubline.operators.keys.folded_key_map`),
-    the corrections are first translated to folded keys, so the large side is
-    joined on a plain string.
     """
     pivot_aggs = []
     for c, dtype in columns.items():
@@ -230,14 +245,8 @@ def apply_overrides(
             value = value.try_cast(dtype) if not isinstance(dtype, T.StringType) else value
         pivot_aggs.append(F.max(value).alias(f"_fix_{c}"))
     fixes = overrides.where(F.col(key).isNotNull()).groupBy(ci(key, collation).alias("_ok")).agg(*pivot_aggs)
-    if key_col is not None and key_map is not None:
-        keyed = key_map.join(fixes, ci(key_map["_spelling"], collation) == fixes["_ok"])
-        fixes = keyed.groupBy(key_map["_key"].alias("_ok")).agg(*[F.max(f"_fix_{c}").alias(f"_fix_{c}") for c in columns])
-        fixes = cut_lineage(fixes)
-        joined = df.join(fixes, df[key_col] == fixes["_ok"], "left")
-    else:
-        fixes = cut_lineage(fixes)
-        joined = df.join(fixes, ci(df[key], collation) == fixes["_ok"], "left")
+    fixes = cut_lineage(fixes)
+    joined = df.join(fixes, ci(df[key], collation) == fixes["_ok"], "left")
     out = {}
     for c in columns:
         fix = F.col(f"_fix_{c}")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from scrubline.functions.text import FOLDED
-from scrubline.operators.keys import Order, asc, best_row_struct, complete_order, key_exprs, order_fields
+from scrubline.operators.keys import Order, asc, best_row_struct, complete_order, is_exact, is_text, key_exprs, order_fields
 
 # Positions of one run of identical rows are generated in chunks of this many,
 # so a very large run is spread over many tasks.
@@ -38,12 +38,13 @@ def dedupe_keep_best(
     ascending (text first, binary order, NULL first).  Kept rows are unchanged.
     """
     full = complete_order(df, orders)
-    best = (
-        df.groupBy(*key_exprs(df, keys, collation))
-        .agg(F.min(best_row_struct(df, full)).alias("_best"))
-        .select("_best._row.*")
-    )
-    return best
+    # Plain keys come first: they settle most comparisons before a collation is asked.
+    keys = sorted(keys, key=lambda k: is_text(df, k))
+    names = [f"_k{i}" for i in range(len(keys))]
+    same = {k: F.col(n) for k, n in zip(keys, names) if is_exact(df, k)}
+    ordered = [o for o in full if o.column not in same]
+    best = df.groupBy(*key_exprs(df, keys, collation)).agg(F.min(best_row_struct(df, ordered)).alias("_best"))
+    return best.select(*[same.get(c, F.col("_best").getField(c)).alias(c) for c in df.columns])
 
 
 def distinct_rows(df: DataFrame, collation: str | None = FOLDED) -> DataFrame:

@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,11 @@ def is_text(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.StringType)
 
 
+def is_exact(df: DataFrame, name: str) -> bool:
+    """Whether values of column ``name`` that group together are the same in every bit."""
+    return isinstance(df.schema[name].dataType, (T.IntegralType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType, T.BinaryType))
+
+
 def key_expr(df: DataFrame, name: str, collation: str | None = FOLDED) -> Column:
     """Comparison key of column ``name``: collated if text, else the value."""
     return ci(name, collation) if is_text(df, name) else F.col(name)
@@ -72,6 +77,17 @@ def _negated(df: DataFrame, name: str) -> Column:
     raise TypeError(f"descending order on {dtype.simpleString()} is not supported; column {name}")
 
 
+def _keyed_fields(df: DataFrame, orders: Sequence[Order]) -> Iterator[tuple[Column, Order | None]]:
+    """The fields of ``order_fields``, each with its sort key; flags for NULL have none."""
+    for i, o in enumerate(orders):
+        col = F.col(o.column)
+        # NULL already sorts first inside a struct, so no flag is needed then.
+        if o.nulls_go_last():
+            yield col.isNull().alias(f"_n{i}"), None
+        value = _negated(df, o.column) if o.descending else col
+        yield value.alias(f"_v{i}"), o
+
+
 def order_fields(df: DataFrame, orders: Sequence[Order]) -> list[Column]:
     """Struct fields whose ascending comparison is the order ``orders``.
 
@@ -79,15 +95,7 @@ def order_fields(df: DataFrame, orders: Sequence[Order]) -> list[Column]:
     value (negated for descending keys), preceded by a NULL flag where NULL must
     sort last.
     """
-    fields: list[Column] = []
-    for i, o in enumerate(orders):
-        col = F.col(o.column)
-        value = _negated(df, o.column) if o.descending else col
-        if o.nulls_go_last():
-            fields.append(col.isNull().alias(f"_n{i}"))
-        # NULL already sorts first inside a struct, so no flag is needed then.
-        fields.append(value.alias(f"_v{i}"))
-    return fields
+    return [field for field, _ in _keyed_fields(df, orders)]
 
 
 def complete_order(df: DataFrame, orders: Sequence[Order], text_first: bool = True) -> list[Order]:
@@ -105,11 +113,14 @@ def complete_order(df: DataFrame, orders: Sequence[Order], text_first: bool = Tr
 
 
 def best_row_struct(df: DataFrame, orders: Sequence[Order]) -> Column:
-    """A struct that sorts rows by ``orders`` and carries the whole row."""
-    return F.struct(
-        F.struct(*order_fields(df, orders)).alias("_order"),
-        F.struct(*[F.col(c) for c in df.columns]).alias("_row"),
-    )
+    """A struct that sorts rows by ``orders`` and holds their columns under their own names.
+
+    A column in ascending order is its own sort key, so only the others are held twice.
+    """
+    fields: list[Column] = []
+    for field, o in _keyed_fields(df, orders):
+        fields.append(field.alias(o.column) if o is not None and not o.descending else field)
+    return F.struct(*fields, *[F.col(o.column) for o in orders if o.descending])
 
 
 def collated_label_groups(

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scrubline.functions.text import FOLDED, ci, ci_startswith
+from scrubline.functions.text import FOLDED, ci_startswith
 from scrubline.operators import clean
 from scrubline.operators.dedupe import dedupe_keep_best, distinct_rows, duplicate_positions
 from scrubline.operators.fill import fill_from_peers
-from scrubline.operators.keys import add_folded_key, asc, desc, folded_key_map
+from scrubline.operators.keys import asc, desc
 from scrubline.session import cut_lineage
 from scrubline.sources.tables import FEED_A_SCHEMA, read_table
 
@@ -105,12 +105,6 @@ FINAL_DEDUPE_KEYS = ["company", "location", "industry", "date", "country", "tota
 FINAL_DEDUPE_ORDER = [desc("percentage_laid_off"), desc("funds_raised_millions"), asc("stage")]
 PEER_KEYS = ["company", "date"]
 
-# Folded key columns carried between steps once their text no longer changes:
-# plain strings equal exactly when the text is equal ignoring case and accents.
-COMPANY_KEY = "company__key"
-FOLDED_PEER_KEYS = [COMPANY_KEY, "date"]
-FOLDED_FINAL_KEYS = [COMPANY_KEY, "location__key", "industry__key", "date", "country__key", "total_laid_off"]
-
 
 def dedupe_first(df: DataFrame, collation: str | None = FOLDED) -> DataFrame:
     """Keep the row with the most funds among rows equal in every other column."""
@@ -130,14 +124,9 @@ def standardize_text(df: DataFrame, recode_rules: DataFrame, collation: str | No
     return clean.blank_columns_to_null(out, ["industry", "stage"])
 
 
-def fill_industry(df: DataFrame, collation: str | None = FOLDED, company: str = "company") -> DataFrame:
-    """A NULL industry takes the greatest industry of the same company.
-
-    Keyed by company alone, so one large company would make one window task
-    hold a large share of all rows; the default aggregates donors and joins
-    them to the few rows that need them instead.
-    """
-    return fill_from_peers(df, [company], ["industry"], collation)
+def fill_industry(df: DataFrame, collation: str | None = FOLDED) -> DataFrame:
+    """A NULL industry takes the greatest industry of the same company."""
+    return fill_from_peers(df, ["company"], ["industry"], collation)
 
 
 def fix_location_country(
@@ -145,25 +134,19 @@ def fix_location_country(
     recode_rules: DataFrame,
     overrides: DataFrame,
     collation: str | None = FOLDED,
-    company_map: DataFrame | None = None,
 ) -> DataFrame:
     """Recode locations by rules, strip dots after United States, apply overrides."""
     rules = recode_rules.where("target_column = 'location'")
     out = clean.recode_by_rules(df, "location", rules, collation)
-    out = clean.strip_trailing_where(out, "country", ".", ci_startswith("country", US_PREFIX, collation))
-    key_col = COMPANY_KEY if company_map is not None else None
-    return clean.apply_overrides(
-        out, overrides, "company", OVERRIDE_COLUMNS, collation, key_col=key_col, key_map=company_map
-    )
+    # The last character is looked at first, so few rows are compared under the collation.
+    dotted = F.endswith("country", F.lit(".")) & ci_startswith("country", US_PREFIX, collation)
+    out = clean.strip_trailing_where(out, "country", ".", dotted)
+    return clean.apply_overrides(out, overrides, "company", OVERRIDE_COLUMNS, collation)
 
 
-def fill_measures(df: DataFrame, collation: str | None = FOLDED, keys=PEER_KEYS) -> DataFrame:
-    """NULL count and fraction take the greatest value of same-company same-date rows.
-
-    Keyed by company and date, so rows spread over many keys; one window needs
-    one exchange, which the stage fill after it reuses.
-    """
-    return fill_from_peers(df, list(keys), ["total_laid_off", "percentage_laid_off"], collation)
+def fill_measures(df: DataFrame, collation: str | None = FOLDED) -> DataFrame:
+    """NULL count and fraction take the greatest value of same-company same-date rows."""
+    return fill_from_peers(df, PEER_KEYS, ["total_laid_off", "percentage_laid_off"], collation)
 
 
 def drop_measureless(df: DataFrame) -> DataFrame:
@@ -171,20 +154,20 @@ def drop_measureless(df: DataFrame) -> DataFrame:
     return clean.drop_if_all_null(df, ["total_laid_off", "percentage_laid_off"])
 
 
-def fill_stage(df: DataFrame, collation: str | None = FOLDED, keys=PEER_KEYS) -> DataFrame:
+def fill_stage(df: DataFrame, collation: str | None = FOLDED) -> DataFrame:
     """NULL stage takes the greatest stage of its peers, else ``'unknown'``."""
-    filled = fill_from_peers(df, list(keys), ["stage"], collation)
+    filled = fill_from_peers(df, PEER_KEYS, ["stage"], collation)
     return clean.fill_default(filled, {"stage": UNKNOWN_STAGE})
 
 
-def dedupe_final(df: DataFrame, collation: str | None = FOLDED, keys=FINAL_DEDUPE_KEYS) -> DataFrame:
+def dedupe_final(df: DataFrame, collation: str | None = FOLDED) -> DataFrame:
     """Keep the row with the largest fraction, then funds, per event key."""
-    return dedupe_keep_best(df, list(keys), FINAL_DEDUPE_ORDER, collation)
+    return dedupe_keep_best(df, FINAL_DEDUPE_KEYS, FINAL_DEDUPE_ORDER, collation)
 
 
-def fill_funds(df: DataFrame, collation: str | None = FOLDED, keys=PEER_KEYS) -> DataFrame:
+def fill_funds(df: DataFrame, collation: str | None = FOLDED) -> DataFrame:
     """NULL funds take the greatest funds of same-company same-date rows."""
-    return fill_from_peers(df, list(keys), ["funds_raised_millions"], collation)
+    return fill_from_peers(df, PEER_KEYS, ["funds_raised_millions"], collation)
 
 
 # ---------------------------------------------------------------------------
@@ -194,12 +177,13 @@ def fill_funds(df: DataFrame, collation: str | None = FOLDED, keys=PEER_KEYS) ->
 Checkpoint = Callable[[str, DataFrame], DataFrame]
 
 # Steps whose output is persisted before the next step reads it: the staging
-# tables of the job, and the input of every fill by company and date, which
-# reads it once for the donors and twice for the rows.
+# tables of the job, and the input of every fill, which reads it once for the
+# donors and twice for the rows.
 CUT_POINTS = (
     "feed_merge_distinct",
     "layoff_parse_values",
     "layoff_dedupe_first",
+    "layoff_standardize_text",
     "location_country_fixes",
     "drop_measureless",
     "layoff_dedupe_final",
@@ -234,76 +218,44 @@ def clean_steps(
     upto: str = "funds_fill_final",
     collation: str | None = FOLDED,
     checkpoint: Checkpoint = checkpoint_at_cut_points,
-    fold_keys: bool = False,
     after: tuple[str, DataFrame] | None = None,
 ) -> CleanRun:
     """Run the cleaning steps in order up to and including ``upto``.
 
     ``checkpoint(name, df)`` is called on each step's output and may persist it
-    (cutting the lineage) and return the persisted copy.  With ``fold_keys`` the
-    later steps group, sort and join on plain folded keys built from the
-    distinct spellings (fewer collation comparisons, a few more jobs: worth it
-    when rows far outnumber distinct names).  ``after`` continues from a step's
-    name and output instead of starting at the raw feeds; it does not combine
-    with ``fold_keys``.
+    (cutting the lineage) and return the persisted copy.  ``after`` continues from
+    a step's name and output instead of starting at the raw feeds.
     """
     if upto not in STEPS:
         raise ValueError(f"unknown step {upto!r}")
-    if after and fold_keys:
-        raise ValueError("folded keys are built from the first step on")
     steps: dict[str, DataFrame] = {}
     last = STEPS.index(upto)
 
     def record(name: str, df: DataFrame) -> DataFrame:
         df = checkpoint(name, df)
-        visible = [c for c in df.columns if not c.endswith("__key")]
-        steps[name] = df.select(*visible) if len(visible) < len(df.columns) else df
+        steps[name] = df
         return df
 
     retyped, count_errors = retype_counts(inputs.feed_b)
     df = record("feed_count_retype", retyped)
     quarantine = None
-    # After the trim, company never changes: its folded key is computed once
-    # from the distinct names and carried along.  Location, industry and
-    # country are final after the location fixes; their keys are added there.
-    # Later steps then group, sort and join on plain strings.
-    folded = fold_keys and collation is not None
-    company_map = None
-    peer_keys = FOLDED_PEER_KEYS if folded else PEER_KEYS
-    final_keys = FOLDED_FINAL_KEYS if folded else FINAL_DEDUPE_KEYS
-    key_collation = None if folded else collation
-
-    def standardized(d: DataFrame) -> DataFrame:
-        nonlocal company_map
-        out = standardize_text(d, inputs.recode_rules, collation)
-        if folded:
-            company_map = folded_key_map(out, "company", collation)
-            out = add_folded_key(out, "company", COMPANY_KEY, collation, key_map=company_map)
-        return out
 
     def fixed(d: DataFrame) -> DataFrame:
-        out = fix_location_country(d, inputs.recode_rules, inputs.entity_overrides, collation, company_map)
-        if folded:
-            # Persisted once, so the three key maps below read it instead of
-            # recomputing the fills before it.
-            out = cut_lineage(out)
-            for c in ("location", "industry", "country"):
-                out = add_folded_key(out, c, f"{c}__key", collation)
-        return out
+        return fix_location_country(d, inputs.recode_rules, inputs.entity_overrides, collation)
 
     plan = [
         ("feed_align_schema", lambda d: align_feed(d)),
         ("feed_merge_distinct", lambda d: merge_feeds(inputs.feed_a, d, collation)),
         ("layoff_parse_values", None),
         ("layoff_dedupe_first", lambda d: dedupe_first(d, collation)),
-        ("layoff_standardize_text", standardized),
-        ("industry_fill_by_company", lambda d: fill_industry(d, key_collation, COMPANY_KEY if folded else "company")),
+        ("layoff_standardize_text", lambda d: standardize_text(d, inputs.recode_rules, collation)),
+        ("industry_fill_by_company", lambda d: fill_industry(d, collation)),
         ("location_country_fixes", fixed),
-        ("measures_fill_by_peers", lambda d: fill_measures(d, key_collation, peer_keys)),
+        ("measures_fill_by_peers", lambda d: fill_measures(d, collation)),
         ("drop_measureless", drop_measureless),
-        ("stage_fill_and_default", lambda d: fill_stage(d, key_collation, peer_keys)),
-        ("layoff_dedupe_final", lambda d: dedupe_final(d, key_collation, final_keys)),
-        ("funds_fill_final", lambda d: fill_funds(d, key_collation, peer_keys)),
+        ("stage_fill_and_default", lambda d: fill_stage(d, collation)),
+        ("layoff_dedupe_final", lambda d: dedupe_final(d, collation)),
+        ("funds_fill_final", lambda d: fill_funds(d, collation)),
     ]
     first = 1
     if after:

@@ -92,4 +92,5 @@ def cut_lineage(df):
     spark = df.sparkSession
     path = new_run_path(spark, "cuts")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so no job reads it from the files.
+    return spark.read.schema(df.schema).parquet(path)

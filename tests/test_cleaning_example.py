@@ -70,9 +70,8 @@ def _sorted(rows):
     return sorted(rows, key=repr)
 
 
-@pytest.mark.parametrize("fold_keys", [False, True])
-def test_worked_example(spark, example_inputs, fold_keys):
-    run = clean_steps(example_inputs, fold_keys=fold_keys)
+def test_worked_example(spark, example_inputs):
+    run = clean_steps(example_inputs)
     counts = {name: df.count() for name, df in run.steps.items()}
     assert counts["feed_merge_distinct"] == 11
     assert counts["layoff_dedupe_first"] == 10

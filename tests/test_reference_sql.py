@@ -41,12 +41,11 @@ def test_query_matches_reference_sql(spark, small_dir, name):
     assert ok, msg
 
 
-@pytest.mark.parametrize("fold_keys", [False, True])
-def test_cleaning_steps_match_reference_on_dirty_tables(spark, data_root, fold_keys):
+def test_cleaning_steps_match_reference_on_dirty_tables(spark, data_root):
     odd = os.path.join(data_root, "odd")
     con = duckdb_connection(odd)
     sql = layoff_sql()
-    run = clean_steps(read_inputs(spark, odd), fold_keys=fold_keys)
+    run = clean_steps(read_inputs(spark, odd))
     for name in STEPS:
         ok, msg = compare(run.steps[name], sql[name], con)
         assert ok, f"{name}: {msg}"
