@@ -4,21 +4,23 @@ Every cleaning step works within one company (trimmed, compared ignoring case
 and accents; rows without a company count as one company): duplicates, fills
 and corrections never cross companies.  So new rows only change the companies
 they touch.  A refresh rebuilds exactly those companies from the raw feeds and
-keeps every other row of the current table as it is, then publishes the result
-as a new version.  Rebuilding from the raw feeds (not from the current table)
+publishes them as the new rows of these companies; all others keep their files.
+Rebuilding from the raw feeds (not from the current table)
 makes a repeated or restarted refresh give the same table.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.text import FOLDED, ci, trim_spaces
-from scrubline.plans.layoffs.job import final_checks
-from scrubline.plans.layoffs.pipeline import FEED_COLUMNS, LayoffInputs, clean_layoffs
+from scrubline.plans.layoffs.job import publish_final
+from scrubline.plans.layoffs.pipeline import LayoffInputs, clean_layoffs
+from scrubline.session import cut_lineage
 from scrubline.sources.versions import VersionedTable
 
 
@@ -27,8 +29,8 @@ def company_scope(df: DataFrame, collation: str | None = FOLDED):
     return ci(trim_spaces(df["company"]), collation)
 
 
-def _touching(df: DataFrame, touched: DataFrame, collation: str | None, how: str) -> DataFrame:
-    return df.join(touched, company_scope(df, collation).eqNullSafe(touched["_t"]), how)
+def _touching(df: DataFrame, touched: DataFrame, collation: str | None) -> DataFrame:
+    return df.join(touched, company_scope(df, collation).eqNullSafe(touched["_t"]), "left_semi")
 
 
 def refresh_with_new_rows(
@@ -42,26 +44,32 @@ def refresh_with_new_rows(
 
     ``inputs.feed_b`` must already contain ``new_rows``.
     """
-    touched = new_rows.select(company_scope(new_rows, collation).alias("_t")).distinct()
+    names = cut_lineage(new_rows.select(trim_spaces("company").alias("company")).distinct())
+    touched = names.select(ci("company", collation).alias("_t")).distinct()
     scoped = LayoffInputs(
-        _touching(inputs.feed_a, touched, collation, "left_semi"),
-        _touching(inputs.feed_b, touched, collation, "left_semi"),
+        _touching(inputs.feed_a, touched, collation),
+        _touching(inputs.feed_b, touched, collation),
         inputs.recode_rules,
         inputs.entity_overrides,
     )
-    rebuilt = clean_layoffs(scoped, collation)
-    current = table.read()
-    if current is None:
-        kept = rebuilt.limit(0)
-    else:
-        scope = current.select(*FEED_COLUMNS)
-        kept = scope.join(touched, ci(scope["company"], collation).eqNullSafe(touched["_t"]), "left_anti")
-    result = table.publish(kept.unionByName(rebuilt.select(*FEED_COLUMNS)), final_checks, note="refresh")
-    if not result.published:
-        raise RuntimeError(f"refreshed table failed checks: {result.failed_checks}")
+    publish_final(table, clean_layoffs(scoped, collation), "refresh", groups=names)
     return table.read()
 
 
+def _arrived(cutoff: _dt.datetime):
+    return F.coalesce(F.col("date_added") <= F.lit(cutoff), F.lit(False))
+
+
+def build_until(
+    spark: SparkSession, inputs: LayoffInputs, base: str, cutoff: _dt.datetime, collation: str | None = FOLDED
+) -> VersionedTable:
+    """Publish the cleaned table of feed A and the feed B rows up to ``cutoff``."""
+    early = replace(inputs, feed_b=inputs.feed_b.where(_arrived(cutoff)))
+    table = VersionedTable(spark, f"{base}/final")
+    publish_final(table, clean_layoffs(early, collation), "initial")
+    return table
+
+
 def refresh_final_table(
     spark: SparkSession,
     inputs: LayoffInputs,
@@ -70,11 +78,5 @@ def refresh_final_table(
     collation: str | None = FOLDED,
 ) -> DataFrame:
     """Build from feed B rows up to ``cutoff``, then refresh with the later rows."""
-    arrived = F.col("date_added") <= F.lit(cutoff)
-    early = LayoffInputs(inputs.feed_a, inputs.feed_b.where(arrived), inputs.recode_rules, inputs.entity_overrides)
-    table = VersionedTable(spark, f"{base}/final")
-    first = table.publish(clean_layoffs(early, collation).select(*FEED_COLUMNS), final_checks, note="initial")
-    if not first.published:
-        raise RuntimeError(f"initial table failed checks: {first.failed_checks}")
-    late = inputs.feed_b.where(~arrived | F.col("date_added").isNull())
-    return refresh_with_new_rows(spark, table, inputs, late, collation)
+    table = build_until(spark, inputs, base, cutoff, collation)
+    return refresh_with_new_rows(spark, table, inputs, inputs.feed_b.where(~_arrived(cutoff)), collation)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.text import FOLDED
@@ -27,11 +27,12 @@ from scrubline.plans.layoffs import reports as R
 from scrubline.plans.layoffs.pipeline import (
     CUT_POINTS,
     FEED_COLUMNS,
+    NON_US_MARKER,
     LayoffInputs,
     clean_steps,
 )
 from scrubline.sources.tables import CLEAN_LAYOFF_SCHEMA, FEED_B_SCHEMA, csv_ingest
-from scrubline.sources.versions import VersionedTable
+from scrubline.sources.versions import PublishResult, VersionedTable, different_columns
 
 
 @dataclass
@@ -41,7 +42,6 @@ class LayoffJobResult:
     final_version: int | None
     final: DataFrame
     paths: dict[str, str] = field(default_factory=dict)
-    failed_checks: list[str] = field(default_factory=list)
 
 
 def stage_copies(spark: SparkSession, inputs: LayoffInputs, base: str) -> dict[str, DataFrame]:
@@ -64,54 +64,38 @@ def load_csv_feed(spark: SparkSession, csv_path: str, base: str) -> DataFrame:
     return table.read()
 
 
-def parsed_checks(input_rows: DataFrame, fraction_limit: bool = True):
-    """Checks a parsed staging candidate must pass before it is published.
+def check_columns(df: DataFrame) -> None:
+    """Stop before anything is written if ``df`` isn't shaped like the cleaned table."""
+    wrong = different_columns(df, CLEAN_LAYOFF_SCHEMA.fields)
+    if wrong or df.columns != FEED_COLUMNS:
+        raise RuntimeError(f"columns of another name, type or order than in the cleaned table: {wrong or df.columns}")
+
+
+def parse_faults(fraction_limit: bool = True) -> dict[str, Column]:
+    """What no row of a parsed staging table may be like, by name of the check.
 
     ``fraction_limit`` also rejects fractions outside 0 to 1; the cleaning job
     keeps such rows as they are.
     """
+    faults = {"location_marker_left": F.col("location").contains(NON_US_MARKER)}
+    if fraction_limit:
+        faults["fraction_out_of_range"] = (F.col("percentage_laid_off") < 0) | (F.col("percentage_laid_off") > 1)
+    return faults
 
-    def check(candidate: DataFrame) -> list[str]:
-        failed = []
-        types = {f.name: f.dataType.simpleString() for f in candidate.schema.fields}
-        if types.get("percentage_laid_off") != "decimal(5,4)":
-            failed.append("fraction_not_decimal")
-        if types.get("date") != "date":
-            failed.append("date_not_date")
-        stats = candidate.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("location").contains(", Non-U.S.")).alias("marked"),
-            F.count_if(
-                (F.col("percentage_laid_off") < 0) | (F.col("percentage_laid_off") > 1)
-            ).alias("out_of_range"),
-        ).first()
-        if stats["marked"]:
-            failed.append("location_marker_left")
-        if stats["rows"] != input_rows.count():
-            failed.append("row_count_changed")
-        if fraction_limit and stats["out_of_range"]:
-            failed.append("fraction_out_of_range")
-        return failed
-
-    return check
-
-
-def final_checks(candidate: DataFrame) -> list[str]:
-    """Checks the final cleaned table must pass before it becomes current."""
-    failed = []
-    if [f.name for f in candidate.schema.fields] != FEED_COLUMNS:
-        failed.append("columns")
-    if {f.name: f.dataType for f in candidate.schema.fields} != {f.name: f.dataType for f in CLEAN_LAYOFF_SCHEMA.fields}:
-        failed.append("types")
-    stats = candidate.agg(
-        F.count_if(F.col("total_laid_off").isNull() & F.col("percentage_laid_off").isNull()).alias("measureless"),
-        F.count_if(F.col("stage").isNull()).alias("no_stage"),
-    ).first()
-    if stats["measureless"]:
-        failed.append("rows_without_measures")
-    if stats["no_stage"]:
-        failed.append("rows_without_stage")
-    return failed
+
+def final_faults() -> dict[str, Column]:
+    """What no row of the final cleaned table may be like, by name of the check."""
+    measureless = F.col("total_laid_off").isNull() & F.col("percentage_laid_off").isNull()
+    return {"rows_without_measures": measureless, "rows_without_stage": F.col("stage").isNull()}
+
+
+def publish_final(table: VersionedTable, df: DataFrame, note: str, groups: DataFrame | None = None) -> PublishResult:
+    """Publish cleaned rows, or raise if they fail their checks; ``groups`` as in ``VersionedTable.publish``."""
+    check_columns(df)
+    result = table.publish(df, final_faults(), note=note, groups=groups)
+    if not result.published:
+        raise RuntimeError(f"cleaned rows failed checks: {result.failed_checks}")
+    return result
 
 
 def run_layoff_job(
@@ -126,15 +110,14 @@ def run_layoff_job(
     paths: dict[str, str] = {}
     copies = stage_copies(spark, inputs, base)
     staged = LayoffInputs(copies["layoff_feed_a"], copies["layoff_feed_b"], inputs.recode_rules, inputs.entity_overrides)
-    failed: list[str] = []
 
     def persist(name: str, df: DataFrame) -> DataFrame:
         if name == "layoff_parse_values":
             table = VersionedTable(spark, f"{base}/parsed")
             merged = steps_so_far["feed_merge_distinct"]
-            result = table.publish(df, parsed_checks(merged, fraction_limit=False), note=run_path)
+            check_columns(df)
+            result = table.publish(df, parse_faults(fraction_limit=False), merged.count(), note=run_path)
             if not result.published:
-                failed.extend(f"parsed:{c}" for c in result.failed_checks)
                 raise RuntimeError(f"parsed staging table failed checks: {result.failed_checks}")
             paths[name] = f"{base}/parsed"
             return table.read()
@@ -156,9 +139,7 @@ def run_layoff_job(
         paths[side] = path
 
     final_table = VersionedTable(spark, f"{base}/final")
-    result = final_table.publish(run.final.select(*FEED_COLUMNS), final_checks, note=run_path)
-    if not result.published:
-        raise RuntimeError(f"final table failed checks: {result.failed_checks}")
+    result = publish_final(final_table, run.final, run_path)
     final = final_table.read()
     paths["final"] = f"{base}/final"
 
@@ -167,7 +148,7 @@ def run_layoff_job(
         outputs.update({name: (f"{run_path}/reports/{name}", report) for name, report in R.REPORTS.items()})
     write_reports(final, outputs)
     paths.update({name: path for name, (path, _) in outputs.items()})
-    return LayoffJobResult(base, run_path, result.version, final, paths, failed)
+    return LayoffJobResult(base, run_path, result.version, final, paths)
 
 
 def write_reports(final: DataFrame, outputs: dict, parallel: int = 4) -> None:

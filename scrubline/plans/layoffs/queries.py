@@ -21,14 +21,18 @@ from scrubline.operators.analytics import consecutive_ids
 from scrubline.operators.clean import shared_columns
 from scrubline.operators.keys import collated_label_groups
 from scrubline.plans.layoffs import analyses as A
+from scrubline.plans.layoffs import corrections as C
 from scrubline.plans.layoffs import reports as R
-from scrubline.plans.layoffs.job import run_layoff_job
+from scrubline.plans.layoffs.incremental import build_until, refresh_final_table, refresh_with_new_rows
+from scrubline.plans.layoffs.job import check_columns, parse_faults, publish_final, run_layoff_job
 from scrubline.plans.layoffs.pipeline import (
     clean_layoffs,
     clean_steps,
     first_dedupe_removals,
     read_inputs,
 )
+from scrubline.plans.layoffs.spelling import spelling_rules
+from scrubline.plans.layoffs.stored_totals import changed_totals, spelled_totals, updated_totals
 from scrubline.session import cut_lineage, new_run_path
 from scrubline.sources.tables import read_table
 from scrubline.sources.versions import VersionedTable
@@ -321,12 +325,12 @@ def publish_validated_version(spark: SparkSession, data_dir: str, base: str | No
     A rejected candidate leaves the version before it current, and its failed
     checks are appended to ``<base>/failed_checks``.
     """
-    from scrubline.plans.layoffs.job import parsed_checks
-
     run = clean_steps(read_inputs(spark, data_dir), upto="layoff_parse_values")
     base = base or new_run_path(spark, "parsed_versions")
     table = VersionedTable(spark, base)
-    result = table.publish(run.steps["layoff_parse_values"], parsed_checks(run.steps["feed_merge_distinct"]))
+    candidate = run.steps["layoff_parse_values"]
+    check_columns(candidate)
+    result = table.publish(candidate, parse_faults(), run.steps["feed_merge_distinct"].count())
     if result.failed_checks:
         failed = spark.createDataFrame([(c,) for c in result.failed_checks], "failed_check string")
         failed.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(f"{base}/failed_checks")
@@ -338,8 +342,6 @@ def publish_validated_version(spark: SparkSession, data_dir: str, base: str | No
 
 def final_table_upsert(spark: SparkSession, data_dir: str, cutoff: _dt.datetime | None = None) -> DataFrame:
     """Build the final table from feed B rows up to ``cutoff``, then refresh it with the rest."""
-    from scrubline.plans.layoffs.incremental import refresh_final_table
-
     inputs = read_inputs(spark, data_dir)
     if cutoff is None:
         # By default the newest fifth of feed B arrives after the first build.
@@ -348,6 +350,45 @@ def final_table_upsert(spark: SparkSession, data_dir: str, cutoff: _dt.datetime
     return refresh_final_table(spark, inputs, base, cutoff)
 
 
+def apply_layoff_corrections(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Correct the published table by hand-entered corrections; return it.
+
+    Corrections that can't be read become the table ``<base>/unreadable``, with their raw
+    texts.  Given the ``base`` of a run that was stopped, the table is not built anew.
+    """
+    base = base or new_run_path(spark, "layoff_corrections")
+    entered = read_table(spark, data_dir, "layoff_corrections")
+    table = VersionedTable(spark, f"{base}/final")
+    if table.current_version() is None:
+        publish_final(table, cleaned(spark, data_dir), "initial")
+    VersionedTable(spark, f"{base}/unreadable").publish(C.unreadable_corrections(entered), note="unreadable")
+    return C.apply_corrections(table, entered)
+
+
+def correction_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each correction, and which of its texts can't be read."""
+    return C.receipts(cut_lineage(cleaned(spark, data_dir)), read_table(spark, data_dir, "layoff_corrections"))
+
+
+def company_spelling_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recode rules for company names that were mistyped in hand-entered corrections."""
+    entered = read_table(spark, data_dir, "layoff_corrections")
+    return spelling_rules(entered, cleaned(spark, data_dir), read_table(spark, data_dir, "recode_rules"))
+
+
+def report_changes_after_load(spark: SparkSession, data_dir: str, cutoff: _dt.datetime = _dt.datetime(2025, 7, 1)) -> DataFrame:
+    """Report totals that changed with the feed B rows that arrived after ``cutoff``.
+
+    The totals are stored before the load and then updated from changed rows alone.
+    """
+    inputs = read_inputs(spark, data_dir)
+    table = build_until(spark, inputs, new_run_path(spark, "report_changes"), cutoff)
+    before = cut_lineage(spelled_totals(table.read()))
+    late = inputs.feed_b.where(F.col("date_added") > F.lit(cutoff))
+    refresh_with_new_rows(spark, table, inputs, late)
+    return changed_totals(before, cut_lineage(updated_totals(before, table.changed_rows())))
+
+
 def feed_b_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream feed B into an aligned staging table; return what the table holds."""
     from scrubline.streaming.feed_load import stream_aligned_feed

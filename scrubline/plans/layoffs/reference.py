@@ -275,6 +275,49 @@ QUERIES["feed_count_retype_errors"] = f"""SELECT date_added, source, company, co
     FROM layoff_feed_b
     WHERE total_laid_off IS NOT NULL AND trim(total_laid_off, ' ') <> '' AND {int_text('total_laid_off')} IS NULL"""
 
+# Corrections with typed values, the columns that can't be read, and for each event the one that counts.
+_CORRECTIONS = f""", typed AS (
+    SELECT correction_id, entered_at, withdrawn, trim(company, ' ') AS company, location, {mdy_date('date')} AS date,
+        {int_text('total_laid_off')} AS total_laid_off, {fraction_text('percentage_laid_off')} AS percentage_laid_off,
+        total_laid_off AS raw_count, percentage_laid_off AS raw_fraction
+    FROM layoff_corrections),
+entered AS (
+    SELECT *, nullif(concat_ws(',', CASE WHEN company IS NULL THEN 'company' END, CASE WHEN location IS NULL THEN 'location' END,
+        CASE WHEN date IS NULL THEN 'date' END,
+        CASE WHEN coalesce(trim(raw_count, ' '), '') <> '' AND total_laid_off IS NULL THEN 'total_laid_off' END,
+        CASE WHEN coalesce(trim(raw_fraction, ' '), '') <> '' AND percentage_laid_off IS NULL THEN 'percentage_laid_off' END), '') AS unreadable
+    FROM typed),
+deciding AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {fold('company')}, {fold('location')}, date ORDER BY entered_at DESC, correction_id DESC) AS place
+        FROM entered WHERE unreadable IS NULL) WHERE place = 1)
+"""
+_SAME_EVENT = f"{fold('f.company')} = {fold('d.company')} AND {fold('f.location')} = {fold('d.location')} AND f.date = d.date"
+QUERIES["apply_layoff_corrections"] = f"""{_CORRECTIONS} SELECT f.company, f.location, f.industry,
+        coalesce(d.total_laid_off, f.total_laid_off) AS total_laid_off, coalesce(d.percentage_laid_off, f.percentage_laid_off) AS percentage_laid_off,
+        f.date, f.stage, f.country, f.funds_raised_millions
+    FROM final f LEFT JOIN deciding d ON {_SAME_EVENT} WHERE NOT coalesce(d.withdrawn, false)"""
+QUERIES["correction_receipts"] = f"""{_CORRECTIONS}, hits AS (
+        SELECT d.correction_id, {fold('d.company')} AS c, {fold('d.location')} AS l, d.date, count(*) AS n
+        FROM final f JOIN deciding d ON {_SAME_EVENT} GROUP BY ALL)
+    SELECT e.correction_id,
+        CASE WHEN e.unreadable IS NOT NULL THEN 'unreadable' WHEN h.n IS NULL THEN 'unmatched'
+             WHEN h.correction_id <> e.correction_id THEN 'superseded' ELSE 'applied' END AS outcome,
+        e.unreadable, CASE WHEN e.unreadable IS NULL AND h.correction_id = e.correction_id THEN h.n ELSE 0 END AS rows_changed
+    FROM entered e LEFT JOIN hits h ON {fold('e.company')} = h.c AND {fold('e.location')} = h.l AND e.date = h.date"""
+_PLAIN = "strip_accents(lower(trim(company, ' ')))"
+QUERIES["company_spelling_rules"] = f""", known AS (
+        SELECT {_PLAIN} AS name, min(trim(company, ' ')) AS spelling FROM final WHERE company IS NOT NULL GROUP BY 1),
+    entered AS (
+        SELECT {_PLAIN} AS name, min(trim(company, ' ')) AS spelling, count(*) AS uses FROM layoff_corrections
+        WHERE company IS NOT NULL AND {_PLAIN} NOT IN (SELECT name FROM known) GROUP BY 1),
+    meant AS (
+        SELECT e.spelling AS match_value, min(k.spelling) AS new_value, e.uses
+        FROM entered e JOIN known k ON abs(length(e.name) - length(k.name)) <= 1 AND damerau_levenshtein(e.name, k.name) = 1
+        GROUP BY e.name, e.spelling, e.uses HAVING count(*) = 1)
+    SELECT (SELECT max(rule_id) FROM recode_rules) + row_number() OVER (ORDER BY match_value) AS rule_id,
+        (SELECT max(priority) FROM recode_rules) + 1 AS priority, 'company' AS target_column, 'company' AS match_column,
+        'equals' AS match_kind, match_value, new_value, uses FROM meant"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to a complete DuckDB statement."""

@@ -68,6 +68,20 @@ CLEAN_LAYOFF_SCHEMA = T.StructType(
     ]
 )
 
+# Hand-entered corrections of published events; measures and dates are text.
+CORRECTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("correction_id", L),
+        T.StructField("entered_at", T.TimestampNTZType()),
+        T.StructField("company", S),
+        T.StructField("location", S),
+        T.StructField("date", S),
+        T.StructField("withdrawn", T.BooleanType()),
+        T.StructField("total_laid_off", S),
+        T.StructField("percentage_laid_off", S),
+    ]
+)
+
 RECODE_RULES_SCHEMA = T.StructType(
     [
         T.StructField("rule_id", I),
@@ -130,6 +144,7 @@ DEPARTMENTS_SCHEMA = T.StructType(
 DECLARED = {
     "layoff_feed_a": FEED_A_SCHEMA,
     "layoff_feed_b": FEED_B_SCHEMA,
+    "layoff_corrections": CORRECTIONS_SCHEMA,
     "recode_rules": RECODE_RULES_SCHEMA,
     "entity_overrides": ENTITY_OVERRIDES_SCHEMA,
     "employee_demographics": DEMOGRAPHICS_SCHEMA,

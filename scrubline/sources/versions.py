@@ -1,11 +1,16 @@
 """Versioned tables: publish a whole new version, or keep the old one.
 
-A table lives in a folder.  Each publish writes the rows to a new, never used
+A table lives in a folder.  Each publish writes rows to a new, never used
 sub-folder and only then appends one row to the folder's manifest.  Readers
 resolve the current version from the manifest, so they never see a half
 written version, and a run that stops midway leaves the previous version
 current.  Nothing is deleted: an abandoned write is an unreferenced folder.
 
+A version is either whole, or holds only the groups that changed since the
+version before it: all rows of some companies, say.  Such a version leaves the
+files of all other groups in place, and a reader takes every group from the last
+version that wrote it.
+
 The manifest is tiny (one row per publish); reading it is a metadata lookup,
 not a scan of the table.
 """
@@ -13,13 +18,17 @@ not a scan of the table.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scrubline.functions.text import ci
+
 _MANIFEST = "_manifest"
 
 MANIFEST_SCHEMA = T.StructType(
@@ -29,6 +38,8 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("published_at", T.TimestampNTZType()),
         T.StructField("note", T.StringType()),
+        # Where the changed groups of a version are listed; NULL for a whole one.
+        T.StructField("groups_path", T.StringType()),
     ]
 )
 
@@ -61,42 +72,100 @@ class VersionedTable:
                 return None
             raise
 
-    def current_entry(self):
+    def current_parts(self) -> list[Row]:
+        """Manifest rows that make up the current version: the last whole one and what changed since."""
         manifest = self._manifest()
-        if manifest is None:
-            return None
-        return manifest.orderBy(F.col("version").desc()).select("version", "path", "rows").first()
+        entries = [] if manifest is None else manifest.orderBy(F.col("version").desc()).collect()
+        whole = next((i for i, e in enumerate(entries) if e["groups_path"] is None), -1)
+        return entries[whole::-1] if whole >= 0 else []
 
     def current_version(self) -> int | None:
-        entry = self.current_entry()
-        return None if entry is None else int(entry["version"])
+        parts = self.current_parts()
+        return int(parts[-1]["version"]) if parts else None
 
     def read(self) -> DataFrame | None:
         """Rows of the current version, or None if nothing was published."""
-        entry = self.current_entry()
-        if entry is None:
-            return None
-        return self.spark.read.parquet(entry["path"])
+        parts = self.current_parts()
+        return self._read_parts(parts) if parts else None
 
-    def publish(self, df: DataFrame, checks=None, note: str = "") -> PublishResult:
-        """Write ``df`` as a new version and make it current if checks pass.
+    def changed_rows(self) -> DataFrame:
+        """Rows that the current version took away (``change`` -1) and brought (``change`` 1).
 
-        ``checks`` is a callable taking the written version (read back from
-        storage) and returning the names of the checks that failed.  The data is
-        written before the checks run, so they see exactly what readers would.
+        These are all rows of the groups it replaced, so a row that stayed the same is
+        listed with both; only those groups' new rows and the version before are read.
+        """
+        *before, last = self.current_parts()
+        if not before:
+            raise ValueError("the current version is a whole one")
+        old = self._read_parts(before)
+        listed = self.spark.read.parquet(last["groups_path"])
+        (key,) = listed.columns
+        groups = listed.select(ci(key).alias("_group")).distinct()
+        gone = old.join(groups, ci(old[key]).eqNullSafe(groups["_group"]), "left_semi")
+        new = self.spark.read.schema(old.schema).parquet(last["path"])
+        return gone.withColumn("change", F.lit(-1)).unionByName(new.withColumn("change", F.lit(1)))
+
+    def _read_parts(self, parts: Sequence[Row]) -> DataFrame:
+        whole = self.spark.read.parquet(parts[0]["path"])
+        if len(parts) == 1:
+            return whole
+        number = F.lit(parts[0]["version"]).alias("_written")
+        rows, groups = [whole.select("*", number)], []
+        for p in parts[1:]:
+            number = F.lit(p["version"]).alias("_written")
+            rows.append(self.spark.read.schema(whole.schema).parquet(p["path"]).select("*", number))
+            groups.append(self.spark.read.parquet(p["groups_path"]).select("*", number))
+        written = functools.reduce(DataFrame.unionByName, rows)
+        listed = functools.reduce(DataFrame.unionByName, groups)
+        (key,) = [c for c in listed.columns if c != "_written"]
+        last = listed.groupBy(ci(key).alias("_group")).agg(F.max("_written").alias("_last"))
+        current = written.join(last, ci(written[key]).eqNullSafe(last["_group"]), "left")
+        return current.where(F.col("_last").isNull() | (F.col("_last") == F.col("_written"))).select(*whole.columns)
+
+    def publish(
+        self,
+        df: DataFrame,
+        forbidden: Mapping[str, Column] | None = None,
+        rows: int | None = None,
+        note: str = "",
+        groups: DataFrame | None = None,
+    ) -> PublishResult:
+        """Write ``df`` as a new version and make it current if it passes its checks.
+
+        ``forbidden`` names conditions that no row may meet, and ``rows``, if given, is
+        the number of rows that must arrive.  Both are measured while ``df`` is
+        written, so the new version isn't read for them.
+
+        ``groups``, a table of one text column of ``df``, makes ``df`` replace only the
+        rows of these groups, compared ignoring case and accents; a group without rows
+        in ``df`` disappears.  All other groups keep their files.
         """
         current = self.current_version()
+        if groups is not None and current is None:
+            raise ValueError("groups can only be replaced in a table that has a version")
         version = 1 if current is None else current + 1
         path = f"{self.base}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path)
-        failed = list(checks(written)) if checks is not None else []
+        forbidden = dict(forbidden or {})
+        measured = Observation()
+        counts = [F.count_if(cond).alias(name) for name, cond in forbidden.items()]
+        df.observe(measured, F.count(F.lit(1)).alias("_rows"), *counts).write.mode("errorifexists").parquet(f"{path}/rows")
+        found = measured.get
+        failed = [name for name in forbidden if found[name]]
+        if rows is not None and found["_rows"] != rows:
+            failed.append("row_count_changed")
         if failed:
             return PublishResult(False, current, failed)
-        rows = written.count()
-        entry = self.spark.createDataFrame(
-            [(version, path, rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), note)],
-            MANIFEST_SCHEMA,
-        )
+        groups_path = None
+        if groups is not None:
+            groups_path = f"{path}/groups"
+            groups.write.mode("errorifexists").parquet(groups_path)
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(version, f"{path}/rows", found["_rows"], now, note, groups_path)], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return PublishResult(True, version)
+
+
+def different_columns(df: DataFrame, wanted: Sequence[T.StructField]) -> list[str]:
+    """Names of ``wanted`` columns that ``df`` lacks or has in another type."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return [f.name for f in wanted if types.get(f.name) != f.dataType]

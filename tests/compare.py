@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 TABLES = [
     "layoff_feed_a",
     "layoff_feed_b",
+    "layoff_corrections",
     "recode_rules",
     "entity_overrides",
     "departments",

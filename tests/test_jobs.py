@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from scrubline.functions.text import ci
 from scrubline.plans.employees import maintenance as M
 from scrubline.plans.layoffs import queries as L
 from scrubline.plans.layoffs.incremental import refresh_final_table
@@ -32,13 +33,36 @@ def test_failed_publish_keeps_previous_version(spark, scratch):
     good = spark.createDataFrame([(1,), (2,)], "x int")
     assert table.publish(good).published
     bad = spark.createDataFrame([(-1,)], "x int")
-    result = table.publish(bad, lambda df: ["negative"] if df.where("x < 0").count() else [])
-    assert not result.published and result.failed_checks == ["negative"]
+    result = table.publish(bad, {"negative": F.col("x") < 0}, rows=2)
+    assert not result.published and result.failed_checks == ["negative", "row_count_changed"]
     assert rows(table.read()) == [(1,), (2,)]
     assert table.publish(spark.createDataFrame([(3,)], "x int")).version == 2
     assert rows(table.read()) == [(3,)]
 
 
+def _files(folder):
+    return {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_replaced_groups_leave_the_files_of_others(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "t"))
+    names = "company string, x int"
+    groups = lambda *c: spark.createDataFrame([(n,) for n in c], "company string")
+    table.publish(spark.createDataFrame([("Acme", 1), ("ÀCME", 2), ("Borel", 3), (None, 4), ("Corvo", 5)], names))
+    before = _files(table.base)
+    new = spark.createDataFrame([("acme", 10)], names)
+    assert not table.publish(new, {"ten": F.col("x") == 10}, groups=groups("acme")).published
+    assert table.current_version() == 1
+    table.publish(new, groups=groups("acme", None))
+    assert rows(table.read()) == sorted([("acme", 10), ("Borel", 3), ("Corvo", 5)], key=repr)
+    table.publish(spark.createDataFrame([(None, 7)], names), groups=groups("Acme", None))
+    table.publish(spark.createDataFrame([], names), groups=groups("corvo"))
+    assert rows(table.read()) == sorted([(None, 7), ("Borel", 3)], key=repr)
+    assert before.items() <= _files(table.base).items()
+    table.publish(table.read())
+    assert len(table.current_parts()) == 1 and table.read().count() == 2
+
+
 def test_rejected_feed_leaves_the_version_before_it(spark, scratch):
     """Feeds made up for the test; the second one reports more than the whole staff laid off."""
     base = os.path.join(scratch, "parsed")
@@ -150,8 +174,15 @@ def test_purge_is_idempotent_and_keeps_null_ages(spark, small_dir, scratch):
 def test_refresh_equals_full_rebuild(spark, small_dir, scratch):
     inputs = read_inputs(spark, small_dir)
     cutoff = dt.datetime(2023, 6, 1)
-    refreshed = refresh_final_table(spark, inputs, os.path.join(scratch, "upsert"), cutoff)
+    base = os.path.join(scratch, "upsert")
+    refreshed = refresh_final_table(spark, inputs, base, cutoff)
     assert _multiset(refreshed) == _multiset(clean_layoffs(inputs))
+    # The refresh wrote rows of the companies that the late rows name, and no others.
+    first, second = VersionedTable(spark, f"{base}/final").current_parts()
+    late = inputs.feed_b.where(F.col("date_added") > F.lit(cutoff)).select(ci(F.trim("company")).alias("c")).distinct()
+    written = spark.read.parquet(second["path"])
+    assert 0 < written.count() < refreshed.count()
+    assert written.join(late, ci(written["company"]).eqNullSafe(late["c"]), "left_anti").count() == 0
 
 
 def test_clustered_layout_round_trip_and_lookup(spark, small_dir, scratch):

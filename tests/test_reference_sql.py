@@ -10,6 +10,7 @@ import os
 
 import pytest
 
+from scrubline.plans.employees import history as H
 from scrubline.plans.employees import maintenance as M
 from scrubline.plans.employees import queries as E
 from scrubline.plans.layoffs import queries as L
@@ -27,7 +28,7 @@ REFERENCE = all_reference_sql()
 def query_function(name):
     if name in RENAMED:
         return RENAMED[name]
-    for module in (L, E, M):
+    for module in (L, E, M, H):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn
