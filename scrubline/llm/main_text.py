@@ -11,10 +11,10 @@ the template and those rules leave.  An element that contains an article is neve
 template itself; what it repeats beside the article goes, child by child.
 
 Authors repeat headings, list items, table cells, single words and short paragraphs
-too.  Inside an article these go only as part of a larger block that recurs; outside,
-alone as well if they are on a large share of the host's pages.  Surroundings that are
-alike count once, so copies of a page or an article don't make its text template.
-Versions of an article that differ do: what five of them share is lost.
+too, and inside an article any paragraph.  There these go only as part of a larger
+block that recurs; outside, alone as well if they recur more often than a block must.
+Surroundings that are alike count once, so copies of a page or an article don't make
+its text template.
 
 Defined cases: NULL or empty html gives an empty text; a page whose url has no
 host loses no template; unclosed and misnested tags are closed as browsers do
@@ -37,10 +37,10 @@ from pyspark.sql import functions as F
 from scrubline.llm.word_hashes import slices
 from scrubline.session import cut_lineage
 
-# A block is template if it recurs in so many surroundings, however large the host
-# is; a smaller part must also be on this share of the host's pages.
-MIN_PAGES, MIN_SHARE = 5, 0.1
-# A paragraph of fewer words is a smaller part.
+# A block is template if it recurs in so many surroundings, and a smaller part outside
+# articles in so many, however large the host is.
+MIN_PAGES, MIN_PART_PAGES = 5, 10
+# Outside articles, a paragraph of so many words is a block.
 MIN_WORDS = 5
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.S)
@@ -227,7 +227,7 @@ def subtrees(root: Node) -> list[tuple[Node, int, int]]:
     for node, home, inside in nodes:
         if id(node) not in digests or node.wraps or node.tag in ("", "html", "body", *CONTENT):
             continue
-        part = node.tag in PARTS or (node.tag == "p" and words[id(node)] < MIN_WORDS)
+        part = node.tag in PARTS or (node.tag == "p" and (inside or words[id(node)] < MIN_WORDS))
         if not (part and inside):
             found.append((node, number(node) & ~1 if part else number(node) | 1, number(home)))
     return found
@@ -259,16 +259,15 @@ def extract(page: str, template: frozenset[int] | set[int] = frozenset()) -> str
     return "\n\n".join(t for t in texts if t)
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_part_pages: int = MIN_PART_PAGES) -> DataFrame:
     """Subtrees of each page that recur on its host: ``page`` (see ``_page``) and ``template`` (array of hashes)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2):
             rows = []
             for key, host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                whole = int.from_bytes(hashlib.blake2b((page or "").encode(), digest_size=8).digest(), "little", signed=True)
-                # A subtree counts once a page.  The row without one counts the page itself.
-                homes = {subtree: home for _, subtree, home in reversed(subtrees(parse(page or "")))} | {None: whole}
+                # A subtree counts once a page.
+                homes = {subtree: home for _, subtree, home in reversed(subtrees(parse(page or "")))}
                 rows.extend((key, host, subtree, home) for subtree, home in homes.items())
             columns = zip(*rows) if rows else [()] * 4
             types = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
@@ -277,12 +276,9 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     found = pages.select(_page().alias("page"), _host().alias("host"), "html").where("host IS NOT NULL")
     found = cut_lineage(found.mapInArrow(find, "page long, host string, subtree long, home long"))
     counted = found.select("host", "subtree", "home").distinct().groupBy("host", "subtree").agg(F.count("*").alias("places"))
-    counted = cut_lineage(counted.where((F.col("places") >= min_pages) | F.col("subtree").isNull()))
-    many = counted.where("subtree IS NULL").select("host", F.col("places").alias("all_pages"))
-    block = F.col("subtree").bitwiseAND(F.lit(1)) == 1
-    recurring = counted.where("subtree IS NOT NULL").join(many, "host").where(block | (F.col("places") >= min_share * F.col("all_pages")))
-    # Both are written, so that their sizes decide how they are joined.
-    recurring = cut_lineage(recurring.select("host", "subtree"))
+    # Written, so that its size decides how it is joined.
+    needed = F.when(F.col("subtree").bitwiseAND(F.lit(1)) == 1, min_pages).otherwise(min_part_pages)
+    recurring = cut_lineage(counted.where(F.col("places") >= needed).select("host", "subtree"))
     return cut_lineage(found.join(recurring, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template")))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from scrubline.llm.main_text import extract, main_text, site_templates
+from collections import defaultdict
+
+from scrubline.llm.main_text import MIN_PAGES, MIN_PART_PAGES, extract, main_text, parse, site_templates, subtrees
 
 # Invented pages.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -82,3 +84,22 @@ def test_an_article_is_not_dropped_with_its_wrapper():
     assert extract('<div class="sidebar"><main>Own</main></div><p>Longer text</p>') == "Own\n\nLonger text"
     teaser = '<aside><article>Teaser</article></aside>'
     assert extract(f"<article>Own text</article>{teaser}") == extract(f"<div>Own text</div>{teaser}") == "Own text"
+
+
+def test_articles_keep_paragraphs_that_recur(spark):
+    page = "<body><article><p>Own words {0}</p><p>Prices include all taxes and fees.</p></article><div>{0}</div></body>"
+    assert texts(spark, [page.format(i) for i in range(20)]) == [f"Own words {i}\n\nPrices include all taxes and fees." for i in range(20)]
+
+
+def test_same_templates_as_a_plain_count(spark):
+    blocks = ["<div>menu <b>one</b></div>", "<section><p>Some rather long notice text</p></section>", "<p>Outside any article, six words</p>", "<ul><li>a<li>b</ul>"]
+    pages = [(i, f"http://{'ab'[i % 2]}.example/{i}", f"<body>{''.join(b for j, b in enumerate(blocks) if i % (j + 2))}<div>own {i}</div></body>") for i in range(24)]
+    places = defaultdict(set)
+    for _, url, page in pages:
+        for _, subtree, home in subtrees(parse(page)):
+            places[url[7], subtree].add(home)
+    want = {i: {s for _, s, _ in subtrees(parse(page)) if len(places[url[7], s]) >= (MIN_PAGES if s % 2 else MIN_PART_PAGES)} for i, url, page in pages}
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    keyed = df.selectExpr("page_id", "xxhash64(page_id, url, html) AS page").join(site_templates(df), "page")
+    assert {r["page_id"]: set(r["template"]) for r in keyed.collect()} == {i: t for i, t in want.items() if t}
+    assert any(want.values())
