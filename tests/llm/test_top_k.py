@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+
 from scrubline.llm import top_k
 from scrubline.llm.top_k import top_k as search
 
@@ -44,3 +46,19 @@ def test_fewer_candidates_than_k_and_empty_table(spark):
     got = search(df, df.where("vec_id = 0"), k=20)
     assert sorted(map(tuple, got.collect())) == brute(rows, {0}, 20)
     assert search(df.where("vec_id < 0"), df.where("vec_id < 0")).collect() == []
+
+
+def test_large_components_and_rows_without_an_id(spark):
+    rows = [(i, [float(i), 0.5]) for i in range(30)] + [(40, [4e7, 1.0]), (41, [-4e7, 3e8]), (60, [1e5, 2.0]), (61, [1e30, 0.0])]
+    asked = {0, 20, 40, 60}
+    df = table(spark, [*rows[:-1], (None, [9.0, 9.0])])
+    assert sorted(map(tuple, search(df, df.where("vec_id % 20 = 0"), k=40).collect())) == brute(rows[:-1], asked, 40)
+    with pytest.raises(Exception, match="more than 64 bits"):
+        search(table(spark, rows), df.where("vec_id = 20"), k=3).collect()
+
+
+def test_rows_hold_one_matrix_and_many_tasks_share_the_search(spark):
+    df = table(spark, [(i, [float(i % 7), 1.0]) for i in range(400)]).repartition(4)
+    lists = search(df, df.where("vec_id % 20 = 0"), tile_rows=20)
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan and "Join" not in plan
