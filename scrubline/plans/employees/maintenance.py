@@ -74,23 +74,26 @@ def demographics_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the corrections and purge retirees, as one new version."""
     dem = read_table(spark, data_dir, "employee_demographics")
     upd = read_table(spark, data_dir, "demographic_updates")
     table = VersionedTable(spark, new_run_path(spark, "employee_demographics"))
-    current = publish_updated(spark, table, dem, upd)
-    return publish_purged(spark, table, current)
+    return publish_purged(spark, table, apply_updates(dem, upd))
 
 
 def employee_refresh(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Load new pay rows and employees, apply corrections, purge retirees; return payroll with demographics.
 
-    Both tables get new versions below ``base``.  A run that stopped midway and is
+    Each table gets one new version below ``base``, so no reader sees an employee who is
+    about to be purged.  A run that stopped midway and is
     started again with the same ``base`` reads no insert twice and publishes the
     same rows.
     """
     base = base or new_run_path(spark, "employee_refresh")
     dem = read_table(spark, data_dir, "employee_demographics")
     run_insert_stream(spark, data_dir, dem, base, glob="salary_inserts.parquet")
-    salary, people = publish_tables(spark, read_table(spark, data_dir, "employee_salary"), dem, base)
-    updated = publish_updated(spark, people, people.read(), read_table(spark, data_dir, "demographic_updates"))
-    return pay_with_demographics(salary.read(), publish_purged(spark, people, updated))
+    updates = read_table(spark, data_dir, "demographic_updates")
+    salary, people = publish_tables(
+        spark, read_table(spark, data_dir, "employee_salary"), dem, base, finish=lambda rows: purge_retired(apply_updates(rows, updates))
+    )
+    return pay_with_demographics(salary.read(), people.read())

@@ -23,6 +23,7 @@ from scrubline.operators.keys import collated_label_groups
 from scrubline.plans.layoffs import analyses as A
 from scrubline.plans.layoffs import corrections as C
 from scrubline.plans.layoffs import reports as R
+from scrubline.plans.layoffs.growth import monthly_profiles, running_profile
 from scrubline.plans.layoffs.incremental import build_until, refresh_final_table, refresh_with_new_rows
 from scrubline.plans.layoffs.job import check_columns, parse_faults, publish_final, run_layoff_job
 from scrubline.plans.layoffs.pipeline import (
@@ -33,7 +34,7 @@ from scrubline.plans.layoffs.pipeline import (
 )
 from scrubline.plans.layoffs.spelling import spelling_rules
 from scrubline.plans.layoffs.stored_totals import changed_totals, spelled_totals, updated_totals
-from scrubline.session import cut_lineage, new_run_path
+from scrubline.session import cut_lineage, new_run_path, workspace
 from scrubline.sources.tables import read_table
 from scrubline.sources.versions import VersionedTable
 
@@ -47,6 +48,11 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_layoffs(read_inputs(spark, data_dir))
 
 
+def side_table(spark: SparkSession, name: str) -> VersionedTable:
+    """The table of that name in which single steps leave their side reports; its last version is the last run's."""
+    return VersionedTable(spark, workspace(spark, "side_tables", name))
+
+
 # -- pipeline steps -----------------------------------------------------------
 
 
@@ -74,9 +80,9 @@ def feed_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_count_retype(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed B with integer counts; rows whose count is not a number are written aside."""
+    """Feed B with integer counts; ``side_table("count_errors")`` gets the rows whose count is no number."""
     run = clean_steps(read_inputs(spark, data_dir), upto="feed_count_retype")
-    cut_lineage(run.count_errors)
+    side_table(spark, "count_errors").publish(run.count_errors)
     return run.steps["feed_count_retype"]
 
 
@@ -106,9 +112,9 @@ def merge_reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layoff_parse_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed staging table, and aside the rows that could not be read; return the table."""
+    """Write and return the typed staging table; ``side_table("quarantine")`` gets the rows that could not be read."""
     run = clean_steps(read_inputs(spark, data_dir), upto="layoff_parse_values")
-    cut_lineage(run.quarantine)
+    side_table(spark, "quarantine").publish(run.quarantine)
     return run.steps["layoff_parse_values"]
 
 
@@ -397,6 +403,18 @@ def feed_b_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_aligned_feed(spark, data_dir, "layoff_feed_b", base)
 
 
+def live_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and people laid off per month, from feed B read as a stream."""
+    from scrubline.streaming.monthly_totals import stream_monthly_totals
+
+    return stream_monthly_totals(spark, data_dir, new_run_path(spark, "live_monthly_totals"), glob="layoff_feed_b.parquet")
+
+
+def feed_growth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, companies and median count of feed B so far, month by month, from stored profiles."""
+    return running_profile(cut_lineage(monthly_profiles(read_table(spark, data_dir, "layoff_feed_b"))))
+
+
 def layoff_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged rows whose fraction or date text could not be read, with the raw texts."""
     return clean_steps(read_inputs(spark, data_dir), upto="layoff_parse_values").quarantine

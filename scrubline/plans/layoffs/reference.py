@@ -304,6 +304,14 @@ QUERIES["correction_receipts"] = f"""{_CORRECTIONS}, hits AS (
              WHEN h.correction_id <> e.correction_id THEN 'superseded' ELSE 'applied' END AS outcome,
         e.unreadable, CASE WHEN e.unreadable IS NULL AND h.correction_id = e.correction_id THEN h.n ELSE 0 END AS rows_changed
     FROM entered e LEFT JOIN hits h ON {fold('e.company')} = h.c AND {fold('e.location')} = h.l AND e.date = h.date"""
+QUERIES["live_monthly_totals"] = f""", reports AS (
+        SELECT {fold("trim(company, ' ')")} AS c, {fold("replace(location, ', Non-U.S.', '')")} AS l, {mdy_date('date')} AS d,
+            {int_text('total_laid_off')} AS n, date_added
+        FROM layoff_feed_b),
+    events AS (
+        SELECT c, l, d, first(n ORDER BY date_added DESC, n DESC) FILTER (WHERE n IS NOT NULL) AS n
+        FROM reports WHERE c IS NOT NULL AND l IS NOT NULL AND d IS NOT NULL GROUP BY ALL)
+    SELECT strftime(d, '%Y-%m') AS month, count(*) AS events, CAST(sum(n) AS BIGINT) AS total_letgo FROM events GROUP BY 1"""
 _PLAIN = "strip_accents(lower(trim(company, ' ')))"
 QUERIES["company_spelling_rules"] = f""", known AS (
         SELECT {_PLAIN} AS name, min(trim(company, ' ')) AS spelling FROM final WHERE company IS NOT NULL GROUP BY 1),

@@ -6,6 +6,9 @@ partitioned by ranges of that key and the date and sorted by both, so the
 statistics of files and row groups lead a lookup to the few that hold its rows.
 A very large entity is split by date.  The map from spellings to keys is stored
 beside the rows.
+
+For repeated joins and fills on entity and date, ``write_bucketed`` deals the rows to
+buckets by both instead: Spark then joins and groups them without moving them.
 """
 
 from __future__ import annotations
@@ -42,3 +45,19 @@ def lookup_clustered(spark: SparkSession, path: str, key: str, value: str, colla
     folded = spellings.agg(F.min("_key")).first()[0]
     kcol = f"{key}_key"
     return spark.read.parquet(f"{path}/rows").where(F.col(kcol) == F.lit(folded)).drop(kcol)
+
+
+def write_bucketed(
+    df: DataFrame, table: str, path: str, key: str, date_col: str, buckets: int, collation: str | None = FOLDED
+) -> DataFrame:
+    """Write ``df`` at ``path`` as ``table`` of the session's catalog, in buckets by folded ``key`` and ``date_col``.
+
+    Joins and groupings on ``<key>_key`` and ``date_col`` read the buckets as they lie.  All
+    rows of one entity and date share a bucket; choose ``buckets`` so that each fits a task.
+    """
+    kcol = f"{key}_key"
+    keyed = add_folded_key(df, key, kcol, collation)
+    # Dealt out as the buckets are, so that each bucket is one file.
+    dealt = keyed.repartition(buckets, kcol, date_col)
+    dealt.write.bucketBy(buckets, kcol, date_col).sortBy(kcol, date_col).option("path", path).saveAsTable(table, mode="errorifexists")
+    return df.sparkSession.table(table)

@@ -22,6 +22,8 @@ stopped and started again therefore publishes every row once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,14 +95,20 @@ def present_ids_report(spark: SparkSession, base: str) -> DataFrame:
     return streamed_inserts(spark, base).where(F.col("already_present")).drop("already_present")
 
 
-def publish_tables(spark: SparkSession, salary: DataFrame, demographics: DataFrame, base: str) -> tuple[VersionedTable, VersionedTable]:
+def publish_tables(
+    spark: SparkSession,
+    salary: DataFrame,
+    demographics: DataFrame,
+    base: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> tuple[VersionedTable, VersionedTable]:
     """Publish both tables with the streamed rows appended, and the report of ids already present.
 
     ``salary`` and ``demographics`` are the tables as they were before the load
-    into ``base``.  Returns the salary and the demographics table.
+    into ``base``; ``finish`` is applied to all demographics before they are published.  Returns the salary and the demographics table.
     """
     pay, people = (VersionedTable(spark, f"{base}/{name}") for name in ("employee_salary", "employee_demographics"))
     pay.publish(salary_table(spark, salary, base), note="inserts")
-    people.publish(demographics.unionByName(added_demographics(spark, base)), note="new employees")
+    people.publish(finish(demographics.unionByName(added_demographics(spark, base))), note="new employees")
     VersionedTable(spark, f"{base}/present_ids").publish(present_ids_report(spark, base))
     return pay, people
