@@ -1,10 +1,12 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words.  A document of a source is expected
-``target / source_size`` times: its whole part is taken as certain copies, and
-the rest is its inclusion probability in a Pareto order sample.  Documents rank
-by random odds divided by inclusion odds; those of lowest rank are taken until
-their words come nearest the words that are left to take.
+Every source gets a target number of words.  ``target / source_size`` is how often
+its documents are expected on average: its whole part is taken as certain copies of
+all, and the rest is sampled.  In the sample each document has an inclusion
+probability of its own, higher for long documents, such that the expected words are
+those that are left to take.  Documents rank by random odds divided by their
+inclusion odds (Pareto order sampling); those of lowest rank are taken until their
+words come nearest that number.
 
 The plan has one row per source and is found from sums over rank buckets, so no
 task ever orders all documents of a source; only the bucket in which a source's
@@ -27,6 +29,9 @@ from scrubline.session import cut_lineage
 # Buckets of the random number in which words are summed before the cut is sought.
 RANK_BUCKETS = 4096
 _BITS = 52
+# A document of so many words is halfway between the shortest and the longest, and the
+# longest are likelier than the shortest by up to this part of the average probability.
+HALF_LONG, TILT = 200, 0.5
 
 
 def text_words(text: Column) -> Column:
@@ -39,6 +44,27 @@ def _uniform(doc_id: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 64 - _BITS) + F.lit(0.5)) / F.lit(float(1 << _BITS))
 
 
+def _length(size: Column) -> Column:
+    """From 0 for empty documents to nearly 1 for very long ones."""
+    return size / (size + F.lit(float(HALF_LONG)))
+
+
+def inclusion(size: Column, part: Column, mean_length: Column) -> Column:
+    """Probability that a document of ``size`` words is in its source's sample.
+
+    ``part`` is the share of the source's words to sample, and ``mean_length`` the mean
+    of ``_length`` over these words; so probabilities times sizes add up to that share.
+    """
+    room = F.when(part > 0.5, (1 - part) / part).otherwise(1.0)
+    return part * (1 + TILT * room * (_length(size) - mean_length))
+
+
+def _rank(u: Column, probability: Column) -> Column:
+    """The odds of ``u`` divided by the odds of ``probability``, brought between 0 and 1."""
+    behind = u * (1 - probability)
+    return behind / (behind + (1 - u) * probability)
+
+
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
     """Target words per source, from a table of ``_source`` and ``source_size``.
 
@@ -58,11 +84,11 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     left = total - F.coalesce(F.sum("_cap").over(before), F.lit(0.0))
     weight_left = F.sum("_weight").over(everything) - F.coalesce(F.sum("_weight").over(before), F.lit(0.0))
     room = F.col("_cap") / F.col("_weight")
-    leveled = ranked.withColumn("_level", left / weight_left)
+    leveled = ranked.withColumns({"_level": left / weight_left, "_turn": F.row_number().over(by_room)})
     # The first source with room above its level sets the level of all that follow.
-    first_open = F.min(F.when(room > F.col("_level"), F.struct(room.alias("room"), F.col("_level")))).over(everything)
+    first_open = F.min(F.when(room > F.col("_level"), F.struct("_turn", "_level"))).over(everything)
     target = F.least(F.col("_cap"), F.coalesce(first_open["_level"] * F.col("_weight"), F.col("_cap")))
-    return leveled.select("_source", "source_size", target.alias("target"))
+    return leveled.select(*sizes.columns, target.alias("target"))
 
 
 def mix_plan(
@@ -76,45 +102,46 @@ def mix_plan(
     rows = cut_lineage(
         docs.select(F.col("source").alias("_source"), text_words(F.col("text")).alias("_size"), _uniform(F.col("doc_id"), seed).alias("_u"))
     )
-    sizes = rows.groupBy("_source").agg(F.sum("_size").alias("source_size"))
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    targets = source_targets(sizes, weights, share, most).withColumn("_whole", F.floor(expected + 1e-12)).withColumn(
-        "_part", F.greatest(expected - F.col("_whole"), F.lit(0.0))
-    )
+    lengths = F.sum(F.col("_size") * _length(F.col("_size"))).alias("_lengths")
+    sizes = rows.groupBy("_source").agg(F.sum("_size").alias("source_size"), lengths)
+    per_word = lambda c: F.when(F.col("source_size") > 0, F.col(c) / F.col("source_size")).otherwise(F.lit(0.0))
+    targets = source_targets(sizes, weights, share, most).withColumn("_whole", F.floor(per_word("target") + 1e-12))
+    part = F.greatest(per_word("target") - F.col("_whole"), F.lit(0.0))
+    targets = targets.withColumns({"_part": part, "_mean_length": per_word("_lengths")})
     targets = cut_lineage(targets.withColumn("_words_left", F.col("_part") * F.col("source_size")))
 
-    bucket = F.floor(F.col("_u") * RANK_BUCKETS)
-    sums = rows.groupBy("_source", bucket.alias("_bucket")).agg(F.sum("_size").alias("_words"))
+    plan = targets.select(F.col("_source").alias("_s"), "_part", "_mean_length", "_words_left")
+    ranked = rows.join(plan, rows["_source"].eqNullSafe(plan["_s"])).drop("_s")
+    ranked = ranked.withColumn("_rank", _rank(F.col("_u"), inclusion(F.col("_size"), F.col("_part"), F.col("_mean_length"))))
+    ranked = ranked.withColumn("_bucket", F.floor(F.col("_rank") * RANK_BUCKETS))
+    sums = ranked.groupBy("_source", "_words_left", "_bucket").agg(F.sum("_size").alias("_words"))
     running = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("_before", F.coalesce(F.sum("_words").over(running), F.lit(0)))
-    here = sums.join(targets, sums["_source"].eqNullSafe(targets["_source"])).where(
-        (F.col("_before") < F.col("_words_left")) & (F.col("_before") + F.col("_words") >= F.col("_words_left"))
-    )
-    edge = here.select(sums["_source"].alias("_s"), "_bucket", "_before", "_words_left", "_part")
+    here = sums.where((F.col("_before") < F.col("_words_left")) & (F.col("_before") + F.col("_words") >= F.col("_words_left")))
+    edge = here.select(F.col("_source").alias("_s"), F.col("_bucket").alias("_b"), "_before")
 
-    odds = lambda p: p / (1 - p)
-    in_bucket = rows.join(edge, rows["_source"].eqNullSafe(edge["_s"]) & (bucket == edge["_bucket"]))
-    ranked = in_bucket.withColumn("_rank", odds(F.col("_u")) / odds(F.col("_part")))
+    in_bucket = ranked.join(edge, ranked["_source"].eqNullSafe(edge["_s"]) & (F.col("_bucket") == F.col("_b")))
     upto = Window.partitionBy("_source").orderBy("_rank")
-    steps = ranked.withColumn("_sum", F.col("_before") + F.sum("_size").over(upto))
-    # The best place to stop is after the document that brings the sum nearest;
-    # stopping before the bucket's first document is rank 0 within the bucket.
+    steps = in_bucket.withColumn("_sum", F.col("_before") + F.sum("_size").over(upto))
+    # The best place to stop is after the document that brings the sum nearest, or
+    # before the bucket's first one.
     gap = F.struct(F.abs(F.col("_sum") - F.col("_words_left")).alias("gap"), F.col("_rank"))
-    none = F.struct((F.first("_words_left") - F.first("_before")).cast("double").alias("gap"), (odds(F.first("_bucket") / RANK_BUCKETS) / odds(F.first("_part"))).alias("_rank"))
+    none = F.struct((F.first("_words_left") - F.first("_before")).cast("double").alias("gap"), (F.first("_bucket") / RANK_BUCKETS).alias("_rank"))
     cuts = steps.groupBy(F.col("_source").alias("_s")).agg(F.least(F.min(gap), none)["_rank"].alias("_cut"))
     return cut_lineage(
         targets.join(cuts, targets["_source"].eqNullSafe(cuts["_s"]), "left").select(
-            "_source", "source_size", "target", "_whole", "_part", F.coalesce("_cut", F.lit(-1.0)).alias("_cut")
+            "_source", "source_size", "target", "_whole", "_part", "_mean_length", F.coalesce("_cut", F.lit(-1.0)).alias("_cut")
         )
     )
 
 
 def _taken(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """Every document as one column ``_row``, with its source's plan and ``copies``."""
-    rows = docs.select(F.struct("*").alias("_row"), _uniform(F.col("doc_id"), seed).alias("_u"), F.col("source").alias("_from"))
-    rank = (F.col("_u") / (1 - F.col("_u"))) / (F.col("_part") / (1 - F.col("_part")))
-    extra = F.when((F.col("_part") > 0) & (rank <= F.col("_cut")), 1).otherwise(0)
+    size = text_words(F.col("text")).alias("_size")
+    rows = docs.select(F.struct("*").alias("_row"), size, _uniform(F.col("doc_id"), seed).alias("_u"), F.col("source").alias("_from"))
     joined = rows.join(plan, F.col("_from").eqNullSafe(F.col("_source")))
+    rank = _rank(F.col("_u"), inclusion(F.col("_size"), F.col("_part"), F.col("_mean_length")))
+    extra = F.when(rank <= F.col("_cut"), 1).otherwise(0)
     return joined.select("_row", "source_size", "target", (F.col("_whole") + extra).cast("int").alias("copies"))
 
 

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from scrubline.llm.source_mix import mix_plan, mixed_documents, text_words, with_copies
+from scrubline.llm.source_mix import HALF_LONG, TILT, mix_plan, mixed_documents, text_words, with_copies
 
 SCHEMA = "doc_id long, text string, source string, target int"
 
@@ -62,3 +62,17 @@ def test_odd_rows(spark):
     assert len(got) == 5
     assert {r["doc_id"]: r["target"] for r in got} == {1: 0, 2: 0, 3: 0, 4: 6}
     assert mixed_documents(df.where("false"), [1]).collect() == []
+
+
+def test_documents_are_taken_as_often_as_their_probabilities_say(spark):
+    """400 sources alike are as many samples; half of their words are sampled beyond one copy of all."""
+    sizes = [10] * 20 + [100] * 10 + [1000] * 3
+    rows = [(i * 100 + j, "w " * n, f"s{i:03d}") for i in range(400) for j, n in enumerate(sizes)]
+    df = table(spark, rows)
+    taken = with_copies(df, mix_plan(df, [1])).groupBy(text_words(F.col("text")).alias("n")).agg(F.avg(F.col("copies") - 1).alias("p"))
+    got = {r["n"]: r["p"] for r in taken.collect()}
+    length = {n: n / (n + HALF_LONG) for n in sizes}
+    mean = sum(n * length[n] for n in sizes) / sum(sizes)
+    want = {n: 0.5 * (1 + TILT * (length[n] - mean)) for n in sizes}
+    assert want[1000] > 1.3 * want[10]
+    assert got == pytest.approx(want, abs=0.04)
