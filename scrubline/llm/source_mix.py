@@ -59,10 +59,14 @@ def inclusion(size: Column, part: Column, mean_length: Column) -> Column:
     return part * (1 + TILT * room * (_length(size) - mean_length))
 
 
-def _rank(u: Column, probability: Column) -> Column:
-    """The odds of ``u`` divided by the odds of ``probability``, brought between 0 and 1."""
-    behind = u * (1 - probability)
-    return behind / (behind + (1 - u) * probability)
+def _rank(u: Column, probability: Column, part: Column) -> Column:
+    """The odds of ``u`` divided by the odds of ``probability``, brought between 0 and 1.
+
+    They are multiplied by the odds of ``part`` first, alike for all of a source, so that
+    ranks spread evenly however much is sampled.  NULL if nothing is.
+    """
+    behind, ahead = u * (1 - probability) * part, (1 - u) * probability * (1 - part)
+    return F.when(part > 0, behind / (behind + ahead))
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
@@ -112,7 +116,7 @@ def mix_plan(
 
     plan = targets.select(F.col("_source").alias("_s"), "_part", "_mean_length", "_words_left")
     ranked = rows.join(plan, rows["_source"].eqNullSafe(plan["_s"])).drop("_s")
-    ranked = ranked.withColumn("_rank", _rank(F.col("_u"), inclusion(F.col("_size"), F.col("_part"), F.col("_mean_length"))))
+    ranked = ranked.withColumn("_rank", _rank(F.col("_u"), inclusion(F.col("_size"), F.col("_part"), F.col("_mean_length")), F.col("_part")))
     ranked = ranked.withColumn("_bucket", F.floor(F.col("_rank") * RANK_BUCKETS))
     sums = ranked.groupBy("_source", "_words_left", "_bucket").agg(F.sum("_size").alias("_words"))
     running = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -140,7 +144,7 @@ def _taken(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     size = text_words(F.col("text")).alias("_size")
     rows = docs.select(F.struct("*").alias("_row"), size, _uniform(F.col("doc_id"), seed).alias("_u"), F.col("source").alias("_from"))
     joined = rows.join(plan, F.col("_from").eqNullSafe(F.col("_source")))
-    rank = _rank(F.col("_u"), inclusion(F.col("_size"), F.col("_part"), F.col("_mean_length")))
+    rank = _rank(F.col("_u"), inclusion(F.col("_size"), F.col("_part"), F.col("_mean_length")), F.col("_part"))
     extra = F.when(rank <= F.col("_cut"), 1).otherwise(0)
     return joined.select("_row", "source_size", "target", (F.col("_whole") + extra).cast("int").alias("copies"))
 
