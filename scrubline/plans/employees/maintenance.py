@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scrubline.operators.clean import delete_where
 from scrubline.plans.employees.queries import pay_with_demographics
 from scrubline.session import new_run_path
-from scrubline.sources.tables import read_table
+from scrubline.sources.tables import read_table, table_path
 from scrubline.sources.versions import VersionedTable
 from scrubline.streaming.salary_inserts import publish_tables, run_insert_stream
 
@@ -93,7 +93,6 @@ def employee_refresh(spark: SparkSession, data_dir: str, base: str | None = None
     dem = read_table(spark, data_dir, "employee_demographics")
     run_insert_stream(spark, data_dir, dem, base, glob="salary_inserts.parquet")
     updates = read_table(spark, data_dir, "demographic_updates")
-    salary, people = publish_tables(
-        spark, read_table(spark, data_dir, "employee_salary"), dem, base, finish=lambda rows: purge_retired(apply_updates(rows, updates))
-    )
+    paths = (table_path(data_dir, name) for name in ("employee_salary", "employee_demographics"))
+    salary, people = publish_tables(spark, *paths, base, finish=lambda rows: purge_retired(apply_updates(rows, updates)))
     return pay_with_demographics(salary.read(), people.read())

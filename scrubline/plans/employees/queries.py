@@ -27,7 +27,7 @@ from scrubline.operators.analytics import global_positions, group_values, runnin
 from scrubline.operators.dedupe import distinct_rows
 from scrubline.operators.keys import collated_label_groups
 from scrubline.session import cut_lineage
-from scrubline.sources.tables import read_table
+from scrubline.sources.tables import read_table, table_path
 
 DEM = "employee_demographics"
 SAL = "employee_salary"
@@ -427,7 +427,7 @@ def trigger_propagate_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = new_run_path(spark, "salary_inserts")
     run_insert_stream(spark, data_dir, _dem(spark, data_dir), base, glob="salary_inserts.parquet")
-    publish_tables(spark, _sal(spark, data_dir), _dem(spark, data_dir), base)
+    publish_tables(spark, table_path(data_dir, "employee_salary"), table_path(data_dir, "employee_demographics"), base)
     return added_demographics(spark, base)
 
 

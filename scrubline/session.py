@@ -87,10 +87,11 @@ def cut_lineage(df):
     Later plans read the saved rows instead of recomputing the whole lineage,
     and a lost executor does not force a recomputation from the sources.  The
     rows are written once as Parquet (a reliable ``checkpoint()`` would compute
-    them twice and store them without columnar pruning).
+    them twice and store them without columnar pruning).  All copies of an
+    application lie in one folder named for it, which may be deleted once it ended.
     """
     spark = df.sparkSession
-    path = new_run_path(spark, "cuts")
+    path = new_run_path(spark, f"cuts/{spark.sparkContext.applicationId}")
     df.write.mode("errorifexists").parquet(path)
     # The schema is known, so no job reads it from the files.
     return spark.read.schema(df.schema).parquet(path)

@@ -15,9 +15,9 @@ The sink holds what the tables gain:
   a late row that arrives in a later batch still wins if it is earlier;
 * ids already present: reported, not added.
 
-``publish_tables`` appends these rows: it publishes new versions of both tables,
-each the table before the load plus all that the sink holds.  A load that is
-stopped and started again therefore publishes every row once.
+``publish_tables`` appends these rows: it writes all that the sink holds as one
+load into a new version of each table, whose earlier files stay in place.  A load
+that is stopped and started again replaces its own rows, so every row is added once.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.sources.tables import SALARY_INSERTS_SCHEMA, SALARY_SCHEMA
+from scrubline.sources.tables import DEMOGRAPHICS_SCHEMA, SALARY_INSERTS_SCHEMA, SALARY_SCHEMA
 from scrubline.sources.versions import VersionedTable
 
 
@@ -71,11 +71,6 @@ def added_pay_rows(spark: SparkSession, base: str) -> DataFrame:
     return streamed_inserts(spark, base).select(*[f.name for f in SALARY_SCHEMA.fields])
 
 
-def salary_table(spark: SparkSession, salary: DataFrame, base: str) -> DataFrame:
-    """The salary table with the streamed rows appended."""
-    return salary.unionByName(added_pay_rows(spark, base))
-
-
 def added_demographics(spark: SparkSession, base: str) -> DataFrame:
     """One new demographics row per new employee id, from its earliest insert."""
     new = streamed_inserts(spark, base).where(~F.col("already_present"))
@@ -97,18 +92,28 @@ def present_ids_report(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_tables(
     spark: SparkSession,
-    salary: DataFrame,
-    demographics: DataFrame,
+    salary_path: str,
+    demographics_path: str,
     base: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[VersionedTable, VersionedTable]:
-    """Publish both tables with the streamed rows appended, and the report of ids already present.
+    """Append the streamed rows to both tables, and publish the report of ids already present.
 
-    ``salary`` and ``demographics`` are the tables as they were before the load
-    into ``base``; ``finish`` is applied to all demographics before they are published.  Returns the salary and the demographics table.
+    The paths hold the tables as they were before the load into ``base``; their files
+    are read where they lie, and only new rows are written.  ``finish``, if given, may
+    change any demographics row, so that table is then written whole, once.  Returns
+    the salary and the demographics table.
     """
-    pay, people = (VersionedTable(spark, f"{base}/{name}") for name in ("employee_salary", "employee_demographics"))
-    pay.publish(salary_table(spark, salary, base), note="inserts")
-    people.publish(finish(demographics.unionByName(added_demographics(spark, base))), note="new employees")
+    pay = VersionedTable(spark, f"{base}/employee_salary", SALARY_SCHEMA)
+    people = VersionedTable(spark, f"{base}/employee_demographics", DEMOGRAPHICS_SCHEMA)
+    pay.adopt(salary_path)
+    pay.append(added_pay_rows(spark, base), load="salary_inserts")
+    added = added_demographics(spark, base)
+    if finish is None:
+        people.adopt(demographics_path)
+        people.append(added, load="salary_inserts")
+    else:
+        before = spark.read.schema(DEMOGRAPHICS_SCHEMA).parquet(demographics_path)
+        people.publish(finish(before.unionByName(added)), note="new employees")
     VersionedTable(spark, f"{base}/present_ids").publish(present_ids_report(spark, base))
     return pay, people

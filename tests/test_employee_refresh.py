@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from scrubline.plans.employees.maintenance import employee_refresh
-from scrubline.sources.tables import read_table
+from scrubline.sources.tables import read_table, table_path
 from scrubline.sources.versions import VersionedTable
+from scrubline.streaming.salary_inserts import added_demographics, added_pay_rows, publish_tables, run_insert_stream
 from tests.conftest import rows
 
 
@@ -35,3 +36,16 @@ def test_restarted_refresh_gives_the_same_tables(spark, small_dir, scratch):
     assert before[1] == sorted([(i, *p) for i, p in kept.items()], key=repr)
     gone = (None,) * 6
     assert first == sorted([((r[0], *kept[r[0]]) if r[0] in kept else gone) + r for r in pay], key=repr)
+
+
+def test_new_employees_are_appended_once(spark, small_dir, scratch):
+    paths = [table_path(small_dir, name) for name in ("employee_salary", "employee_demographics")]
+    before = [read_table(spark, small_dir, name) for name in ("employee_salary", "employee_demographics")]
+    for _ in range(2):  # the second start finds nothing new
+        run_insert_stream(spark, small_dir, before[1], scratch, glob="salary_inserts.parquet")
+        tables = publish_tables(spark, *paths, scratch)
+    added = [added_pay_rows(spark, scratch), added_demographics(spark, scratch)]
+    for table, old, new in zip(tables, before, added):
+        assert rows(table.read()) == rows(old.unionByName(new))
+        whole, last = table.current_parts()
+        assert whole["path"] in paths and last["rows"] == new.count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from scrubline.functions.text import ci
@@ -63,6 +64,29 @@ def test_replaced_groups_leave_the_files_of_others(spark, scratch):
     assert len(table.current_parts()) == 1 and table.read().count() == 2
 
 
+def test_appends_write_new_rows_only_and_replace_those_of_the_same_load(spark, scratch):
+    names = "company string, x int"
+    make = lambda *r: spark.createDataFrame(list(r), names)
+    elsewhere = os.path.join(scratch, "elsewhere")
+    make(("Acme", 1), ("Borel", 2)).write.parquet(elsewhere)
+    table = VersionedTable(spark, os.path.join(scratch, "t"))
+    with pytest.raises(ValueError):
+        table.append(make(("Corvo", 3)), load="a")
+    table.adopt(elsewhere)
+    table.adopt("no such folder")  # the table has a version already
+    assert _files(table.base).keys() == {f for f in _files(table.base) if "_manifest" in f}
+    before = _files(elsewhere)
+    table.append(make(("Corvo", 3)), load="a")
+    table.append(make(("Acme", 4)), load="b")
+    table.append(make(("Corvo", 3), ("Corvo", 5)), load="a")
+    want = [("Acme", 1), ("Acme", 4), ("Borel", 2), ("Corvo", 3), ("Corvo", 5)]
+    assert rows(table.read()) == want and _files(elsewhere) == before
+    assert rows(table.changed_rows()) == sorted([("Corvo", 3, -1), ("Corvo", 3, 1), ("Corvo", 5, 1)], key=repr)
+    table.publish(make(("acme", 7)), groups=spark.createDataFrame([("ACME",)], "company string"))
+    table.append(make(("Acme", 8)), load="c")
+    assert rows(table.read()) == [("Acme", 8), ("Borel", 2), ("Corvo", 3), ("Corvo", 5), ("acme", 7)]
+
+
 def test_rejected_feed_leaves_the_version_before_it(spark, scratch):
     """Feeds made up for the test; the second one reports more than the whole staff laid off."""
     base = os.path.join(scratch, "parsed")
