@@ -9,8 +9,10 @@ and chunks catch shorter ones.  The first occurrence of a group stays, by ``doc_
 and place; the lines of later ones go.  A line is only removed for an earlier copy,
 so one copy of it always stays.
 
-Everything is DataFrame operations.  Groups are made inside the row and compared by
-128 bits of a SHA-256 digest, so no text is shuffled to find the repeated ones.
+Everything is DataFrame operations.  Groups are made inside the row and looked up by
+a digest, so no text is shuffled to find the repeated ones.  Groups of a document that
+continue each other in the same earlier one are then joined into a passage, and only
+passages whose bytes equal the earlier ones are removed.
 
 Defined cases: a NULL text stays NULL and an empty one empty; lines end at ``\\n``
 only, and what stays is joined by it unchanged; a text that loses all its lines
@@ -21,7 +23,7 @@ columns pass through, except one named ``removed_lines``, which is replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.llm.source_mix import text_words
@@ -33,6 +35,8 @@ WINDOW, SPACING = 2, 3
 LONG_LINE = 200
 # A repeated passage of whole lines with this many words is removed whole.
 PASSAGE_WORDS = 50
+# Bytes of the digest by which groups are looked up.
+DIGEST_BYTES = 16
 
 
 def _hold(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -49,7 +53,7 @@ def _span(first: Column, last: Column) -> Column:
     return F.shiftleft(first.cast("long"), 32) + last
 
 
-def _with_groups(df: DataFrame, text: Column) -> DataFrame:
+def _with_groups(df: DataFrame, text: Column, digest_bytes: int) -> DataFrame:
     """``df`` with ``_groups``: the span and digest of every chunk and run of ``text``."""
     lines = _hold(df, "_lines", F.split(text, "\n"))
     hashes = lambda x: F.struct(F.xxhash64(x).alias("h"), (F.length(x) >= LONG_LINE).alias("long"), F.sha2(x.cast("binary"), 256).alias("digest"))
@@ -80,7 +84,7 @@ def _with_groups(df: DataFrame, text: Column) -> DataFrame:
     def group(span: Column) -> Column:
         first, last = _lines_of(span)
         digests = F.transform(F.slice("_hashes", first + 1, last - first + 1), lambda x: x["digest"])
-        digest = F.unhex(F.substring(F.sha2(F.array_join(digests, "").cast("binary"), 256), 1, 32))
+        digest = F.unhex(F.substring(F.sha2(F.array_join(digests, "").cast("binary"), 256), 1, 2 * digest_bytes))
         return F.struct(span.alias("span"), digest.alias("digest"))
 
     return spanned.withColumn("_groups", F.transform("_spans", group)).drop("_lines", "_hashes", "_starts", "_words", "_spans")
@@ -99,21 +103,47 @@ def _join(df: DataFrame, other: DataFrame, on: list[str], how: str = "inner") ->
     return df.join(other.hint("merge"), on, how)
 
 
-def repeated_groups(docs: DataFrame) -> DataFrame:
-    """Later occurrences of repeated chunks and runs: ``_doc`` and ``_spans``, their lines (array)."""
-    every = _with_groups(docs.select("doc_id", "text", _key().alias("_doc")), F.col("text"))
+def repeated_groups(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataFrame:
+    """Later occurrences of chunks and runs: ``_doc`` and ``_span``, and where the first one stands."""
+    every = _with_groups(docs.select("doc_id", "text", _key().alias("_doc")), F.col("text"), digest_bytes)
     groups = every.select("doc_id", "_doc", F.explode("_groups").alias("g")).select("doc_id", "_doc", "g.span", "g.digest")
     groups = cut_lineage(groups)
     often = cut_lineage(groups.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"))
     found = cut_lineage(_join(groups, often, ["digest"]))
     firsts = cut_lineage(found.groupBy("digest").agg(F.min(F.struct("doc_id", "_doc", "span")).alias("first")))
     later = _join(found, firsts, ["digest"]).where((F.col("_doc") != F.col("first._doc")) | (F.col("span") != F.col("first.span")))
-    return later.groupBy("_doc").agg(F.collect_set("span").alias("_spans"))
-
-
-def without_repeated_chunks(docs: DataFrame) -> DataFrame:
+    return later.select("_doc", F.col("span").alias("_span"), F.col("first._doc").alias("_first"), F.col("first.span").alias("_first_span"))
+
+
+def _passages(later: DataFrame) -> DataFrame:
+    """Groups that overlap or continue each other, here and in the earlier document, as one: lines ``_from`` to ``_to``."""
+    (begin, end), (origin, _) = _lines_of(F.col("_span")), _lines_of(F.col("_first_span"))
+    placed = later.select("_doc", "_first", (begin - origin).alias("_shift"), begin.alias("_from"), end.alias("_to"))
+    alike = Window.partitionBy("_doc", "_first", "_shift").orderBy("_from", "_to")
+    reached = F.max("_to").over(alike.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = placed.withColumn("_gap", F.coalesce(F.col("_from") > reached + 1, F.lit(False)).cast("int"))
+    numbered = gaps.withColumn("_passage", F.sum("_gap").over(alike.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("_doc", "_first", "_shift", "_passage").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to")).drop("_passage")
+
+
+def repeated_passages(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataFrame:
+    """``_doc`` and ``_spans``, the lines (array) that stand byte by byte in an earlier place."""
+    passages = cut_lineage(_passages(repeated_groups(docs, digest_bytes)))
+    texts = docs.select(_key().alias("_doc"), "text")
+    # The last lines of the text up to the passage's end.
+    cut = F.expr("substring_index(substring_index(text, '\n', _to + 1), '\n', _from - _to - 1)")
+    place = ["_first", "_at", "_length"]
+    placed = passages.withColumn("_at", F.col("_from") - F.col("_shift")).withColumn("_length", F.col("_to") - F.col("_from"))
+    here = _join(texts, placed, ["_doc"]).select("_doc", "_from", "_to", *place, cut.alias("_bytes"))
+    wanted = placed.select(*place).distinct().select("*", F.col("_first").alias("_doc"), F.col("_at").alias("_from"), (F.col("_at") + F.col("_length")).alias("_to"))
+    there = _join(texts, wanted, ["_doc"]).select(*place, cut.alias("_bytes"))
+    equal = _join(here, there, [*place, "_bytes"], "left_semi")
+    return equal.groupBy("_doc").agg(F.collect_set(_span(F.col("_from"), F.col("_to"))).alias("_spans"))
+
+
+def without_repeated_chunks(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed_lines``, how many lines went."""
-    removed = cut_lineage(repeated_groups(docs))
+    removed = cut_lineage(repeated_passages(docs, digest_bytes))
     # The row travels once, as one column, so that no name in it can clash; it is cut into lines where it arrives.
     rows = docs.select(F.struct("*").alias("_row"), _key().alias("_doc"))
     joined = _join(rows, removed, ["_doc"], "left")

@@ -21,8 +21,9 @@ Shingles are compared by 64-bit hashes of which 32 bits and the bucket are kept
 
 Defined cases: texts without words have no shingles and no partner; texts with
 fewer words than a shingle have their whole sequence as one; equal texts are
-linked; repeated ids count as one text each time; an empty table gives an empty
-result.  Columns besides ``doc_id`` and ``text`` are ignored.
+linked; rows that share an id must share their text; documents without an id are
+counted but belong to no group (their ``component_id`` is NULL); an empty table gives
+an empty result.  Columns besides ``doc_id`` and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ SHINGLE_WORDS = 5
 NEAR = (75, 100)
 # Shingles that a task gathers before it deals them out, and that one part of a block holds.
 CHUNK_SHINGLES, PART_SHINGLES = 1 << 21, 1 << 22
+# Shingles of a bucket on average, at most; a task holds one bucket at a time.
+BUCKET_SHINGLES = 1 << 23
 LEAF = 8
 
 _DEALT = "bucket int, texts binary, sizes binary, owners binary, shingles binary"
@@ -87,7 +90,7 @@ def text_sets(docs: DataFrame) -> DataFrame:
 
 def _deal(texts: np.ndarray, sizes: np.ndarray, counts: np.ndarray, bucket: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for every bucket: its shingles and the texts that have them."""
-    order = np.argsort(bucket.astype(np.uint16), kind="stable")
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     bucket, found = bucket[order], found[order].astype("<u4")
     owner = np.repeat(np.arange(len(texts)), counts)[order]
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else []
@@ -266,23 +269,29 @@ class SignatureTree:
 def link_sets(sets: list[np.ndarray], sizes: np.ndarray, near: tuple[int, int] = NEAR) -> np.ndarray:
     """For every set the number of the first set it is connected with by near pairs."""
     order = sorted(range(len(sets)), key=lambda i: (sets[i][0], len(sets[i])))  # near sets often stand together
-    root = np.arange(len(sets))
+    root = list(range(len(sets)))
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = root[root[i]]
+            i = root[i]
+        return i
 
     def join(i: int, j: int) -> None:
-        a, b = root[i], root[j]
+        a, b = find(i), find(j)
         if a != b:
             both = sizes[i] + sizes[j]
             merged = np.sort(np.concatenate([sets[i], sets[j]]), kind="stable")
             if np.count_nonzero(merged[1:] == merged[:-1]) >= _min_overlap(both, near):
-                root[root == max(a, b)] = min(a, b)
+                root[max(a, b)] = min(a, b)
 
     # Chains of neighbours connect most copies, so that the tree can skip their pairs.
     for i, j in zip(order, order[1:]):
         join(i, j)
     tree = SignatureTree([sets[i] for i in order], sizes[order])
-    for a, b in tree.candidates(root[order], near).tolist():
+    for a, b in tree.candidates(np.array([find(i) for i in order]), near).tolist():
         join(order[a], order[b])
-    return root
+    return np.array([find(i) for i in range(len(sets))])
 
 
 def _link(near: tuple[int, int]):
@@ -322,15 +331,20 @@ def near_links(sets: DataFrame, members: DataFrame, near: tuple[int, int] = NEAR
 
 def near_duplicate_groups(docs: DataFrame, near: tuple[int, int] = NEAR, part_shingles: int = PART_SHINGLES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` it is connected with."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    buckets = min(60_000, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    every = docs.select(F.col("doc_id").cast("long"), "text")
+    docs, nameless = every.where("doc_id IS NOT NULL"), every.where("doc_id IS NULL")
     known = cut_lineage(text_sets(docs))
+    found = known.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-found // BUCKET_SHINGLES))
     sets = cut_lineage(shared_shingles(docs, buckets, near))
     links = near_links(sets, cut_lineage(blocks(sets, max(1, buckets // 12))), near, part_shingles)
     # Equal sets are one class, named by its least document.
     classes = cut_lineage(known.groupBy("set_key").agg(F.min("doc_id").alias("first")))
     equal = known.join(classes, "set_key").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     roots = components(links.union(equal))
-    return known.join(roots, known["doc_id"] == roots["node"], "left").select(
+    grouped = known.join(roots, known["doc_id"] == roots["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
+    none = F.lit(None).cast("long")
+    counted = text_sets(nameless.select(F.lit(0).cast("long").alias("doc_id"), "text"))
+    return grouped.union(counted.select(none, "n_shingles", none))

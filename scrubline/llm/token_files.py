@@ -12,8 +12,8 @@ division and read alone.  Files hold the documents in ascending order
 of ``doc_id``; the list of files gives each file's place among all ids.
 
 Defined cases: a NULL or empty text gives the end id only; repeated ids stand
-next to each other, ordered by text; texts of any length are encoded whole; an
-empty table gives no files.  Other columns are ignored.
+next to each other, ordered by text; documents without an id come first; texts of
+any length are encoded whole; an empty table gives no files.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ CACHED_WORDS = 400_000
 # Bytes of ids that the reader gathers into one batch of rows.
 BATCH_BYTES = 8 << 20
 _MAGIC = b"BITPACK1"
+# Stands in a file for a missing document id, so no document may have it as its own.
+NO_ID = -(1 << 63)
 _TRAILER = struct.Struct("<QQQQQ8s")  # blocks, documents, ids, bits per id, ids per block, magic
 
 
@@ -172,7 +174,7 @@ def write_token_files(
         for batch in batches:
             writer = writer or _Writer(f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids", width, block_ids)
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                writer.add(doc_id.as_py(), np.concatenate([_encode(text.as_py() or "", words, by_word), end]))
+                writer.add(doc_id.as_py() if doc_id.is_valid else NO_ID, np.concatenate([_encode(text.as_py() or "", words, by_word), end]))
         if writer and writer.docs:
             path, n_docs, n_ids = writer.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_docs": [n_docs], "n_ids": [n_ids]})
@@ -225,7 +227,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     cuts = np.concatenate([[0], (ends[lo:hi] - begin) * 4])
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(file.docs[lo:hi]),
+                            pa.array(file.docs[lo:hi], mask=file.docs[lo:hi] == NO_ID),
                             pa.array(first + ends[lo:hi] - file.lengths[lo:hi]),
                             pa.array(file.lengths[lo:hi]),
                             pa.array([ids[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()),

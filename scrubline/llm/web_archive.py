@@ -13,7 +13,8 @@ records that refer to it.
 Defined cases: NULL html is an empty payload and a NULL url has no target
 header; rows repeated in full are alike, so both are the response if they hold
 the smallest id; payloads of any length are kept whole; an empty table gives no
-packages.  Other columns are ignored.
+packages; pages without an id have records without one, which no revisit refers
+to as long as a page with an id holds the same payload.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -43,11 +44,11 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _record(page_id: int, url: str | None, html: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, html: bytes, digest: str, refers_to: int | None) -> bytes:
     revisit = refers_to is not None
     head = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Date": "1970-01-01T00:00:00Z",  # the pages carry no time
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http;msgtype=response",
@@ -73,7 +74,9 @@ def write_packages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     long = F.octet_length("html") >= REVISIT_BYTES
     first = rows.where(long).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    refers_to = F.when(long & (F.col("first") != F.col("page_id")), F.col("first"))
+    # Written, so that the join can split the pages of a very common payload.
+    first = cut_lineage(first)
+    refers_to = F.when(long & ~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
     rows = rows.join(first, "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +202,8 @@ def _parse(record: bytes) -> dict:
     fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
     reply, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     length = next(int(x.split(b":")[1]) for x in reply.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    number = lambda name: int(fields[name].strip("<>").rsplit(":", 1)[1]) if name in fields else None
+    end = lambda name: fields.get(name, "").strip("<>").rpartition(":")[2]
+    number = lambda name: int(end(name)) if end(name) else None
     revisit = fields["WARC-Type"] == "revisit"
     return {
         "page_id": number("WARC-Record-ID"),

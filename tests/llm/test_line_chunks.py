@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from scrubline.llm.line_chunks import LONG_LINE, without_repeated_chunks
+from scrubline.llm.line_chunks import LONG_LINE, PASSAGE_WORDS, without_repeated_chunks
 
 
 def clean(spark, rows):
@@ -51,3 +51,40 @@ def test_odd_rows(spark):
     assert clean(spark, rows[:1]) == {1: (None, 0)}
     df = spark.createDataFrame([], "doc_id long, text string")
     assert without_repeated_chunks(df).collect() == []
+
+
+def test_groups_that_only_share_a_digest_stay(spark):
+    rng = random.Random(4)
+    line = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(10))
+    rows = [(i, "\n".join(line() for _ in range(12))) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    # One byte tells 256 groups apart, so nearly all of these share theirs with others.
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in without_repeated_chunks(df, digest_bytes=1).collect()}
+    assert got == {i: (text, 0) for i, text in rows}
+
+
+def lines_by_hand(rows):
+    """Lines that stand in a run of at least 50 words which also stands earlier, from all runs."""
+    seen, gone = {}, {}
+    for i, text in sorted(rows):
+        lines, gone[i] = text.split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a, len(lines)):
+                run = tuple(lines[a : b + 1])
+                if len(" ".join(run).split()) >= PASSAGE_WORDS and seen.setdefault(run, (i, a)) != (i, a):
+                    gone[i] |= set(range(a, b + 1))
+    return gone
+
+
+def test_same_lines_go_as_in_a_comparison_of_all_runs(spark):
+    rng = random.Random(5)
+    # Two of these lines make 50 words, so there are no repeated chunks shorter than a passage.
+    pool = [" ".join(f"w{rng.randrange(10**4, 10**5)}" for _ in range(25)) for _ in range(40)]
+    rows = []
+    for i in range(60):
+        at = rng.randrange(36)
+        rows.append((i, "\n".join([f"only {i} a", *pool[at : at + rng.randrange(1, 6)], f"only {i} b", *pool[i % 30 :][:2]])))
+    gone = lines_by_hand(rows)
+    assert sum(map(len, gone.values())) > 100
+    want = {i: "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone[i]) for i, text in rows}
+    assert {i: text for i, (text, _) in clean(spark, rows).items()} == want

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from scrubline.llm import near_duplicates
 from scrubline.llm.components import components
 from scrubline.llm.near_duplicates import near_duplicate_groups
 
@@ -71,6 +72,20 @@ def test_empty_table_and_no_words(spark):
     assert near_duplicate_groups(df.where("false")).collect() == []
 
 
+def test_documents_without_an_id_belong_to_no_group(spark):
+    rows = [(None, "a b c d e f"), (3, "a b c d e f"), (2, "a b c d e f"), (None, None)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=repr) == [(2, 2, 2), (3, 2, 2), (None, 0, None), (None, 2, None)]
+
+
+@pytest.mark.parametrize("bucket_shingles", [50, 1 << 23])
+def test_groups_do_not_depend_on_the_size_of_buckets(spark, monkeypatch, bucket_shingles):
+    monkeypatch.setattr(near_duplicates, "BUCKET_SHINGLES", bucket_shingles)
+    rows = corpus(7)
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == by_all_pairs(rows)
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 150)] + [(149, 200), (200, 99)]

@@ -53,3 +53,10 @@ def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert read_token_files(write_token_files(empty, path, 1)).collect() == []
+
+
+def test_documents_without_an_id_come_first(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    df = spark.createDataFrame([(2, "b"), (None, "a"), (-7, None), (None, None)], "doc_id long, text string")
+    got = sorted(read_token_files(write_token_files(df, path, 1)).collect(), key=lambda r: r["start"])
+    assert [(r["doc_id"], r["n_tokens"]) for r in got] == [(None, 1), (None, 2), (-7, 1), (2, 2)]

@@ -41,6 +41,16 @@ def test_pages_round_trip(spark):
         assert r["payload"] == (None if revisit else payload)
 
 
+def test_pages_without_an_id(spark):
+    other = "<p>x</p>" * 30
+    rows = [(None, "http://a.example/", LONG), (4, None, LONG), (None, None, None), (None, "http://b.example/", other), (None, None, other)]
+    got = read_records(list_records(write_packages(table(spark, rows)))).collect()
+    found = [(r["page_id"], r["record_type"], r["refers_to"], r["payload_bytes"]) for r in got]
+    assert sorted(found, key=repr) == sorted(
+        [(None, "revisit", 4, 270), (4, "response", None, 270), (None, "response", None, 0), *[(None, "response", None, 240)] * 2], key=repr
+    )
+
+
 def test_reads_only_the_places_asked_for(spark):
     places = list_records(write_packages(table(spark))).where("url = 'http://f.example/'")
     assert [r["page_id"] for r in read_records(places).collect()] == [7]
