@@ -21,15 +21,17 @@ from scrubline.sources import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = queries.quality_model(spark, docs, data_dir)
-    scored = quality.with_score(docs, model, metadata="n_chars", column="_score")
-    return scored.where(F.col("_score") >= queries.GOOD_SCORE).drop("_score")
+    rows = docs.select(F.struct("*").alias("row"), "text", "n_chars")
+    scored = quality.with_score(rows, model, metadata="n_chars", keep=["row"])
+    return scored.where(F.col("score") >= queries.GOOD_SCORE).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every group of near copies."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    first = cut_lineage(groups.where("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of every group of near copies; which one depends on ids and texts alone."""
+    key = decontamination.document_key(docs["doc_id"], docs["text"])
+    groups = near_duplicates.near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
+    kept = cut_lineage(groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct())
+    return docs.join(kept, key == kept["kept"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -136,7 +136,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: str | None = None, rows:
     """
     chosen = labels.where("label IS NOT NULL").select("doc_id", F.col("label").cast("double").alias("_label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     extra = F.coalesce(F.col(metadata).cast("double"), F.lit(0.0)) if metadata else F.lit(0.0)
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", extra.alias("_metadata"), "_label")
+    sample = docs.select("doc_id", "text", extra.alias("_metadata")).join(F.broadcast(chosen), "doc_id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
@@ -159,8 +159,11 @@ def train(docs: DataFrame, labels: DataFrame, metadata: str | None = None, rows:
 
 
 def with_score(docs: DataFrame, model: Machine, metadata: str | None = None, column: str = "score", keep: list[str] | None = None) -> DataFrame:
-    """Columns ``keep`` of ``docs`` (all if not given) and the score, 0 to 1, of every whole text."""
-    keep = docs.columns if keep is None else keep
+    """Columns ``keep`` of ``docs`` (all if not given) and the score, 0 to 1, of every whole text.
+
+    A column that is named like the score is replaced.
+    """
+    keep = [c for c in (docs.columns if keep is None else keep) if c != column]
     extra = F.coalesce(F.col(metadata).cast("double"), F.lit(0.0)) if metadata else F.lit(0.0)
     rows = docs.select(F.col("text").alias("_text"), extra.alias("_metadata"), *keep)
 
