@@ -35,7 +35,7 @@ from scrubline.plans.layoffs.pipeline import (
 from scrubline.plans.layoffs.spelling import spelling_rules
 from scrubline.plans.layoffs.stored_totals import changed_totals, spelled_totals, updated_totals
 from scrubline.session import cut_lineage, new_run_path, workspace
-from scrubline.sources.tables import read_table
+from scrubline.sources.tables import read_table, stream_path
 from scrubline.sources.versions import VersionedTable
 
 
@@ -407,7 +407,7 @@ def live_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and people laid off per month, from feed B read as a stream."""
     from scrubline.streaming.monthly_totals import stream_monthly_totals
 
-    return stream_monthly_totals(spark, data_dir, new_run_path(spark, "live_monthly_totals"), glob="layoff_feed_b.parquet")
+    return stream_monthly_totals(spark, stream_path(data_dir, "layoff_feed_b"), new_run_path(spark, "live_monthly_totals"), glob="*")
 
 
 def feed_growth_profile(spark: SparkSession, data_dir: str) -> DataFrame:

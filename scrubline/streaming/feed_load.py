@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubline.plans.layoffs.pipeline import align_feed, retype_counts
-from scrubline.sources.tables import FEED_B_SCHEMA
+from scrubline.sources.tables import FEED_B_SCHEMA, stream_path
 
 
 def aligned_feed_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,4 +51,4 @@ def run_feed_load(
 
 def stream_aligned_feed(spark: SparkSession, data_dir: str, table: str, base: str) -> DataFrame:
     """Stream table ``table`` of ``data_dir`` into an aligned staging table."""
-    return run_feed_load(spark, data_dir, base, glob=f"{table}.parquet")
+    return run_feed_load(spark, stream_path(data_dir, table), base, glob="*")
