@@ -27,7 +27,7 @@ from scrubline.operators.analytics import global_positions, group_values, runnin
 from scrubline.operators.dedupe import distinct_rows
 from scrubline.operators.keys import collated_label_groups
 from scrubline.session import cut_lineage
-from scrubline.sources.tables import read_table, table_path
+from scrubline.sources.tables import read_table, stream_path, table_path
 
 DEM = "employee_demographics"
 SAL = "employee_salary"
@@ -437,5 +437,5 @@ def salary_inserts_present_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     from scrubline.streaming.salary_inserts import present_ids_report, run_insert_stream
 
     base = new_run_path(spark, "salary_inserts")
-    run_insert_stream(spark, data_dir, _dem(spark, data_dir), base, glob="salary_inserts.parquet")
+    run_insert_stream(spark, stream_path(data_dir, "salary_inserts"), _dem(spark, data_dir), base, glob="*")
     return present_ids_report(spark, base)
