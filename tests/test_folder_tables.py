@@ -24,7 +24,7 @@ def folder_dir(spark, small_dir, tmp_path_factory) -> str:
     return out
 
 
-@pytest.mark.parametrize("query", [L.feed_b_stream_load, L.live_monthly_totals, E.salary_inserts_present_ids])
+@pytest.mark.parametrize("query", [L.feed_b_stream_load, L.live_monthly_totals, E.salary_inserts_present_ids, E.trigger_propagate_inserts])
 def test_streams_read_tables_of_many_files(spark, small_dir, folder_dir, query):
     expected = rows(query(spark, small_dir))
     assert expected and rows(query(spark, folder_dir)) == expected
