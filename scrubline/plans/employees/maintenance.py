@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scrubline.operators.clean import delete_where
 from scrubline.plans.employees.queries import pay_with_demographics
 from scrubline.session import new_run_path
-from scrubline.sources.tables import read_table, table_path
+from scrubline.sources.tables import read_table, stream_path, table_path
 from scrubline.sources.versions import VersionedTable
 from scrubline.streaming.salary_inserts import publish_tables, run_insert_stream
 
@@ -91,7 +91,7 @@ def employee_refresh(spark: SparkSession, data_dir: str, base: str | None = None
     """
     base = base or new_run_path(spark, "employee_refresh")
     dem = read_table(spark, data_dir, "employee_demographics")
-    run_insert_stream(spark, data_dir, dem, base, glob="salary_inserts.parquet")
+    run_insert_stream(spark, stream_path(data_dir, "salary_inserts"), dem, base, glob="*")
     updates = read_table(spark, data_dir, "demographic_updates")
     paths = (table_path(data_dir, name) for name in ("employee_salary", "employee_demographics"))
     salary, people = publish_tables(spark, *paths, base, finish=lambda rows: purge_retired(apply_updates(rows, updates)))

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from scrubline.plans.employees import maintenance as M
 from scrubline.plans.employees import queries as E
 from scrubline.plans.layoffs import queries as L
 from scrubline.sources.tables import read_table, table_path
@@ -24,7 +25,7 @@ def folder_dir(spark, small_dir, tmp_path_factory) -> str:
     return out
 
 
-@pytest.mark.parametrize("query", [L.feed_b_stream_load, L.live_monthly_totals, E.salary_inserts_present_ids, E.trigger_propagate_inserts])
+@pytest.mark.parametrize("query", [L.feed_b_stream_load, L.live_monthly_totals, E.salary_inserts_present_ids, E.trigger_propagate_inserts, M.employee_refresh])
 def test_streams_read_tables_of_many_files(spark, small_dir, folder_dir, query):
     expected = rows(query(spark, small_dir))
     assert expected and rows(query(spark, folder_dir)) == expected
