@@ -43,7 +43,10 @@ def dedupe_keep_best(
     names = [f"_k{i}" for i in range(len(keys))]
     same = {k: F.col(n) for k, n in zip(keys, names) if is_exact(df, k)}
     ordered = [o for o in full if o.column not in same]
-    best = df.groupBy(*key_exprs(df, keys, collation)).agg(F.min(best_row_struct(df, ordered)).alias("_best"))
+    exprs = key_exprs(df, keys, collation)
+    # Groups are sorted.  A hash in front tells nearly all keys apart; a collated text has none that suits it.
+    hashed = exprs if collation != FOLDED else [e for e, k in zip(exprs, keys) if not is_text(df, k)]
+    best = df.groupBy(F.xxhash64(*hashed, F.lit(0)), *exprs).agg(F.min(best_row_struct(df, ordered)).alias("_best"))
     return best.select(*[same.get(c, F.col("_best").getField(c)).alias(c) for c in df.columns])
 
 

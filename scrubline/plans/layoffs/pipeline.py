@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scrubline.functions.text import FOLDED, ci_startswith
+from scrubline.functions.text import FOLDED, ci_startswith, quickest_collation
 from scrubline.operators import clean
 from scrubline.operators.dedupe import dedupe_keep_best, distinct_rows, duplicate_positions
 from scrubline.operators.fill import fill_from_peers
@@ -195,6 +195,11 @@ def checkpoint_at_cut_points(name: str, df: DataFrame) -> DataFrame:
     return cut_lineage(df) if name in CUT_POINTS else df
 
 
+def checkpoint_before_rereads(name: str, df: DataFrame) -> DataFrame:
+    """Persist only what later steps read more than once; the two staging tables are read once."""
+    return df if name in ("feed_merge_distinct", "layoff_parse_values") else checkpoint_at_cut_points(name, df)
+
+
 def no_checkpoint(_name: str, df: DataFrame) -> DataFrame:
     """Keep the whole chain as one lazy plan."""
     return df
@@ -202,17 +207,28 @@ def no_checkpoint(_name: str, df: DataFrame) -> DataFrame:
 
 @dataclass
 class CleanRun:
-    """Every step's output plus the two side reports."""
+    """Every step's output plus the two side reports.
+
+    ``collation`` compares the steps' texts as the one asked for does, maybe quicker.
+    """
 
     steps: dict[str, DataFrame]
     count_errors: DataFrame
     quarantine: DataFrame
+    collation: str | None = FOLDED
 
     @property
     def final(self) -> DataFrame:
         return self.steps["funds_fill_final"]
 
 
+def comparison(inputs: LayoffInputs) -> str:
+    """The quickest way to compare the texts of the feeds, of the rules and of all steps' outputs."""
+    compared = [*TEXT_COLUMNS, "percentage_laid_off", "date"]
+    rules = inputs.recode_rules.select("match_value", "new_value")
+    return quickest_collation(inputs.feed_a.select(compared), inputs.feed_b.select(compared), rules, inputs.entity_overrides.select("company", "new_value"))
+
+
 def clean_steps(
     inputs: LayoffInputs,
     upto: str = "funds_fill_final",
@@ -230,6 +246,8 @@ def clean_steps(
         raise ValueError(f"unknown step {upto!r}")
     steps: dict[str, DataFrame] = {}
     last = STEPS.index(upto)
+    if collation == FOLDED and last >= STEPS.index("feed_merge_distinct"):
+        collation = comparison(inputs)
 
     def record(name: str, df: DataFrame) -> DataFrame:
         df = checkpoint(name, df)
@@ -269,7 +287,7 @@ def clean_steps(
     if quarantine is None:
         empty = inputs.feed_a.sparkSession.createDataFrame([], "raw_percentage_laid_off string, raw_date string")
         quarantine = empty
-    return CleanRun(steps, count_errors, quarantine)
+    return CleanRun(steps, count_errors, quarantine, collation)
 
 
 def clean_layoffs(
