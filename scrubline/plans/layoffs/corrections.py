@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.dates import MONTH_DAY_YEAR, parse_date_text
 from scrubline.functions.numbers import parse_fraction_text, parse_int_text
-from scrubline.functions.text import FOLDED, ci, trim_spaces
+from scrubline.functions.text import FOLDED, LATIN, ci, quickest_collation, trim_spaces
 from scrubline.plans.layoffs.job import publish_final
 from scrubline.session import cut_lineage
 from scrubline.sources.versions import VersionedTable
@@ -28,6 +28,11 @@ def _event(df: DataFrame, collation: str | None) -> DataFrame:
     return df.withColumns(dict(zip(_EVENT, keys)))
 
 
+def comparison(corrections: DataFrame, collation: str | None) -> str | None:
+    """``collation``, which suits the table's texts, or the one that suits those of ``corrections`` too."""
+    return quickest_collation(corrections.select("company", "location")) if collation == LATIN else collation
+
+
 def read_corrections(corrections: DataFrame) -> DataFrame:
     """Corrections with typed values, and in ``unreadable`` the columns that can't be read.
 

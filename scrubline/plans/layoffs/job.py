@@ -16,6 +16,7 @@ run that stops midway leaves the previous final table current.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from dataclasses import dataclass, field
 
@@ -145,7 +146,9 @@ def run_layoff_job(
 
     outputs = {"profile": (f"{run_path}/profile", R.completeness_profile)}
     if with_reports:
-        outputs.update({name: (f"{run_path}/reports/{name}", report) for name, report in R.REPORTS.items()})
+        for name, report in R.REPORTS.items():
+            compared = functools.partial(report, collation=run.collation) if report in R.BY_TEXT else report
+            outputs[name] = (f"{run_path}/reports/{name}", compared)
     write_reports(final, outputs)
     paths.update({name: path for name, (path, _) in outputs.items()})
     return LayoffJobResult(base, run_path, result.version, final, paths)

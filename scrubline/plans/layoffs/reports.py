@@ -124,6 +124,9 @@ def completeness_profile(df: DataFrame) -> DataFrame:
     )
 
 
+# Reports that group by text, and take the collation to compare it.
+BY_TEXT = {total_by_industry, total_by_country_industry, total_by_stage, avg_fraction_by_stage, company_year_total, top_companies_per_year}
+
 REPORTS = {
     "report_peaks": peaks,
     "report_date_range": date_range,
