@@ -73,8 +73,10 @@ def apply_corrections(table: VersionedTable, corrections: DataFrame, collation:
     A withdrawn event loses its rows; else all its rows take the measures that the
     correction has.  Applied again, the same corrections change nothing.
     """
-    fixes = cut_lineage(deciding_corrections(read_corrections(corrections), collation))
     current = table.read()
+    if collation == FOLDED:
+        collation = quickest_collation(*[df.select("company", "location") for df in (current, corrections)])
+    fixes = cut_lineage(deciding_corrections(read_corrections(corrections), collation))
     columns = current.columns
     keyed = _event(current, collation)
     companies = cut_lineage(keyed.join(fixes, _EVENT, "left_semi").select("company").distinct())

@@ -13,6 +13,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from scrubline.functions.text import LATIN, ci
 from scrubline.plans.employees.history import as_known_at, version_rows, with_spans
 from scrubline.plans.layoffs import corrections as C
 from scrubline.plans.layoffs import reports as R
@@ -68,6 +69,13 @@ def test_corrections_change_only_their_events(spark, table):
     assert rows(C.apply_corrections(table, entered.where("false"))) == want
 
 
+def test_corrections_compare_plain_keys(spark, table, monkeypatch):
+    used = []
+    monkeypatch.setattr(C, "ci", lambda c, collation: used.append(collation) or ci(c, collation))
+    C.apply_corrections(table, spark.createDataFrame(ENTERED, CORRECTIONS_SCHEMA))
+    assert set(used) == {LATIN}
+
+
 def test_receipts_and_unreadable_texts(spark):
     final, entered = spark.createDataFrame(FINAL, CLEAN_LAYOFF_SCHEMA), spark.createDataFrame(ENTERED, CORRECTIONS_SCHEMA)
     assert rows(C.receipts(final, entered)) == [
