@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.text import FOLDED, ci, trim_spaces
 from scrubline.plans.layoffs.job import publish_final
-from scrubline.plans.layoffs.pipeline import LayoffInputs, clean_layoffs
+from scrubline.plans.layoffs.pipeline import LayoffInputs, checkpoint_before_rereads, clean_layoffs, comparison
 from scrubline.session import cut_lineage
 from scrubline.sources.versions import VersionedTable
 
@@ -44,6 +44,8 @@ def refresh_with_new_rows(
 
     ``inputs.feed_b`` must already contain ``new_rows``.
     """
+    if collation == FOLDED:
+        collation = comparison(inputs)
     names = cut_lineage(new_rows.select(trim_spaces("company").alias("company")).distinct())
     touched = names.select(ci("company", collation).alias("_t")).distinct()
     scoped = LayoffInputs(
@@ -52,7 +54,7 @@ def refresh_with_new_rows(
         inputs.recode_rules,
         inputs.entity_overrides,
     )
-    publish_final(table, clean_layoffs(scoped, collation), "refresh", groups=names)
+    publish_final(table, clean_layoffs(scoped, collation, checkpoint_before_rereads), "refresh", groups=names)
     return table.read()
 
 
@@ -66,7 +68,7 @@ def build_until(
     """Publish the cleaned table of feed A and the feed B rows up to ``cutoff``."""
     early = replace(inputs, feed_b=inputs.feed_b.where(_arrived(cutoff)))
     table = VersionedTable(spark, f"{base}/final")
-    publish_final(table, clean_layoffs(early, collation), "initial")
+    publish_final(table, clean_layoffs(early, collation, checkpoint_before_rereads), "initial")
     return table
 
 
@@ -78,5 +80,7 @@ def refresh_final_table(
     collation: str | None = FOLDED,
 ) -> DataFrame:
     """Build from feed B rows up to ``cutoff``, then refresh with the later rows."""
+    if collation == FOLDED:
+        collation = comparison(inputs)
     table = build_until(spark, inputs, base, cutoff, collation)
     return refresh_with_new_rows(spark, table, inputs, inputs.feed_b.where(~_arrived(cutoff)), collation)

@@ -30,6 +30,7 @@ from scrubline.plans.layoffs.pipeline import (
     CleanRun,
     checkpoint_before_rereads,
     clean_steps,
+    comparison,
     first_dedupe_removals,
     read_inputs,
 )
@@ -403,11 +404,12 @@ def report_changes_after_load(spark: SparkSession, data_dir: str, cutoff: _dt.da
     The totals are stored before the load and then updated from changed rows alone.
     """
     inputs = read_inputs(spark, data_dir)
-    table = build_until(spark, inputs, new_run_path(spark, "report_changes"), cutoff)
+    collation = comparison(inputs)
+    table = build_until(spark, inputs, new_run_path(spark, "report_changes"), cutoff, collation)
     before = cut_lineage(spelled_totals(table.read()))
     late = inputs.feed_b.where(F.col("date_added") > F.lit(cutoff))
-    refresh_with_new_rows(spark, table, inputs, late)
-    return changed_totals(before, cut_lineage(updated_totals(before, table.changed_rows())))
+    refresh_with_new_rows(spark, table, inputs, late, collation)
+    return changed_totals(before, cut_lineage(updated_totals(before, table.changed_rows())), collation)
 
 
 def feed_b_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from scrubline.functions.text import _ACCENTED, FOLDED, LATIN, ci, ci_equals, ci_startswith, quickest_collation
 from scrubline.operators.dedupe import distinct_rows
+from scrubline.plans.layoffs import incremental
 from scrubline.plans.layoffs.pipeline import clean_steps, dedupe_first, read_inputs
 from tests.conftest import rows
 from tests.test_plans import plan_text
@@ -48,3 +51,12 @@ def test_texts_under_one_key_stay_apart(spark):
     found = distinct_rows(df, LATIN)
     assert rows(found) == rows(distinct_rows(df, FOLDED)) and found.count() == 6
     assert "_texts" in plan_text(found)
+
+
+def test_refresh_compares_plain_keys(spark, small_dir, monkeypatch):
+    used = []
+    monkeypatch.setattr(incremental, "clean_layoffs", lambda inputs, collation, *_: used.append(collation))
+    monkeypatch.setattr(incremental, "publish_final", lambda *_, **__: None)
+    inputs = read_inputs(spark, small_dir)
+    incremental.refresh_with_new_rows(spark, SimpleNamespace(read=lambda: None), inputs, inputs.feed_b.limit(1))
+    assert used == [LATIN]
