@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from scrubline.functions.text import _ACCENTED, FOLDED, LATIN, ci, ci_equals, ci_startswith, quickest_collation
 from scrubline.operators.dedupe import distinct_rows
-from scrubline.plans.layoffs import incremental
+from scrubline.plans.layoffs import incremental, pipeline, queries
 from scrubline.plans.layoffs.pipeline import clean_steps, dedupe_first, read_inputs
 from tests.conftest import rows
 from tests.test_plans import plan_text
@@ -60,3 +61,12 @@ def test_refresh_compares_plain_keys(spark, small_dir, monkeypatch):
     inputs = read_inputs(spark, small_dir)
     incremental.refresh_with_new_rows(spark, SimpleNamespace(read=lambda: None), inputs, inputs.feed_b.limit(1))
     assert used == [LATIN]
+
+
+@pytest.mark.parametrize("query", [queries.fill_candidates, queries.fill_donor_summary])
+def test_steps_read_once_are_not_written(spark, small_dir, monkeypatch, query):
+    written = []
+    cut = pipeline.cut_lineage
+    monkeypatch.setattr(pipeline, "cut_lineage", lambda df: written.append(df) or cut(df))
+    query(spark, small_dir)
+    assert len(written) == 3  # first dedupe, standard texts, fixed locations
