@@ -33,7 +33,7 @@ from scrubline.llm.files import create, one_task_each, open_file
 from scrubline.session import cut_lineage, new_run_path
 
 BLOCK_IDS = 1 << 16
-# Words whose ids a worker remembers; beyond that it starts anew.
+# Words whose ids a worker remembers before it starts anew, with as many older ones at hand.
 CACHED_WORDS = 400_000
 # Bytes of ids that the reader gathers into one batch of rows.
 BATCH_BYTES = 8 << 20
@@ -70,27 +70,41 @@ def unpack(data: bytes, width: int, n: int) -> np.ndarray:
     return rows.reshape(-1)[:n]
 
 
+# Byte-level tokenizers write bytes that are no visible Latin-1 character as those from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate(_INVISIBLE)}
+
+
 class _WordIds(dict):
     """Word to the bytes of its ids, encoded when first asked for.
 
     Most new words are known ones in another case or with other punctuation, so
     a Latin word is looked up in lower case without its closing punctuation, and
-    plain letters go straight to the model, which they reach unchanged.
+    small letters go straight to the model, which they reach as the characters that
+    stand for their bytes.
     """
 
     def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.older: dict[str, bytes] = {}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def start_anew(self) -> None:
+        """Forget the words that weren't used since the last call."""
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, word: str) -> bytes:
-        ids = None
+        ids = self.older.get(word)
         # Without combining marks, case changes nothing else; "<" may begin a special token.
-        if word and max(word) < "\u0250" and "<" not in word:
+        if ids is None and word and max(word) < "\u0250" and "<" not in word:
             lower = word.lower()
             core = lower.rstrip(string.punctuation)
             if core != word and core and core[-1].isalnum():
                 ids = self[core] + (self[lower[len(core) :]] if len(core) < len(lower) else b"")
-            elif word.isascii() and word.isalpha():
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+            elif lower == word and word.isalpha():
+                letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                ids = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(letters)])
         if ids is None:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 64:
@@ -113,7 +127,7 @@ def _encode(text: str, words: _WordIds, by_word: bool) -> np.ndarray:
     if not by_word:
         return np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
     if len(words) > CACHED_WORDS:
-        words.clear()
+        words.start_anew()
     return np.frombuffer(b"".join(map(words.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 
 

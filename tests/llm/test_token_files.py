@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from scrubline.llm.token_files import TokenFile, pack, read_token_files, unpack, write_token_files
+from scrubline.llm.token_files import TokenFile, _WordIds, pack, read_token_files, unpack, write_token_files
 
 
 @pytest.mark.parametrize("width", [1, 3, 15, 16, 17, 31, 32])
@@ -60,3 +60,13 @@ def test_documents_without_an_id_come_first(spark):
     df = spark.createDataFrame([(2, "b"), (None, "a"), (-7, None), (None, None)], "doc_id long, text string")
     got = sorted(read_token_files(write_token_files(df, path, 1)).collect(), key=lambda r: r["start"])
     assert [(r["doc_id"], r["n_tokens"]) for r in got] == [(None, 1), (None, 2), (-7, 1), (2, 2)]
+
+
+def test_words_in_use_are_encoded_once():
+    words = _WordIds(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    texts = ["hello", "Hello,", "été", "Straße", "ŏƀ"]
+    ids = {w: np.array(words.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in texts}
+    assert {w: words[w] for w in texts} == ids
+    words.start_anew()
+    words.model = words.tokenizer = None  # what is known needs neither
+    assert {w: words[w] for w in texts} == ids
