@@ -184,7 +184,13 @@ def first_matching_rules(values: DataFrame, rules: DataFrame, collation: str | N
     return ruled.select("column", "value", F.get(F.filter("_rules", matches), F.lit(0)).alias("rule"))
 
 
-def recode_by_rules(df: DataFrame, col: str, rules: DataFrame, collation: str | None = FOLDED) -> DataFrame:
+def recode_by_rules(
+    df: DataFrame,
+    col: str,
+    rules: DataFrame,
+    collation: str | None = FOLDED,
+    texts_in: DataFrame | None = None,
+) -> DataFrame:
     """Apply a table of ordered rules to ``col``: the first rule that matches sets the value.
 
     A rule matches when the text column named ``match_column`` begins with, ends
@@ -195,7 +201,8 @@ def recode_by_rules(df: DataFrame, col: str, rules: DataFrame, collation: str |
     matches.
 
     Rules are tried on the different texts of each tested column, not on every row;
-    rows then look their texts up.  So ``df`` is read twice.
+    rows then look their texts up.  So ``df`` is read twice, unless ``texts_in`` is a
+    table that has all its texts in the same columns and costs less to read.
     """
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     # At most one name for each text column comes back.
@@ -205,7 +212,7 @@ def recode_by_rules(df: DataFrame, col: str, rules: DataFrame, collation: str |
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in tested]))
     # Texts without a rule are left out only when read back: Spark would move that filter in
     # front of ``distinct`` and try the rules on every row.
-    found = cut_lineage(first_matching_rules(df.select(pairs.alias("_p")).select("_p.*").distinct(), rules, collation))
+    found = cut_lineage(first_matching_rules((df if texts_in is None else texts_in).select(pairs.alias("_p")).select("_p.*").distinct(), rules, collation))
     ruled = df
     for i, c in enumerate(tested):
         rule = found.where((F.col("column") == c) & F.col("rule").isNotNull()).select(F.col("value").alias(f"_t{i}"), F.col("rule").alias(f"_rule{i}"))

@@ -36,19 +36,27 @@ def _keys_present(keys: Sequence[str]):
     return cond
 
 
+def donor_column(col: str) -> str:
+    """Where ``fill_from_peers`` leaves the value for a column that is filled later."""
+    return f"_donor_{col}"
+
+
 def fill_from_peers(
     df: DataFrame,
     keys: Sequence[str],
     cols: Sequence[str],
     collation: str | None = FOLDED,
+    later: Sequence[str] = (),
 ) -> DataFrame:
     """Fill NULLs in ``cols`` with the greatest non-NULL value among key peers.
 
+    Columns in ``later`` stay as they are: ``donor_column`` names the one added for each,
+    with the value for its NULLs, so a later step can fill it without looking for peers again.
     ``df`` is read more than once, so persist it first if it is costly.
     """
     present = _keys_present(keys)
     missing = F.lit(False)
-    for c in cols:
+    for c in [*cols, *later]:
         missing = missing | F.col(c).isNull()
     needs = present & missing
 
@@ -56,7 +64,7 @@ def fill_from_peers(
     donors = (
         df.where(present)
         .groupBy(*kcols)
-        .agg(*[F.max(c).alias(f"_donor_{c}") for c in cols])
+        .agg(*[F.max(c).alias(donor_column(c)) for c in [*cols, *later]])
     )
     targets = df.where(needs)
     cond = None
@@ -64,7 +72,9 @@ def fill_from_peers(
         eq = key_expr(targets, k, collation) == donors[f"_pk{i}"]
         cond = eq if cond is None else cond & eq
     filled = targets.join(donors, cond, "left").withColumns(
-        {c: F.coalesce(F.col(c), F.col(f"_donor_{c}")) for c in cols}
-    ).select(*df.columns)
-    untouched = df.where(~F.coalesce(needs, F.lit(False)))
+        {c: F.coalesce(F.col(c), F.col(donor_column(c))) for c in cols}
+    ).select(*df.columns, *map(donor_column, later))
+    untouched = df.where(~F.coalesce(needs, F.lit(False))).withColumns(
+        {donor_column(c): F.lit(None).cast(df.schema[c].dataType) for c in later}
+    )
     return untouched.unionByName(filled)

@@ -17,6 +17,7 @@ from scrubline.operators import clean
 from scrubline.operators.dedupe import dedupe_keep_best, distinct_rows, duplicate_positions
 from scrubline.operators.fill import fill_from_peers
 from scrubline.operators.keys import collated_label_groups, desc
+from scrubline.plans.layoffs.pipeline import drop_measureless, fill_measures, fill_stage
 from scrubline.sources.tables import FEED_A_SCHEMA, RECODE_RULES_SCHEMA, csv_ingest
 from tests.conftest import rows
 
@@ -220,3 +221,23 @@ def test_a_group_has_one_label_in_all_years_and_pairs(spark):
     assert {r["company"] for r in reports.company_year_total(df).collect()} == {"ACME"}
     assert {r["company"] for r in reports.top_companies_per_year(df).collect()} == {"ACME"}
     assert rows(reports.total_by_country_industry(df)) == [("France", "FOOD", 2), ("US", "FOOD", 5)]
+
+
+def test_stage_is_filled_from_the_peers_found_for_the_measures(spark):
+    df = spark.createDataFrame(
+        [
+            ("Acme", "2023-01-01", None, None, "Seed"),
+            ("ACME", "2023-01-01", 5, None, None),
+            ("acme", "2023-01-01", None, "0.5", "Series A"),
+            ("Bolt", "2023-01-01", None, None, "Seed"),  # no peer has a measure, so all are dropped
+            ("Bolt", "2023-01-01", None, None, None),
+            (None, "2023-01-01", 7, None, None),
+            ("Cove", None, 7, None, None),
+            ("Cove", None, 8, None, "Seed"),
+        ],
+        "company string, date string, total_laid_off int, percentage_laid_off string, stage string",
+    )
+    noted = fill_measures(df, later=["stage"])
+    assert rows(noted, *df.columns) == rows(fill_measures(df))
+    assert rows(fill_stage(drop_measureless(noted))) == rows(fill_stage(drop_measureless(fill_measures(df))))
+    assert ("ACME", "2023-01-01", 5, "0.5", "Series A") in rows(fill_stage(drop_measureless(noted)))
