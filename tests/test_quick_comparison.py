@@ -25,6 +25,15 @@ def test_latin_gives_the_classes_of_the_collation(spark):
     assert texts.where(ci_equals("t", "É", FOLDED) != ci_equals("t", "É", LATIN)).count() == 0
 
 
+def test_crossed_letters_and_typographic_marks_compare_quickly(spark):
+    # Names made up for the test.
+    pairs = [("Łódź Ørsted", "LODZ ORSTED"), ("Đuro’s “Fish”", "duro's \"fish\""), ("Garðar\u00a0AB\u202fX", "Gardar AB X"), ("Łomax", "Tomax")]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    assert quickest_collation(df) == LATIN
+    for collation in (LATIN, FOLDED):
+        assert [r[0] for r in df.select(ci("a", collation) == ci("b", collation)).collect()] == [True, True, True, False]
+
+
 def test_other_characters_are_left_to_the_collation(spark):
     for text in ["Straße", "e\u0301", "a\tb", "Ж"]:
         assert quickest_collation(spark.createDataFrame([("plain",), (None,), (text,)], "t string")) == FOLDED
